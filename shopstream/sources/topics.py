@@ -94,3 +94,51 @@ def read_topic(spark: SparkSession, source: str, stream: bool = False,
     else:
         raw = read_topic_folder(spark, source)
     return distinct_records(decode_records(raw))
+
+
+# -- writing ---------------------------------------------------------------------------------
+
+def kafka_sink_options(topic: str, servers: str) -> dict[str, str]:
+    """Producer options: wait for all replicas, 3 retries, 10 ms batching."""
+    return {
+        "kafka.bootstrap.servers": servers,
+        "topic": topic,
+        "kafka.acks": "all",
+        "kafka.retries": "3",
+        "kafka.linger.ms": "10",
+    }
+
+
+def write_topic_kafka(messages: DataFrame, topic: str, servers: str) -> None:
+    """Publish ``(key, value)`` rows to a Kafka topic; Kafka's partitioner keeps a key in one partition.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+     .write.format("kafka").options(**kafka_sink_options(topic, servers)).save())
+
+
+def envelope_rows(messages: DataFrame, topic: str, partitions: int = 3) -> DataFrame:
+    """Give ``(key, value)`` messages the envelope a broker would: partition, offset and create time.
+
+    A keyed message goes to ``pmod(hash(key), partitions)``; an unkeyed one is spread by its
+    position. Offsets number each partition's messages from 0 in the order Spark produced them
+    (input partition, then position), computed with the blocked running count, so no partition
+    of the topic is numbered by a single task.
+    """
+    from ..operators.changelog import running_count_changelog
+
+    keyed = messages.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"))
+    placed = keyed.withColumn("partition", F.when(
+        F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))
+    ).otherwise(F.pmod(F.col("_seq"), F.lit(partitions))).cast("int"))
+    numbered = running_count_changelog(placed, "partition", ["_pid", "_seq"], "_n")
+    return numbered.select("key", "value", F.lit(topic).alias("topic"), "partition",
+                           (F.col("_n") - 1).alias("offset"), F.current_timestamp().alias("timestamp"))
+
+
+def write_topic_folder(messages: DataFrame, path: str, topic: str, partitions: int = 3) -> None:
+    """Append ``(key, value)`` messages to a folder topic as envelope rows."""
+    envelope_rows(messages, topic, partitions).write.mode("append").parquet(path)
