@@ -123,22 +123,34 @@ def exact_sum(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame
 
 # Dense form, one bigint column per limb, for running (prefix) sums with window functions.
 
-def dense_limb_columns(x: Column, prefix: str = "_l") -> list[Column]:
-    """One column per limb index plus NaN/+inf/-inf counters, for a window or group sum."""
+def dense_pieces(x: Column) -> Column:
+    """``struct<base:int, p:array<bigint>>``: the five signed limbs from ``base`` on, and flags.
+
+    Computed once per row; ``dense_limb_columns`` then only indexes into it.
+    """
     a = F.abs(x)
     sign = F.when(x < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
     base = _base_limb(a)
     ok = _finite(x) & (x != 0)
+    pieces = F.array(*[sign * _piece(a, base + j) for j in range(SPAN)])
+    return F.struct(F.when(ok, base).alias("base"), F.when(ok, pieces).alias("p"),
+                    F.when(x.isNotNull(), 1).otherwise(0).cast("long").alias("n"),
+                    F.when(x.isNotNull() & F.isnan(x), 1).otherwise(0).cast("long").alias("nan"),
+                    F.when(x == F.lit(float("inf")), 1).otherwise(0).cast("long").alias("pinf"),
+                    F.when(x == F.lit(float("-inf")), 1).otherwise(0).cast("long").alias("ninf"))
+
+
+def dense_limb_columns(pieces: Column, prefix: str = "_l") -> list[Column]:
+    """One bigint column per limb index plus NaN/+inf/-inf counters, from ``dense_pieces``."""
+    zero = F.lit(0).cast("long")
     cols = []
     for k in range(LIMB_LOW, LIMB_HIGH + 1):
-        kk = F.lit(k)
-        inside = ok & (kk >= base) & (kk < base + SPAN)
-        cols.append(F.when(inside, sign * _piece(a, kk)).otherwise(F.lit(0).cast("long"))
+        offset = F.lit(k) - pieces["base"]
+        inside = (offset >= 0) & (offset < SPAN)
+        cols.append(F.coalesce(F.when(inside, F.element_at(pieces["p"], (offset + 1).cast("int"))), zero)
                     .alias(f"{prefix}{k - LIMB_LOW}"))
-    cols.append(F.when(x.isNotNull(), 1).otherwise(0).cast("long").alias(f"{prefix}n"))
-    cols.append(F.when(x.isNotNull() & F.isnan(x), 1).otherwise(0).cast("long").alias(f"{prefix}nan"))
-    cols.append(F.when(x == F.lit(float("inf")), 1).otherwise(0).cast("long").alias(f"{prefix}pinf"))
-    cols.append(F.when(x == F.lit(float("-inf")), 1).otherwise(0).cast("long").alias(f"{prefix}ninf"))
+    for name in ("n", "nan", "pinf", "ninf"):
+        cols.append(pieces[name].alias(f"{prefix}{name}"))
     return cols
 
 

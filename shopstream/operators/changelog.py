@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exact import dense_limb_columns, dense_limb_names, dense_limbs_to_double
+from ..functions.exact import dense_limb_columns, dense_limb_names, dense_limbs_to_double, dense_pieces
 
 BLOCK_SIZE = 1 << 16
 
@@ -59,7 +59,8 @@ def running_sum_changelog(df: DataFrame, key: str, order_cols: list[str], value:
     """Each row with ``out`` = exact sum of ``value`` over its key's rows up to it, as a double."""
     bcols, bnames = _block_columns(order_cols, block_size)
     limbs = dense_limb_names("_l")
-    rows = df.select("*", *bcols, *dense_limb_columns(F.col(value).cast("double"), "_l"))
+    staged = df.select("*", *bcols, dense_pieces(F.col(value).cast("double")).alias("_pieces"))
+    rows = staged.select(*df.columns, *bnames, *dense_limb_columns(F.col("_pieces"), "_l"))
     totals = rows.groupBy(key, *bnames).agg(*[F.sum(c).alias(c) for c in limbs])
     before = Window.partitionBy(key).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     base_names = [f"_p{c}" for c in limbs]

@@ -8,6 +8,8 @@ timestamp``): a Kafka cluster, or a folder of parquet files. Every reader return
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def read_topic_folder_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        # A stream source watches a folder; a single dump file is read through a name filter.
+        folder, name = os.path.split(local.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
