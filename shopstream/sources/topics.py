@@ -44,14 +44,17 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder (or a single parquet file) of envelope rows as a batch DataFrame."""
-    return spark.read.schema(ENVELOPE).parquet(path)
+    """A folder (or a single parquet file) of envelope rows as a batch DataFrame.
+
+    Files in sub-folders (one per writer or micro-batch) belong to the topic too.
+    """
+    return spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_topic_folder_stream(spark: SparkSession, path: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of envelope parquet files as a stream, from the first file on."""
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = path[len("file:"):] if path.startswith("file:") else path
