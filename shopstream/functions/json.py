@@ -25,9 +25,11 @@ def json_object(value: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
-    closed = F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}")))
-    well_formed = (first.isNotNull() & second.isNull() & value.rlike(r"^[ \t\n\r]*\{")
-                   & closed.isNotNull())
+    # The array wrapper can only be fooled by trailing text that starts with "]", so the second
+    # parse runs only for the (few) values that contain one.
+    closed = F.when(F.instr(value, "]") == 0, F.lit(True)).otherwise(
+        F.try_parse_json(F.concat(F.lit('{"k":'), value, F.lit("}"))).isNotNull())
+    well_formed = (first.isNotNull() & second.isNull() & value.rlike(r"^[ \t\n\r]*\{") & closed)
     return F.when(well_formed, first)
 
 

@@ -37,12 +37,21 @@ def _with_document(records: DataFrame, extra: list[str] | None = None) -> DataFr
     return records.select(*ID_COLUMNS, *(extra or []), J.json_object(F.col("value")).alias("_doc"))
 
 
+WELL_FORMED = "well_formed"
+
+
 def typed_user_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed session events of well-formed records: ids (plus ``keep``) and the five text fields."""
+    """Typed session events: ids (plus ``keep``), the five text fields and ``well_formed``.
+
+    Rows of malformed records stay, with NULL fields and ``well_formed = false``, so that callers
+    drop them after removing copies. A filter on the parse result placed here would be pushed
+    below the projection and parse every value a second time.
+    """
     keep = keep or []
-    docs = _with_document(records, keep).where(F.col("_doc").isNotNull())
+    docs = _with_document(records, keep)
     return docs.select(*ID_COLUMNS, *keep, *[J.as_text(J.field(F.col("_doc"), f)).alias(f)
-                                             for f in USER_EVENTS_FIELDS])
+                                             for f in USER_EVENTS_FIELDS],
+                       F.col("_doc").isNotNull().alias(WELL_FORMED))
 
 
 def _details(doc) -> F.Column:
@@ -61,12 +70,32 @@ def _details(doc) -> F.Column:
 
 
 def typed_user_activity(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed activity of well-formed records, with ``details<product, price, quantity>``."""
+    """Typed activity with ``details<product, price, quantity>`` and ``well_formed`` (see above)."""
     keep = keep or []
-    docs = _with_document(records, keep).where(F.col("_doc").isNotNull())
+    docs = _with_document(records, keep)
     doc = F.col("_doc")
     return docs.select(*ID_COLUMNS, *keep, *[J.as_text(J.field(doc, f)).alias(f) for f in USER_ACTIVITY_FIELDS],
-                       _details(doc).alias("details"))
+                       _details(doc).alias("details"), doc.isNotNull().alias(WELL_FORMED))
+
+
+def well_formed_only(typed: DataFrame) -> DataFrame:
+    """Keep rows of well-formed records; apply after copies have been removed."""
+    return typed.where(F.col(WELL_FORMED)).drop(WELL_FORMED)
+
+
+def purchase_lines(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Distinct typed purchases (type exactly ``purchase``) with their line amount, no defaults.
+
+    The purchase test is applied after copies are removed, so it cannot be pushed into the
+    parsing projection (which would parse every value twice).
+    """
+    from ..sources.topics import distinct_records
+
+    keep = keep or []
+    typed = typed_user_activity(records, keep=keep)
+    rows = typed.select(*ID_COLUMNS, *keep, "user_id", line_amount().alias("amount"),
+                        (F.col("activity_type") == F.lit(PURCHASE)).alias("_purchase"))
+    return distinct_records(rows).where(F.col("_purchase")).drop("_purchase")
 
 
 def line_amount(details_col: str = "details") -> F.Column:

@@ -63,33 +63,30 @@ def read_activity_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed session events of well-formed records, one row per distinct record."""
-    return _ids_dropped(distinct_records(parsing.typed_user_events(
-        topic_records(spark, tables_dir, EVENT_MESSAGES))))
+    return _ids_dropped(parsing.well_formed_only(distinct_records(parsing.typed_user_events(
+        topic_records(spark, tables_dir, EVENT_MESSAGES)))))
 
 
 def user_activity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed activity with nested purchase details, one row per distinct well-formed record."""
-    return _ids_dropped(distinct_records(parsing.typed_user_activity(
-        topic_records(spark, tables_dir, ACTIVITY_MESSAGES))))
+    return _ids_dropped(parsing.well_formed_only(distinct_records(parsing.typed_user_activity(
+        topic_records(spark, tables_dir, ACTIVITY_MESSAGES)))))
 
 
 def _typed_events_timed(spark, tables_dir) -> DataFrame:
     recs = topic_records(spark, tables_dir, EVENT_MESSAGES)
-    return distinct_records(parsing.typed_user_events(recs, keep=[ARRIVED_AT]))
+    return parsing.well_formed_only(distinct_records(parsing.typed_user_events(recs, keep=[ARRIVED_AT])))
 
 
 def _typed_activity_timed(spark, tables_dir) -> DataFrame:
     recs = topic_records(spark, tables_dir, ACTIVITY_MESSAGES)
-    return distinct_records(parsing.typed_user_activity(recs, keep=[ARRIVED_AT]))
+    return parsing.well_formed_only(distinct_records(parsing.typed_user_activity(recs, keep=[ARRIVED_AT])))
 
 
 def _line_amounts(spark, tables_dir, keep: list[str] | None = None) -> DataFrame:
     """Typed purchases with ``amount = price * quantity`` (no defaults)."""
     recs = topic_records(spark, tables_dir, ACTIVITY_MESSAGES)
-    typed = parsing.typed_user_activity(recs, keep=keep)
-    rows = typed.where(F.col("activity_type") == F.lit(parsing.PURCHASE)).select(
-        *parsing.ID_COLUMNS, *(keep or []), "user_id", parsing.line_amount().alias("amount"))
-    return distinct_records(rows)
+    return parsing.purchase_lines(recs, keep=keep)
 
 
 def purchase_line_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +224,8 @@ def event_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     """Per event type, the defaulting parser's count beside the typed table's count."""
     return metrics.event_count_reconciliation(
         _classified_events(spark, tables_dir),
-        distinct_records(parsing.typed_user_events(topic_records(spark, tables_dir, EVENT_MESSAGES))))
+        parsing.well_formed_only(distinct_records(
+            parsing.typed_user_events(topic_records(spark, tables_dir, EVENT_MESSAGES)))))
 
 
 def spend_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

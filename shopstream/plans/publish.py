@@ -22,6 +22,42 @@ ACTIVITY_FIELDS = ("activity_id STRING, activity_type STRING, user_id STRING, ti
                    "product: STRING, price: DOUBLE, quantity: INT>")
 
 
+# What a reader finds after publishing (DuckDB, over the flat tables as views): one message per
+# row, the key NULL for a NULL or empty user, timestamps as naive UTC text with microseconds.
+PUBLISHED_EVENTS_SQL = """
+SELECT nullif(user_id, '') AS key, event_id, event_type, user_id,
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS timestamp, session_id, ip, user_agent,
+       CASE WHEN event_type = 'page_view' THEN page END AS page
+FROM event_records
+"""
+
+PUBLISHED_ACTIVITY_SQL = """
+SELECT nullif(user_id, '') AS key, activity_id, activity_type, user_id,
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS timestamp,
+       CASE WHEN activity_type = 'click' THEN element END AS element,
+       CASE WHEN activity_type = 'click' THEN page END AS page,
+       CASE WHEN activity_type = 'search' THEN query END AS query,
+       CASE WHEN activity_type = 'search' THEN results_count END AS results_count,
+       CASE WHEN activity_type IN ('purchase', 'add_to_cart', 'remove_from_cart') THEN product END AS product,
+       CASE WHEN activity_type IN ('purchase', 'add_to_cart', 'remove_from_cart') THEN price END AS price,
+       CASE WHEN activity_type IN ('purchase', 'add_to_cart', 'remove_from_cart') THEN quantity END AS quantity
+FROM activity_records
+"""
+
+# Read back as the typed activity table: a non-finite price is written as a bare token, which
+# makes that message malformed, so the row is gone.
+ROUNDTRIP_ACTIVITY_SQL = """
+SELECT activity_id, activity_type, user_id,
+       strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS timestamp,
+       CASE WHEN activity_type IN ('purchase', 'add_to_cart', 'remove_from_cart') THEN product END AS product,
+       CASE WHEN activity_type IN ('purchase', 'add_to_cart', 'remove_from_cart') THEN price END AS price,
+       CASE WHEN activity_type IN ('purchase', 'add_to_cart', 'remove_from_cart') THEN quantity END AS quantity
+FROM activity_records
+WHERE NOT coalesce(activity_type IN ('purchase', 'add_to_cart', 'remove_from_cart')
+                   AND (isnan(price) OR isinf(price)), false)
+"""
+
+
 def publish_events(spark: SparkSession, rows: DataFrame, path: str) -> None:
     write_topic_folder(encode.encode_user_events(rows), path, EVENTS_TOPIC)
 
@@ -58,6 +94,7 @@ def topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish ``activity_records`` to an empty folder topic, then read it back as the typed activity table."""
     path = scratch_path(spark, "roundtrip-topic")
     publish_activity(spark, spark.read.parquet(table_path(tables_dir, "activity_records")), path)
-    typed = distinct_records(parsing.typed_user_activity(decode_records(read_topic_folder(spark, path))))
+    typed = parsing.well_formed_only(distinct_records(
+        parsing.typed_user_activity(decode_records(read_topic_folder(spark, path)))))
     return typed.select("activity_id", "activity_type", "user_id", "timestamp",
                         "details.product", "details.price", "details.quantity")

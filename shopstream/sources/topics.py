@@ -36,19 +36,30 @@ def decode_records(raw: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Rows equal in these columns are copies of one record, so keeping any one is exact. Apply it
-    after narrowing rows to the columns a job needs: only those cross the shuffle, and the
-    partial aggregate drops copies inside each task before anything moves.
+    Rows equal in these columns are copies of one record, and every column a job derives from a
+    record is the same for its copies, so keeping any one is exact. Apply it after narrowing rows
+    to the columns a job needs: only those cross the shuffle, and the partial aggregate drops
+    copies inside each task before anything moves. A stream keeps only the ids in its state.
     """
     return df.dropDuplicates(["topic", "partition", "offset"])
 
 
-def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_topic_folder(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """A folder (or a single parquet file) of envelope rows as a batch DataFrame.
 
-    Files in sub-folders (one per writer or micro-batch) belong to the topic too.
+    Files in sub-folders (one per writer or micro-batch) belong to the topic too. Parsing is the
+    costly step and runs in the scan's tasks; when a dump has fewer splits than the cluster has
+    cores (a single small file, say), ``spread`` hashes its rows over all cores by
+    ``(partition, offset)`` first; removing copies later reuses that partitioning, so it adds no
+    shuffle of its own. A topic folder of realistic size has far more splits than cores and is
+    left as it is.
     """
-    return spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(path)
+    df = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "partition", "offset")
+    return df
 
 
 def read_topic_folder_stream(spark: SparkSession, path: str,

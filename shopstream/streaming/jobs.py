@@ -54,7 +54,8 @@ def event_counts_stream(spark: SparkSession, source: str, max_files: int | None
 def user_spend_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Running exact spend per user; each micro-batch emits the users it changed with their totals."""
     parsed = parsing.classify_user_activity(topic_stream(spark, source, max_files))
-    buys = distinct_records(parsing.purchases_of(parsed).select("topic", "partition", "offset", "user_id", "amount"))
+    rows = distinct_records(parsed.select("topic", "partition", "offset", "user_id", "activity_type", "amount"))
+    buys = parsing.purchases_of(rows)
     return state.running_total_stream(buys.select("user_id", "amount"), "user_id", "amount", "total_spend")
 
 
@@ -113,8 +114,8 @@ def event_changelog_stream(spark: SparkSession, source: str, max_files: int | No
 def spend_changelog_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """One row per distinct purchase with its user's exact running spend."""
     parsed = parsing.classify_user_activity(topic_stream(spark, source, max_files))
-    rows = distinct_records(parsing.purchases_of(parsed).select(
-        "topic", "partition", "offset", "user_id", "amount")).drop("topic")
+    rows = parsing.purchases_of(distinct_records(parsed.select(
+        "topic", "partition", "offset", "user_id", "activity_type", "amount"))).drop("topic")
     return state.running_sum_stream(rows, "user_id", "amount", "total_spend", SPEND_CHANGELOG)
 
 
@@ -188,12 +189,11 @@ def ingest_job(spark: SparkSession, source: str, table: str, quarantine: str, ch
     Both tables are keyed by ``(partition, offset)``: a record delivered again replaces its row.
     """
     recs = topic_stream(spark, source, max_files)
-    typed_rows = typed(recs).withColumn("reason", F.lit(None).cast("string")).withColumn(
-        "value", F.lit(None).cast("string"))
-    bad = (recs.select(*parsing.ID_COLUMNS, "value", parsing.J.json_object(F.col("value")).alias("_doc"))
-           .where(F.col("_doc").isNull()).select(*parsing.ID_COLUMNS, F.lit(parsing.MALFORMED).alias("reason"),
-                                                  "value"))
-    both = distinct_records(typed_rows.unionByName(bad, allowMissingColumns=True))
+    rows = typed(recs, keep=["value"])
+    ok = F.col(parsing.WELL_FORMED)
+    rows = rows.select(*[c for c in rows.columns if c not in ("value", parsing.WELL_FORMED)],
+                       F.when(~ok, F.lit(parsing.MALFORMED)).alias("reason"), F.when(~ok, F.col("value")).alias("value"))
+    both = distinct_records(rows)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -266,15 +266,13 @@ def finish_windows(batch: DataFrame, metric: str) -> DataFrame:
 
 
 def typed_event_keys(recs: DataFrame) -> DataFrame:
-    typed = distinct_records(parsing.typed_user_events(recs, keep=[ARRIVED_AT]))
+    typed = parsing.well_formed_only(distinct_records(parsing.typed_user_events(recs, keep=[ARRIVED_AT])))
     return typed.select(F.col("event_type").alias("metric_key"), F.lit(None).cast("double").alias("amount"), ARRIVED_AT)
 
 
 def typed_purchase_amounts(recs: DataFrame) -> DataFrame:
-    typed = parsing.typed_user_activity(recs, keep=[ARRIVED_AT])
-    buys = typed.where(F.col("activity_type") == F.lit(parsing.PURCHASE)).select(
-        *parsing.ID_COLUMNS, ARRIVED_AT, "user_id", parsing.line_amount().alias("amount"))
-    return distinct_records(buys).select(F.col("user_id").alias("metric_key"), "amount", ARRIVED_AT)
+    buys = parsing.purchase_lines(recs, keep=[ARRIVED_AT])
+    return buys.select(F.col("user_id").alias("metric_key"), "amount", ARRIVED_AT)
 
 
 def closed_window_job(spark: SparkSession, source: str, out: str, checkpoint: str, marker_folder: str,
@@ -302,10 +300,10 @@ def closed_window_job(spark: SparkSession, source: str, out: str, checkpoint: st
 
 def register_typed_views(spark: SparkSession, events_source: str, activity_source: str) -> None:
     """Declare the typed tables over both topic streams as views, so SQL can query them."""
-    parsing.typed_user_events(topic_stream(spark, events_source), keep=[ARRIVED_AT]) \
-        .createOrReplaceTempView("user_events")
-    parsing.typed_user_activity(topic_stream(spark, activity_source), keep=[ARRIVED_AT]) \
-        .createOrReplaceTempView("user_activity")
+    parsing.well_formed_only(distinct_records(parsing.typed_user_events(
+        topic_stream(spark, events_source), keep=[ARRIVED_AT]))).createOrReplaceTempView("user_events")
+    parsing.well_formed_only(distinct_records(parsing.typed_user_activity(
+        topic_stream(spark, activity_source), keep=[ARRIVED_AT]))).createOrReplaceTempView("user_activity")
 
 
 # -- processing-time windows -------------------------------------------------------------------
