@@ -29,6 +29,19 @@ def running_user_spend(purchases: DataFrame) -> DataFrame:
     return exact_sum(purchases.select("user_id", "amount"), ["user_id"], "amount", "total_spend")
 
 
+def with_proc_time(df: DataFrame, clock: Column | None = None, name: str = "proc_time") -> DataFrame:
+    """Stamp rows with processing time (one reading per micro-batch), or with a supplied clock column."""
+    return df.withColumn(name, clock if clock is not None else F.current_timestamp())
+
+
+def combine_metrics(*frames: DataFrame) -> DataFrame:
+    """Both metrics in one result set: rows are stacked by name and never merged across metrics."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def window_end(time_col: str, width: str) -> Column:
     """End of the epoch-aligned tumbling window ``[start, end)`` holding ``time_col``."""
     return F.window(F.col(time_col), width).end

@@ -203,7 +203,7 @@ def windowed_user_spend_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def windowed_metric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both 10-second windowed metrics in the shared sink shape."""
-    return windowed_event_counts(spark, tables_dir).unionByName(windowed_user_spend(spark, tables_dir))
+    return metrics.combine_metrics(windowed_event_counts(spark, tables_dir), windowed_user_spend(spark, tables_dir))
 
 
 def windowed_event_counts_with_errors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,6 +139,16 @@ def write_topic_kafka(messages: DataFrame, topic: str, servers: str) -> None:
      .write.format("kafka").options(**kafka_sink_options(topic, servers)).save())
 
 
+def write_topic_kafka_stream(messages: DataFrame, topic: str, servers: str, checkpoint: str):
+    """Publish a stream of ``(key, value)`` rows to a Kafka topic, at least once.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    return (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+            .writeStream.format("kafka").options(**kafka_sink_options(topic, servers))
+            .option("checkpointLocation", checkpoint).start())
+
+
 def envelope_rows(messages: DataFrame, topic: str, partitions: int = 3) -> DataFrame:
     """Give ``(key, value)`` messages the envelope a broker would: partition, offset and create time.
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exact import limb_entries, limbs_to_double
-from ..functions.formats import money_text, none_text, pad_right
 from ..operators import encode, metrics, parsing
 from ..schemas import ENVELOPE, EVENT_TYPE_COUNT, USER_TOTAL_SPEND
 from ..sources.topics import decode_records, distinct_records, envelope_rows, read_topic_folder_stream
@@ -28,10 +28,26 @@ ALLOWED_LATENESS = "24 hours"
 END_OF_INPUT = "9999-12-31 23:59:59"
 
 
-def topic_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class TopicSource:
+    """A folder topic to stream. ``spread`` hashes each micro-batch by record id over
+    ``spark.sql.shuffle.partitions`` tasks before parsing: for dumps with few, large files, whose
+    micro-batches would otherwise be parsed by one or two tasks. The hash matches the streaming
+    dedupe's own partitioning, so that shuffle is the only one before the dedupe state."""
+
+    path: str
+    spread: bool = False
+
+
+def topic_stream(spark: SparkSession, source: str | TopicSource,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Decoded records of a folder topic as a stream (copies not yet removed), plus ``arrived_at``."""
-    recs = decode_records(read_topic_folder_stream(spark, source, max_files_per_trigger))
-    return recs.withColumn(ARRIVED_AT, F.col("timestamp"))
+    src = source if isinstance(source, TopicSource) else TopicSource(source)
+    raw = read_topic_folder_stream(spark, src.path, max_files_per_trigger)
+    if src.spread:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        raw = raw.repartition(parts, "topic", "partition", "offset")
+    return decode_records(raw).withColumn(ARRIVED_AT, F.col("timestamp"))
 
 
 # -- reading -----------------------------------------------------------------------------------
@@ -119,29 +135,11 @@ def spend_changelog_stream(spark: SparkSession, source: str, max_files: int | No
     return state.running_sum_stream(rows, "user_id", "amount", "total_spend", SPEND_CHANGELOG)
 
 
-def event_trace_lines(changes: DataFrame) -> DataFrame:
-    """The two log lines of each session event: the event and its type's running count."""
-    event = F.format_string("[user-events]    user=%s  event=%s  ts=%s", pad_right(F.col("user_id"), 12),
-                            pad_right(F.col("event_type"), 10), none_text(F.col("ts")))
-    count = F.format_string("  → Running count  event_type=%s  count=%d", pad_right(F.col("event_type"), 10),
-                            F.col("count"))
-    return changes.select(F.explode(F.array(event, count)).alias("line"))
-
-
-def spend_trace_lines(changes: DataFrame) -> DataFrame:
-    """The two log lines of each purchase: the purchase and its user's running spend."""
-    buy = F.format_string("[user-activity]  user=%s  PURCHASE  amount=$%s", pad_right(F.col("user_id"), 12),
-                          money_text(F.col("amount")))
-    total = F.format_string("  → Total spend    user=%s  total=$%s", pad_right(F.col("user_id"), 12),
-                            money_text(F.col("total_spend")))
-    return changes.select(F.explode(F.array(buy, total)).alias("line"))
-
-
 def running_trace_job(spark: SparkSession, events_source: str, activity_source: str, lines: str,
                       checkpoint_root: str, max_files: int | None = None) -> list:
     """Log every event, purchase, running count and running spend as text lines."""
-    ev = event_trace_lines(event_changelog_stream(spark, events_source, max_files))
-    sp = spend_trace_lines(spend_changelog_stream(spark, activity_source, max_files))
+    ev = encode.event_trace_lines(event_changelog_stream(spark, events_source, max_files))
+    sp = encode.spend_trace_lines(spend_changelog_stream(spark, activity_source, max_files))
     return [runner.start(ev.withColumnRenamed("line", "value"), f"{checkpoint_root}/events", path=f"{lines}/events",
                          fmt="text"),
             runner.start(sp.withColumnRenamed("line", "value"), f"{checkpoint_root}/activity",
@@ -171,11 +169,11 @@ def running_metrics_job(spark: SparkSession, events_source: str, activity_source
     return [
         runner.start(ev, f"{checkpoint_root}/events", sink=_fan_out(
             f"{lines}/events", f"{results_topic}/source=events",
-            lambda b: event_trace_lines(b).withColumnRenamed("line", "value"),
+            lambda b: encode.event_trace_lines(b).withColumnRenamed("line", "value"),
             lambda b: encode.event_count_json(b), RESULTS_TOPIC)),
         runner.start(sp, f"{checkpoint_root}/activity", sink=_fan_out(
             f"{lines}/activity", f"{results_topic}/source=activity",
-            lambda b: spend_trace_lines(b).withColumnRenamed("line", "value"),
+            lambda b: encode.spend_trace_lines(b).withColumnRenamed("line", "value"),
             lambda b: encode.user_spend_json(b), RESULTS_TOPIC)),
     ]
 

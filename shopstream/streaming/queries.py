@@ -22,8 +22,9 @@ EVENTS = "event_messages"
 ACTIVITY = "activity_messages"
 
 
-def _src(tables_dir: str, name: str) -> str:
-    return table_path(tables_dir, name)
+def _src(tables_dir: str, name: str) -> jobs.TopicSource:
+    # A dump is one file, read by one or two tasks: spread its records before parsing.
+    return jobs.TopicSource(table_path(tables_dir, name), spread=True)
 
 
 def _read_stream_copy(spark, tables_dir, name) -> DataFrame:

@@ -37,11 +37,14 @@ def _ordered(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
 
 
 def _count_rows(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = _ordered(pdfs)
-    base = int(state.get[0]) if state.exists else 0
-    counts = base + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-    state.update((base + len(pdf),))
-    yield pdf.assign(count=counts)
+    # Counts may be handed out in any order, so chunks are numbered as they come and a hot key
+    # never needs its rows in memory at once.
+    n = int(state.get[0]) if state.exists else 0
+    for pdf in pdfs:
+        counts = n + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
+        n += len(pdf)
+        yield pdf.assign(count=counts)
+    state.update((n,))
 
 
 def _sum_rows(value: str, out: str):

@@ -129,3 +129,31 @@ def test_reconciliations(spark, case):
     typed = Counter(t[1] for (_, v, _) in events.values() if (t := brute.typed_event(v)))
     got = {r.event_type: (r.parsed_count, r.typed_count) for r in batch.event_count_reconciliation(spark, d).collect()}
     assert got == {k: (parsed.get(k, 0), typed.get(k, 0)) for k in set(parsed) | set(typed)}
+
+
+def test_defaulted_windows_and_spend_paths(spark, case):
+    d, events, activity = case
+    want = Counter((brute.parse_event(v, ts)[2], brute.window_end(ts, 10)) for (_, v, ts) in events.values())
+    got = {(r.metric_key, r.updated_at): r.metric_value for r in batch.windowed_event_counts_with_errors(spark, d).collect()}
+    assert got == {k: float(n) for k, n in want.items()}
+
+    parsed = {k: (brute.parse_activity(v), ts) for k, (_, v, ts) in activity.items()}
+    groups = brute.grouped(((r[1], brute.window_end(ts, 10)), r[3]) for r, ts in parsed.values() if r[2] == "purchase")
+    got = {(r.metric_key, r.updated_at): r.metric_value for r in batch.windowed_user_spend_defaulted(spark, d).collect()}
+    assert set(got) == set(groups) and all(_same_float(got[k], brute.exact_total(v)) for k, v in groups.items())
+
+    parsed_spend = brute.grouped((r[1], r[3]) for r, _ in parsed.values() if r[2] == "purchase")
+    typed_spend = brute.grouped([])
+    for (_, v, _) in activity.values():
+        t = brute.typed_activity(v)
+        if t and t[1] == "purchase":
+            det = t[4]
+            typed_spend[t[2]].append(None if det is None or det[1] is None or det[2] is None
+                                     else det[1] * float(det[2]))
+    got = {r.user_id: (r.parsed_spend, r.typed_spend, r.gap) for r in batch.spend_path_reconciliation(spark, d).collect()}
+    assert set(got) == set(parsed_spend) | set(typed_spend)
+    for user, (p, t, gap) in got.items():
+        wp = brute.exact_total(parsed_spend[user]) if user in parsed_spend else None
+        wt = brute.exact_total(typed_spend[user]) if user in typed_spend else None
+        assert _same_float(p, wp) and _same_float(t, wt)
+        assert _same_float(gap, (wp or 0.0) - (wt or 0.0))
