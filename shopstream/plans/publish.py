@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import encode, parsing
 from ..schemas import ACTIVITY_TOPIC, EVENTS_TOPIC
-from ..session import scratch_path, table_path
+from ..session import configure, scratch_path, table_path
 from ..sources.topics import decode_records, distinct_records, read_topic_folder, write_topic_folder
 
 EVENT_FIELDS = ("event_id STRING, event_type STRING, user_id STRING, timestamp STRING, session_id STRING, "
@@ -73,6 +73,7 @@ def _read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def publish_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every ``event_records`` row as a keyed session-event message; return the messages read back."""
+    configure(spark)
     path = scratch_path(spark, "user-events-topic")
     publish_events(spark, spark.read.parquet(table_path(tables_dir, "event_records")), path)
     back = _read_back(spark, path, EVENT_FIELDS)
@@ -82,6 +83,7 @@ def publish_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every ``activity_records`` row as a keyed activity message; return the messages read back."""
+    configure(spark)
     path = scratch_path(spark, "user-activity-topic")
     publish_activity(spark, spark.read.parquet(table_path(tables_dir, "activity_records")), path)
     back = _read_back(spark, path, ACTIVITY_FIELDS)
@@ -92,6 +94,7 @@ def publish_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish ``activity_records`` to an empty folder topic, then read it back as the typed activity table."""
+    configure(spark)
     path = scratch_path(spark, "roundtrip-topic")
     publish_activity(spark, spark.read.parquet(table_path(tables_dir, "activity_records")), path)
     typed = parsing.well_formed_only(distinct_records(

@@ -20,7 +20,10 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs depend on to an existing session."""
+    """Apply the settings the jobs depend on to an existing session.
+
+    Every topic reader calls this, so jobs started from any session parse and format alike.
+    """
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     return spark

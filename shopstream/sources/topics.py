@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import ENVELOPE
+from ..session import configure
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
@@ -54,6 +55,7 @@ def read_topic_folder(spark: SparkSession, path: str, spread: bool = True) -> Da
     shuffle of its own. A topic folder of realistic size has far more splits than cores and is
     left as it is.
     """
+    configure(spark)
     df = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
@@ -65,6 +67,7 @@ def read_topic_folder(spark: SparkSession, path: str, spread: bool = True) -> Da
 def read_topic_folder_stream(spark: SparkSession, path: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of envelope parquet files as a stream, from the first file on."""
+    configure(spark)
     reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -97,6 +100,7 @@ def read_topic_kafka(spark: SparkSession, topic: str, servers: str, group: str,
 
     Needs the Spark Kafka connector on the classpath.
     """
+    configure(spark)
     options = kafka_source_options(topic, servers, group, max_offsets_per_trigger)
     if stream:
         reader = spark.readStream.format("kafka").options(**options)
