@@ -10,6 +10,10 @@ into *blocks* by their order columns (``partition`` and ``offset // block_size``
 3. join the prefix back to the rows on ``(key, block)`` and finish with a window over
    ``(key, block)``, whose groups hold at most ``block_size`` offsets of one partition.
 
+Both passes read the same narrowed rows, so these are checkpointed once (to the shared
+checkpoint folder) instead of being parsed and deduplicated twice; this also cuts the lineage, so
+a lost executor never sends the job back to the raw topic.
+
 The join's shuffle on ``(key, block)`` also serves the final window, and a hot key is spread over
 as many tasks as it has blocks. Sums use exact limb arithmetic (``functions.exact``), so a
 running spend equals the exact sum of the amounts so far, rounded once.
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import dense_limb_columns, dense_limb_names, dense_limbs_to_double, dense_pieces
+from ..session import checkpoint_root
 
 BLOCK_SIZE = 1 << 16
 
@@ -35,8 +40,15 @@ def _block_columns(order_cols: list[str], block_size: int) -> tuple[list, list[s
     return cols, names
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _join_on(left: DataFrame, right: DataFrame, key: str, blocks: list[str]) -> DataFrame:
-    cond = [left[key].eqNullSafe(right[key])] + [left[b] == right[b] for b in blocks]
+    # Null-safe throughout: an inferred IS NOT NULL filter would be pushed into one branch only,
+    # and the two branches could then no longer share the exchange that removes copies.
+    cond = [left[key].eqNullSafe(right[key])] + [left[b].eqNullSafe(right[b]) for b in blocks]
     return left.join(right, reduce(lambda a, b: a & b, cond), "inner").drop(right[key]).drop(
         *[right[b] for b in blocks])
 
@@ -45,7 +57,7 @@ def running_count_changelog(df: DataFrame, key: str, order_cols: list[str], out:
                             block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each row with ``out`` = the number of rows of its key up to and including it."""
     bcols, bnames = _block_columns(order_cols, block_size)
-    rows = df.select("*", *bcols)
+    rows = _materialized(df.select("*", *bcols))
     counts = rows.groupBy(key, *bnames).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(F.col(key), *bnames, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
@@ -59,7 +71,8 @@ def running_sum_changelog(df: DataFrame, key: str, order_cols: list[str], value:
     """Each row with ``out`` = exact sum of ``value`` over its key's rows up to it, as a double."""
     bcols, bnames = _block_columns(order_cols, block_size)
     limbs = dense_limb_names("_l")
-    staged = df.select("*", *bcols, dense_pieces(F.col(value).cast("double")).alias("_pieces"))
+    staged = _materialized(df.select("*", *bcols)).select(
+        "*", dense_pieces(F.col(value).cast("double")).alias("_pieces"))
     rows = staged.select(*df.columns, *bnames, *dense_limb_columns(F.col("_pieces"), "_l"))
     totals = rows.groupBy(key, *bnames).agg(*[F.sum(c).alias(c) for c in limbs])
     before = Window.partitionBy(key).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)

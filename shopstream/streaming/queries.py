@@ -171,7 +171,7 @@ def _live(spark, tables_dir, run, seconds: float) -> DataFrame:
             time.sleep(1.0)
     finally:
         for q in queries:
-            q.stop()
+            runner.stop_between_batches(q)
     for q in queries:
         if q.exception() is not None:
             raise q.exception()

@@ -36,6 +36,16 @@ def run_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def stop_between_batches(query: StreamingQuery, patience: float = 30.0) -> None:
+    """Stop a live query once its current micro-batch has committed (or after ``patience`` s)."""
+    import time
+
+    deadline = time.time() + patience
+    while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+        time.sleep(0.1)
+    query.stop()
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
