@@ -79,9 +79,19 @@ def read_topic_folder_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+# Records per micro-batch of a live Kafka stream. Per-key state functions see one micro-batch of
+# a key at a time, so this bounds the largest group a task holds, hot users included.
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+
+
 def kafka_source_options(topic: str, servers: str, group: str,
-                         max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Options of a Kafka source that starts at the earliest offset."""
+                         max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
+                         min_partitions: int | None = None) -> dict[str, str]:
+    """Options of a Kafka source that starts at the earliest offset.
+
+    ``min_partitions`` splits topic partitions into more Spark tasks, so that parsing a topic with
+    few partitions still uses the whole cluster.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -91,17 +101,20 @@ def kafka_source_options(topic: str, servers: str, group: str,
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
 def read_topic_kafka(spark: SparkSession, topic: str, servers: str, group: str,
-                     stream: bool = True, max_offsets_per_trigger: int | None = None) -> DataFrame:
+                     stream: bool = True, max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
+                     min_partitions: int | None = None) -> DataFrame:
     """A Kafka topic from the earliest offset, as a stream or as a bounded batch.
 
     Needs the Spark Kafka connector on the classpath.
     """
     configure(spark)
-    options = kafka_source_options(topic, servers, group, max_offsets_per_trigger)
+    options = kafka_source_options(topic, servers, group, max_offsets_per_trigger, min_partitions)
     if stream:
         reader = spark.readStream.format("kafka").options(**options)
     else:

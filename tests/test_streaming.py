@@ -12,9 +12,9 @@ from shopstream.schemas import ENVELOPE
 from shopstream.streaming import jobs, queries, runner
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 def _rows(df, cols=None):
