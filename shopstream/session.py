@@ -29,13 +29,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Streaming state (record ids for dedupe, windows, per-key totals) grows with the data, so sessions
+# built here keep it in RocksDB, off the JVM heap, and commit changelogs instead of snapshots.
+# The provider is fixed per checkpoint when a query first starts.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "shopstream",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the jobs' settings; the web UI stays off."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
+    for key, value in {**REQUIRED_CONF, **STATE_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     return configure(spark)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exact import limb_entries, limbs_to_double
 from ..operators import encode, metrics, parsing
-from ..schemas import ENVELOPE, EVENT_TYPE_COUNT, USER_TOTAL_SPEND
+from ..schemas import EVENT_TYPE_COUNT, RESULTS_TOPIC, USER_TOTAL_SPEND
 from ..sources.topics import decode_records, distinct_records, envelope_rows, read_topic_folder_stream
 from . import runner, state
 
@@ -162,8 +162,6 @@ def _fan_out(lines_path: str, topic_path: str, to_lines, to_messages, topic: str
 def running_metrics_job(spark: SparkSession, events_source: str, activity_source: str, lines: str,
                         results_topic: str, checkpoint_root: str, max_files: int | None = None) -> list:
     """The trace job that also publishes every new count and spend total as JSON to one results topic."""
-    from ..schemas import RESULTS_TOPIC
-
     ev = event_changelog_stream(spark, events_source, max_files)
     sp = spend_changelog_stream(spark, activity_source, max_files)
     return [
@@ -286,8 +284,6 @@ def closed_window_job(spark: SparkSession, source: str, out: str, checkpoint: st
         metric, rows = USER_TOTAL_SPEND, closed_windows(typed_purchase_amounts(recs), marker, USER_TOTAL_SPEND,
                                                         width, summed=True)
     if to_json:
-        from ..schemas import RESULTS_TOPIC
-
         def publish(batch: DataFrame, batch_id: int) -> None:
             msgs = encode.metric_json(finish_windows(batch, metric)).select(
                 F.lit(None).cast("binary").alias("key"), "value")
