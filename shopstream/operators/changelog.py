@@ -84,3 +84,19 @@ def running_sum_changelog(df: DataFrame, key: str, order_cols: list[str], value:
     summed = joined.select(*df.columns, *[(F.col(p) + F.sum(c).over(within)).alias(c)
                                           for c, p in zip(limbs, base_names)])
     return summed.select(*df.columns, dense_limbs_to_double(F.array(*limbs)).alias(out))
+
+
+def running_max_before(df: DataFrame, key: str, order_cols: list[str], value: str, out: str,
+                       block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each row with ``out`` = the largest ``value`` among its key's earlier rows (NULL for the first).
+
+    The same blocked scheme as the running totals, with ``max`` as the combining step.
+    """
+    bcols, bnames = _block_columns(order_cols, block_size)
+    rows = _materialized(df.select("*", *bcols))
+    maxima = rows.groupBy(key, *bnames).agg(F.max(value).alias("_m"))
+    before = Window.partitionBy(key).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
+    bases = maxima.select(F.col(key), *bnames, F.max("_m").over(before).alias("_base"))
+    joined = _join_on(rows, bases, key, bnames)
+    within = Window.partitionBy(key, *bnames).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return joined.select(*df.columns, F.greatest(F.col("_base"), F.max(value).over(within)).alias(out))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics, parsing
-from ..operators.changelog import running_count_changelog, running_sum_changelog
+from ..operators.changelog import running_count_changelog, running_max_before, running_sum_changelog
 from ..session import table_path
 from ..sources.topics import decode_records, distinct_records, read_topic_folder
 
@@ -231,3 +231,26 @@ def event_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 def spend_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, parsed spend beside typed spend and their gap."""
     return metrics.spend_path_reconciliation(_purchases(spark, tables_dir), _line_amounts(spark, tables_dir))
+
+
+# -- arrival order -----------------------------------------------------------------------------
+
+def _late_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    recs = distinct_records(topic_records(spark, tables_dir, table).select("topic", "partition", "offset",
+                                                                           "timestamp"))
+    ahead = running_max_before(recs, "partition", ["offset"], "timestamp", "latest_before")
+    late = ahead.where(F.col("latest_before") > F.col("timestamp"))
+    return late.select("topic", "partition", "offset", "timestamp", "latest_before",
+                       ((F.unix_micros("latest_before") - F.unix_micros("timestamp")) / F.lit(1e6))
+                       .alias("behind_seconds"))
+
+
+def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose envelope time is behind a time already seen earlier in their partition.
+
+    One row per such distinct record of either topic, with the newest earlier time and how many
+    seconds the record trails it. The largest ``behind_seconds`` is the lateness a windowed job
+    must allow so that no record is dropped.
+    """
+    return _late_records(spark, tables_dir, EVENT_MESSAGES).unionByName(
+        _late_records(spark, tables_dir, ACTIVITY_MESSAGES))

@@ -157,3 +157,18 @@ def test_defaulted_windows_and_spend_paths(spark, case):
         wt = brute.exact_total(typed_spend[user]) if user in typed_spend else None
         assert _same_float(p, wp) and _same_float(t, wt)
         assert _same_float(gap, (wp or 0.0) - (wt or 0.0))
+
+
+def test_late_record_report(spark, case):
+    d, events, activity = case
+    want = set()
+    for topic, recs in (("user-events", events), ("user-activity", activity)):
+        latest = {}
+        for (p, o) in sorted(recs):
+            ts = recs[(p, o)][2]
+            if p in latest and latest[p] > ts:
+                want.add((topic, p, o, ts, latest[p], (latest[p] - ts).total_seconds()))
+            latest[p] = max(latest.get(p, ts), ts)
+    got = set(_rows(batch.late_record_report(spark, d)))
+    assert {g[:5] for g in got} == {w[:5] for w in want}
+    assert all(abs(g[5] - w) < 1e-6 for g in got for w in [dict(((x[:3]), x[5]) for x in want)[g[:3]]])
