@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ..functions.exact import limb_entries, limbs_to_double
 from ..operators import encode, metrics, parsing
 from ..schemas import EVENT_TYPE_COUNT, RESULTS_TOPIC, USER_TOTAL_SPEND
-from ..sources.topics import decode_records, distinct_records, envelope_rows, read_topic_folder_stream
+from ..sources.topics import (decode_records, distinct_records, envelope_rows, read_topic_folder_stream,
+                              read_topic_kafka)
 from . import runner, state
 
 ARRIVED_AT = "arrived_at"
@@ -30,20 +31,32 @@ END_OF_INPUT = "9999-12-31 23:59:59"
 
 @dataclass(frozen=True)
 class TopicSource:
-    """A folder topic to stream. ``spread`` hashes each micro-batch by record id over
-    ``spark.sql.shuffle.partitions`` tasks before parsing: for dumps with few, large files, whose
-    micro-batches would otherwise be parsed by one or two tasks. The hash matches the streaming
-    dedupe's own partitioning, so that shuffle is the only one before the dedupe state."""
+    """A topic to stream: a folder (``path``), or a Kafka topic when ``servers`` is set.
 
-    path: str
+    ``spread`` hashes each micro-batch by record id over ``spark.sql.shuffle.partitions`` tasks
+    before parsing: for dumps with few, large files, whose micro-batches would otherwise be parsed
+    by one or two tasks. The hash matches the streaming dedupe's own partitioning, so that shuffle
+    is the only one before the dedupe state. A Kafka topic with few partitions uses
+    ``min_partitions`` instead, which splits offset ranges without a shuffle.
+    """
+
+    path: str = ""
     spread: bool = False
+    servers: str | None = None
+    topic: str | None = None
+    group: str = "shopstream"
+    min_partitions: int | None = None
 
 
 def topic_stream(spark: SparkSession, source: str | TopicSource,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Decoded records of a folder topic as a stream (copies not yet removed), plus ``arrived_at``."""
+    """Decoded records of a topic as a stream (copies not yet removed), plus ``arrived_at``."""
     src = source if isinstance(source, TopicSource) else TopicSource(source)
-    raw = read_topic_folder_stream(spark, src.path, max_files_per_trigger)
+    if src.servers:
+        raw = read_topic_kafka(spark, src.topic, src.servers, src.group, stream=True,
+                               min_partitions=src.min_partitions)
+    else:
+        raw = read_topic_folder_stream(spark, src.path, max_files_per_trigger)
     if src.spread:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         raw = raw.repartition(parts, "topic", "partition", "offset")
