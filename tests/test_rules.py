@@ -19,6 +19,7 @@ def records(spark, values, topic="user-events", times=None):
                                        "timestamp timestamp")
 
 
+# Made-up messages for the test, many deliberately broken: (text, parsed row, typed row).
 EVENTS = [
     ('{"user_id":"u","event_type":"login","timestamp":"t"}', (None, "u", "login", "t"), ("u", "login", "t")),
     ("{}", (None, "unknown", "unknown", CLOCK), (None, None, None)),
@@ -59,6 +60,7 @@ def purchase(details):
     return body
 
 
+# Made-up activity messages for the test: (text, (reason, amount), typed line amount).
 ACTIVITY = [
     (purchase('{"price":12.5,"quantity":2}'), (None, 25.0), 25.0),
     (purchase('{"price":12.5}'), (None, 12.5), None),
