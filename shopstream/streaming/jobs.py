@@ -286,16 +286,20 @@ def typed_purchase_amounts(recs: DataFrame) -> DataFrame:
 
 def closed_window_job(spark: SparkSession, source: str, out: str, checkpoint: str, marker_folder: str,
                       kind: str, width: str = metrics.TEN_SECONDS, max_files: int | None = None,
-                      to_json: bool = False) -> list:
-    """Windowed event counts (``kind='events'``) or user spend (``'spend'``), append-only."""
-    recs = topic_stream(spark, source, max_files)
+                      to_json: bool = False, keyed: DataFrame | None = None) -> list:
+    """Windowed event counts (``kind='events'``) or user spend (``'spend'``), append-only.
+
+    ``keyed`` (``metric_key, amount, arrived_at``) replaces the rows derived from ``source``, for
+    instance rows selected with SQL from the typed views.
+    """
     marker = _marker_stream(spark, marker_folder, MARK_SCHEMA)
+    if keyed is None:
+        recs = topic_stream(spark, source, max_files)
+        keyed = typed_event_keys(recs) if kind == "events" else typed_purchase_amounts(recs)
     if kind == "events":
-        metric, rows = EVENT_TYPE_COUNT, closed_windows(typed_event_keys(recs), marker, EVENT_TYPE_COUNT, width,
-                                                        summed=False)
+        metric, rows = EVENT_TYPE_COUNT, closed_windows(keyed, marker, EVENT_TYPE_COUNT, width, summed=False)
     else:
-        metric, rows = USER_TOTAL_SPEND, closed_windows(typed_purchase_amounts(recs), marker, USER_TOTAL_SPEND,
-                                                        width, summed=True)
+        metric, rows = USER_TOTAL_SPEND, closed_windows(keyed, marker, USER_TOTAL_SPEND, width, summed=True)
     if to_json:
         def publish(batch: DataFrame, batch_id: int) -> None:
             msgs = encode.metric_json(finish_windows(batch, metric)).select(
@@ -305,6 +309,19 @@ def closed_window_job(spark: SparkSession, source: str, out: str, checkpoint: st
     return [runner.start(rows, checkpoint, sink=runner.batch_writer(out, lambda b: finish_windows(b, metric)))]
 
 
+# The two windowed metrics as SQL over the typed views; the window itself is cut by the job.
+EVENT_KEYS_SQL = """
+SELECT event_type AS metric_key, CAST(NULL AS DOUBLE) AS amount, arrived_at
+FROM user_events
+"""
+
+PURCHASE_AMOUNTS_SQL = """
+SELECT user_id AS metric_key, details.price * CAST(details.quantity AS DOUBLE) AS amount, arrived_at
+FROM user_activity
+WHERE activity_type = 'purchase'
+"""
+
+
 def register_typed_views(spark: SparkSession, events_source: str, activity_source: str) -> None:
     """Declare the typed tables over both topic streams as views, so SQL can query them."""
     parsing.well_formed_only(distinct_records(parsing.typed_user_events(

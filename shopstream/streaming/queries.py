@@ -121,16 +121,18 @@ def running_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msgs.select(F.from_json("value", RESULT_FIELDS, {"allowNonNumericNumbers": "true"}).alias("m")).select("m.*")
 
 
-def _closed(spark, tables_dir, name, kind, run, to_json=False, out=None) -> list:
+def _closed(spark, tables_dir, name, kind, run, to_json=False, out=None, sql=None) -> None:
     out = out or f"{run}/out"
     marker = f"{run}/end-{kind}"
-    job = jobs.closed_window_job(spark, _src(tables_dir, name), out, f"{run}/checkpoint-{kind}", marker, kind,
-                                 to_json=to_json)
-    runner.run_all(job)
+
+    def job():
+        keyed = spark.sql(sql) if sql else None
+        return jobs.closed_window_job(spark, _src(tables_dir, name), out, f"{run}/checkpoint-{kind}", marker, kind,
+                                      to_json=to_json, keyed=keyed)
+
+    runner.run_all(job())
     jobs.end_input(spark, marker)
-    runner.run_all(jobs.closed_window_job(spark, _src(tables_dir, name), out, f"{run}/checkpoint-{kind}", marker,
-                                          kind, to_json=to_json))
-    return job
+    runner.run_all(job())
 
 
 def closed_window_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +157,10 @@ def windowed_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "windowed-metrics")
     jobs.register_typed_views(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY))
     results = f"{run}/results"
-    _closed(spark, tables_dir, EVENTS, "events", run, to_json=True, out=f"{results}/source=events")
-    _closed(spark, tables_dir, ACTIVITY, "spend", run, to_json=True, out=f"{results}/source=activity")
+    _closed(spark, tables_dir, EVENTS, "events", run, to_json=True, out=f"{results}/source=events",
+            sql=jobs.EVENT_KEYS_SQL)
+    _closed(spark, tables_dir, ACTIVITY, "spend", run, to_json=True, out=f"{results}/source=activity",
+            sql=jobs.PURCHASE_AMOUNTS_SQL)
     msgs = decode_records(read_topic_folder(spark, results))
     return msgs.select(F.from_json("value", METRIC_FIELDS, {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSS]"})
                        .alias("m")).select("m.*")
