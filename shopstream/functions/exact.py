@@ -15,6 +15,7 @@ harmless. Scaling by a power of two, ``%`` and ``floor`` on these magnitudes are
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,7 +160,7 @@ def dense_limb_names(prefix: str = "_l") -> list[str]:
 
 
 def _combine_dense(vec) -> float | None:
-    limbs = vec[:LIMB_COUNT]
+    vec = np.asarray(vec, dtype=np.int64)
     n, nan, pinf, ninf = (int(v) for v in vec[LIMB_COUNT:])
     if n == 0:
         return None
@@ -170,9 +171,8 @@ def _combine_dense(vec) -> float | None:
     if ninf:
         return float("-inf")
     total = 0
-    for i, p in enumerate(limbs):
-        if p:
-            total += int(p) << (i * LIMB_BITS)
+    for i in np.flatnonzero(vec[:LIMB_COUNT]):
+        total += int(vec[i]) << (int(i) * LIMB_BITS)
     try:
         return total / (1 << _SHIFT)
     except OverflowError:
