@@ -75,18 +75,22 @@ def running_sum_stream(rows: DataFrame, key: str, value: str, out: str, out_sche
 
 def _total_per_batch(key_name: str, value: str, out: str):
     def apply(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = int(state.get[0]) if state.exists else 0
+        seen = state.exists
+        before = int(state.get[0]) if seen else 0
+        total = before
         for pdf in pdfs:
             for x in pdf[value].tolist():
                 if x is not None and math.isfinite(x):
                     total += _scaled(x)
         state.update((str(total),))
-        yield pd.DataFrame({key_name: [key[0]], out: [_nearest(total)]})
+        # A key's first rows always produce a row; later ones only when its total moved.
+        if not seen or total != before:
+            yield pd.DataFrame({key_name: [key[0]], out: [_nearest(total)]})
     return apply
 
 
 def running_total_stream(rows: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """One row per key changed in a micro-batch, with the key's exact total so far as a double."""
+    """One row per key whose total a micro-batch changed (or first saw), with its exact total so far."""
     return rows.groupBy(key).applyInPandasWithState(
         _total_per_batch(key, value, out), f"{key} STRING, {out} DOUBLE", "total STRING", "append",
         GroupStateTimeout.NoTimeout)
