@@ -3,15 +3,18 @@
 Money is rounded the way Python's ``round(x, 2)`` and ``'%.2f' % x`` do: from the exact binary
 value of the double, exact ties to even. Spark's ``bround``, decimal casts and Java's formatter
 all start from the shortest decimal text of the double instead (1.005 would become 1.01, while its
-binary value, 1.00499999999999989..., rounds to 1.00). The expressions below split the double
-into an integer mantissa ``M`` and a power of two ``2**E`` and round ``100 * M / 2**-E`` with
-integer arithmetic, all inside the JVM.
+binary value, 1.00499999999999989..., rounds to 1.00). ``round_cents`` splits the double into an
+integer mantissa ``M`` and a power of two ``2**E`` and rounds ``100 * M / 2**-E`` with integer
+arithmetic inside the JVM; ``money_text`` needs every exact digit, also of huge values, and uses
+Python's formatter in a pandas UDF.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Naive UTC ISO text with exactly six fraction digits, e.g. 2026-03-02T00:07:35.835795.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -70,54 +73,22 @@ def round_cents(x: Column) -> Column:
     return F.when(x.isNull() | F.isnan(x) | (a >= F.lit(float(2 ** 46))), x).otherwise(r)
 
 
+@F.pandas_udf(T.StringType())
+def _percent_two(x: pd.Series, missing: pd.Series) -> pd.Series:
+    # Arrow hands NULL doubles over as NaN, so NULLs travel in their own flag column.
+    return pd.Series([None if m else "%.2f" % v for v, m in zip(x.tolist(), missing.tolist())], dtype=object)
+
+
 def money_text(x: Column) -> Column:
-    """Python's ``'%.2f' % x`` of a double."""
-    a = F.abs(x)
-    q = _cents_integer(a)
-    small = F.concat(_call("div", q, F.lit(100).cast("long")).cast("string"), F.lit("."),
-                     F.lpad((q % 100).cast("string"), 2, "0"))
-    big = F.concat(_huge_digits(a), F.lit(".00"))
-    body = F.when(a >= F.lit(_TWO_53), big).otherwise(small)
-    signed = F.when(_negative(x), F.concat(F.lit("-"), body)).otherwise(body)
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(x), F.lit("nan"))
-            .when(x == F.lit(float("inf")), F.lit("inf"))
-            .when(x == F.lit(float("-inf")), F.lit("-inf"))
-            .otherwise(signed))
-
-
-def _huge_digits(a: Column) -> Column:
-    """Exact decimal digits of an integral double ``a >= 2**53``.
-
-    ``a = M * 2**E`` with ``M < 2**53``; ``M`` is held as base-10**9 limbs and multiplied by
-    ``2**20`` (the last step by the remainder) ``ceil(E / 20)`` times, carrying left to right.
-    Only the rare huge values take this branch, and it stays in the JVM.
+    """Python's ``'%.2f' % x`` of a double: two places from the exact binary value, ties to even.
+
+    The JVM has no exact decimal expansion of large doubles (a 1e300 total has some 300 exact
+    digits), and building one from big-integer steps in SQL cost milliseconds per huge value, so
+    the text is made by Python's own formatter in an Arrow-batched pandas UDF, about a
+    microsecond per value whatever its size.
     """
-    e = _exponent(a)
-    bits = e - 52
-    mant = (a / F.pow(F.lit(2.0), bits.cast("double"))).cast("long")
-    billion = F.lit(1000000000).cast("long")
-    start = F.array(mant % billion, F.floor(mant / billion).cast("long") % billion,
-                    F.floor(mant / F.lit(10 ** 18)).cast("long"))
-    steps = F.sequence(F.lit(1), F.ceil(bits / F.lit(20.0)).cast("int"))
-
-    def times_two_pow(acc, i):
-        f = _call("shiftleft", F.lit(1).cast("long"), F.least(F.lit(20), bits - (i - 1) * 20))
-        init = F.struct(F.array().cast("array<bigint>").alias("out"), F.lit(0).cast("long").alias("carry"))
-
-        def carry_step(st, x):
-            v = x * f + st["carry"]
-            return F.struct(F.concat(st["out"], F.array(v % billion)).alias("out"),
-                            F.floor(v / billion).cast("long").alias("carry"))
-
-        return F.aggregate(acc, init, carry_step,
-                           lambda st: F.when(st["carry"] > 0, F.concat(st["out"], F.array(st["carry"])))
-                           .otherwise(st["out"]))
-
-    limbs = F.reverse(F.aggregate(steps, start, times_two_pow))
-    head_trimmed = F.array_join(F.transform(limbs, lambda x, j: F.when(j == 0, x.cast("string"))
-                                            .otherwise(F.lpad(x.cast("string"), 9, "0"))), "")
-    return F.regexp_replace(head_trimmed, r"^0+(?=\d)", "")
+    d = x.cast("double")
+    return _percent_two(d, d.isNull())
 
 
 def pad_right(s: Column, width: int) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -32,8 +33,12 @@ def _nearest(n: int) -> float:
 
 
 def _ordered(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(["partition", "offset"], kind="stable").reset_index(drop=True)
+    parts = list(pdfs)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) < 2:
+        return pdf
+    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy()))
+    return pdf.take(order)
 
 
 def _count_rows(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -51,13 +56,14 @@ def _sum_rows(value: str, out: str):
     def apply(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = _ordered(pdfs)
         total = int(state.get[0]) if state.exists else 0
-        totals = []
-        for x in pdf[value].tolist():
+        totals = np.empty(len(pdf), dtype="float64")
+        for i, x in enumerate(pdf[value].tolist()):
             if x is not None and math.isfinite(x):
                 total += _scaled(x)
-            totals.append(_nearest(total))
+            totals[i] = _nearest(total)
         state.update((str(total),))
-        yield pdf.assign(**{out: totals})
+        pdf[out] = totals
+        yield pdf
     return apply
 
 
