@@ -78,11 +78,6 @@ def _typed_events_timed(spark, tables_dir) -> DataFrame:
     return parsing.well_formed_only(distinct_records(parsing.typed_user_events(recs, keep=[ARRIVED_AT])))
 
 
-def _typed_activity_timed(spark, tables_dir) -> DataFrame:
-    recs = topic_records(spark, tables_dir, ACTIVITY_MESSAGES)
-    return parsing.well_formed_only(distinct_records(parsing.typed_user_activity(recs, keep=[ARRIVED_AT])))
-
-
 def _line_amounts(spark, tables_dir, keep: list[str] | None = None) -> DataFrame:
     """Typed purchases with ``amount = price * quantity`` (no defaults)."""
     recs = topic_records(spark, tables_dir, ACTIVITY_MESSAGES)

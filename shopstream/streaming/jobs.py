@@ -151,8 +151,8 @@ def spend_changelog_stream(spark: SparkSession, source: str, max_files: int | No
 def running_trace_job(spark: SparkSession, events_source: str, activity_source: str, lines: str,
                       checkpoint_root: str, max_files: int | None = None) -> list:
     """Log every event, purchase, running count and running spend as text lines."""
-    ev = encode.event_trace_lines(event_changelog_stream(spark, events_source, max_files))
-    sp = encode.spend_trace_lines(spend_changelog_stream(spark, activity_source, max_files))
+    ev = encode.trace_lines(event_changelog_stream(spark, events_source, max_files), "events")
+    sp = encode.trace_lines(spend_changelog_stream(spark, activity_source, max_files), "spend")
     return [runner.start(ev.withColumnRenamed("line", "value"), f"{checkpoint_root}/events", path=f"{lines}/events",
                          fmt="text"),
             runner.start(sp.withColumnRenamed("line", "value"), f"{checkpoint_root}/activity",
@@ -335,9 +335,9 @@ def register_typed_views(spark: SparkSession, events_source: str, activity_sourc
 def proc_time_windows(keyed: DataFrame, heartbeat: DataFrame, metric: str, width: str, summed: bool) -> DataFrame:
     """Windows over processing time, closed by the clock: a heartbeat keeps the watermark moving
     while no input arrives, and groups holding only heartbeat rows are dropped after the aggregate."""
-    stamped = keyed.select("metric_key", "amount", F.current_timestamp().alias("proc_time"), F.lit(1).alias("real"))
-    beats = heartbeat.select(F.lit(None).cast("string").alias("metric_key"), F.lit(None).cast("double").alias("amount"),
-                             F.current_timestamp().alias("proc_time"), F.lit(0).alias("real"))
+    stamped = metrics.with_proc_time(keyed.select("metric_key", "amount", F.lit(1).alias("real")))
+    beats = metrics.with_proc_time(heartbeat.select(F.lit(None).cast("string").alias("metric_key"),
+                                                    F.lit(None).cast("double").alias("amount"), F.lit(0).alias("real")))
     rows = stamped.unionByName(beats)
     if summed:
         entries = rows.select("metric_key", "proc_time", "real", F.inline(limb_entries(F.col("amount"))))

@@ -59,14 +59,6 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All micro-batch outputs of a ``batch_writer`` sink, with their ``batch_id``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id INT")
-    return reader.parquet(path)
-
-
 def latest_per_key(rows: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """The newest row of each key (by ``order``), as an upsert table holds it."""
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
