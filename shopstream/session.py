@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,26 +53,23 @@ def build_session(master: str = "local[*]", app: str = "shopstream",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when the session
-    names none (a local run or a test) is a fresh temporary folder created and set.
+    This is the folder named by ``spark.checkpoint.dir``, or the one set on the context. Only a
+    session with a local master may go without: it gets one temporary folder, since its executors
+    run on this machine. On a cluster a missing folder is an error, not a machine-local default.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="shopstream-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopstream-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused location under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unused location under the checkpoint root for one run of one job; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
