@@ -234,3 +234,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without passages that occur elsewhere."""
     return remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut out of their texts; a character cut in half becomes U+FFFD."""
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return remove_repeats(docs).withColumn("text", text).select(*docs.columns)
