@@ -28,8 +28,9 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-# The row that stays comes first in this order: longest text, then smallest id, rows without an id last.
-RANK = F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"))
+def first_row() -> Column:
+    """The row that stays: the longest text, then the smallest id; rows without an id come last."""
+    return F.min(F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("nameless"), "doc_id"))
 
 
 def follow_digests(arrivals: DataFrame, table: str, checkpoint: str) -> None:
@@ -41,7 +42,7 @@ def follow_digests(arrivals: DataFrame, table: str, checkpoint: str) -> None:
     spark = arrivals.sparkSession
     for key, value in STATE_CONF.items():
         spark.conf.set(key, value)
-    groups = arrivals.groupBy("digest").agg(F.min(RANK).alias("first"), F.count("*").alias("group_size"))
+    groups = arrivals.groupBy("digest").agg(first_row().alias("first"), F.count("*").alias("group_size"))
 
     def write(batch: DataFrame, batch_id: int) -> None:  # overwritten when a batch runs again
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
@@ -89,7 +90,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
         plain = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_points"),
                             normalised().alias("plain")).withColumn("digest", digest(F.col("plain"))) \
             .join(clashes, "digest", "left_semi")
-        apart = plain.groupBy("digest", "plain").agg(F.min(RANK)["doc_id"].alias("keep_id"),
+        apart = plain.groupBy("digest", "plain").agg(first_row()["doc_id"].alias("keep_id"),
                                                      F.count("*").alias("group_size"))
         found = found.join(clashes, "digest", "left_anti").unionByName(
             plain.join(apart, ["digest", "plain"]).drop("plain"))

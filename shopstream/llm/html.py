@@ -13,7 +13,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.common import read_table, stage
@@ -123,9 +123,12 @@ def parse_page(html: str) -> tuple[int, list[dict]]:
     return page.open[0].digest.intdigest() - (1 << 63), blocks
 
 
-@F.pandas_udf("page long, blocks array<struct<text: string, around: array<long>>>")
-def _parsed(pages: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_page(html or "") for html in pages], columns=["page", "blocks"])
+def _parsed(html: str) -> Column:
+    @F.pandas_udf("page long, blocks array<struct<text: string, around: array<long>>>")
+    def parse(pages: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([parse_page(page or "") for page in pages], columns=["page", "blocks"])
+
+    return parse(html)
 
 
 def site_templates(parsed: DataFrame) -> DataFrame:

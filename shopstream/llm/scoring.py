@@ -83,7 +83,7 @@ def _word_table(counts: DataFrame) -> Table:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest = batch.filter(pc.invert(pc.is_in(batch.column(0), modelled)))
-            mass = np.bincount(_open_class(rest.column(0)), rest.column(1).to_numpy() + 0.1, OPEN_CLASSES)
+            mass = np.bincount(_open_class(rest.column(0)), rest.column(1).to_numpy() + 0.1, OPEN_CLASSES).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(OPEN_CLASSES)), pa.array(mass)], ["kind", "mass"])
 
     mass = np.full(OPEN_CLASSES, 0.1)  # for words never seen
