@@ -13,7 +13,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.changelog import running_count_changelog
 from ..schemas import ENVELOPE
 from ..session import configure
 
@@ -98,7 +97,7 @@ def kafka_source_options(topic: str, servers: str, group: str,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "groupIdPrefix": group,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -167,25 +166,34 @@ def write_topic_kafka_stream(messages: DataFrame, topic: str, servers: str, chec
             .option("checkpointLocation", checkpoint).start())
 
 
-def envelope_rows(messages: DataFrame, topic: str, partitions: int = 3) -> DataFrame:
+# Offsets of a folder topic: a writing task has room for this many messages, and a micro-batch for this many offsets.
+TASK_OFFSET_BITS, BATCH_OFFSET_BITS = 24, 40
+
+
+def envelope_rows(messages: DataFrame, topic: str, partitions: int = 3, first_partition: int = 0,
+                  first_offset: int = 0) -> DataFrame:
     """Give ``(key, value)`` messages the envelope a broker would: partition, offset and create time.
 
-    A keyed message goes to ``pmod(hash(key), partitions)``; an unkeyed one is spread by its
-    position. Offsets number each partition's messages from 0 in the order Spark produced them
-    (input partition, then position), computed with the blocked running count, so no partition
-    of the topic is numbered by a single task.
+    A keyed message goes to ``pmod(hash(key), partitions)``; an unkeyed one is spread by its position.
+    Offsets grow from ``first_offset`` in the order Spark produced the messages, with gaps between tasks, so
+    numbering needs neither a shuffle nor a second pass.
     """
-    keyed = messages.select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"))
-    placed = keyed.withColumn("partition", F.when(
-        F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))
-    ).otherwise(F.pmod(F.col("_seq"), F.lit(partitions))).cast("int"))
-    numbered = running_count_changelog(placed, "partition", ["_pid", "_seq"], "_n")
-    return numbered.select("key", "value", F.lit(topic).alias("topic"), "partition",
-                           (F.col("_n") - 1).alias("offset"), F.current_timestamp().alias("timestamp"))
+    task, row = F.shiftright("_seq", 33), F.col("_seq").bitwiseAND((1 << 33) - 1)
+    place = F.when(row < 1 << TASK_OFFSET_BITS, F.shiftleft(task, TASK_OFFSET_BITS) + row) \
+        .otherwise(F.raise_error(F.lit("too many messages in one task; repartition them")).cast("long"))
+    keyed = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                            F.monotonically_increasing_id().alias("_seq"))
+    return keyed.select(
+        "key", "value", F.lit(topic).alias("topic"),
+        (F.pmod(F.coalesce(F.when(F.col("key").isNotNull(), F.xxhash64("key")), row), F.lit(partitions))
+         + first_partition).cast("int").alias("partition"),
+        (place + first_offset).alias("offset"), F.current_timestamp().alias("timestamp"))
 
 
 def write_topic_folder(messages: DataFrame, path: str, topic: str, partitions: int = 3) -> None:
-    """Append ``(key, value)`` messages to a folder topic as envelope rows."""
-    envelope_rows(messages, topic, partitions).write.mode("append").parquet(path)
+    """Append ``(key, value)`` messages to a folder topic, after the last offset it holds."""
+    rows = envelope_rows(messages, topic, partitions)
+    rows.limit(0).write.mode("append").parquet(path)  # so that there is a topic to read
+    last = messages.sparkSession.read.schema(ENVELOPE).parquet(path).agg(F.max("offset")).first()[0]
+    envelope_rows(messages, topic, partitions, first_offset=0 if last is None else last + 1) \
+        .write.mode("append").parquet(path)

@@ -10,7 +10,6 @@ resumes without resetting or double counting.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,13 +19,14 @@ from pyspark.sql import functions as F
 from ..functions.exact import limb_entries, limbs_to_double
 from ..operators import encode, metrics, parsing
 from ..schemas import EVENT_TYPE_COUNT, RESULTS_TOPIC, USER_TOTAL_SPEND
-from ..sources.topics import (decode_records, distinct_records, envelope_rows, read_topic_folder_stream,
-                              read_topic_kafka)
+from ..sources.topics import (BATCH_OFFSET_BITS, decode_records, distinct_records, envelope_rows, read_topic_folder,
+                              read_topic_folder_stream, read_topic_kafka)
 from . import runner, state
 
 ARRIVED_AT = "arrived_at"
-ALLOWED_LATENESS = "24 hours"
-END_OF_INPUT = "9999-12-31 23:59:59"
+# A replay closes its windows at the end of its input only, so no record of any age is late. Live runs may
+# pass a shorter wait, and then fail instead of dropping a record that comes later than that.
+REPLAY_WAIT_DAYS = 36500
 
 
 @dataclass(frozen=True)
@@ -123,7 +123,8 @@ def running_totals_job(spark: SparkSession, events_source: str, activity_source:
 
 def read_metric_table(spark: SparkSession, table: str) -> DataFrame:
     rows = spark.read.parquet(table)
-    return runner.latest_per_key(rows, ["metric", "metric_key"]).select(
+    # The batch number starts again with a new checkpoint, the time of change does not.
+    return runner.latest_per_key(rows, ["metric", "metric_key"], F.struct("updated_at", "batch_id")).select(
         "metric", "metric_key", "metric_value", "updated_at")
 
 
@@ -159,14 +160,24 @@ def running_trace_job(spark: SparkSession, events_source: str, activity_source:
                          path=f"{lines}/activity", fmt="text")]
 
 
-def _fan_out(lines_path: str, topic_path: str, to_lines, to_messages, topic: str):
+# The streams that share the results topic write to partitions of their own.
+RESULT_PARTITIONS = {"events": 0, "spend": 3}
+
+
+def publish_batch(messages: DataFrame, path: str, batch_id: int, kind: str) -> None:
+    """Write a micro-batch's messages (value) to the results topic; a batch that runs again replaces itself."""
+    rows = envelope_rows(messages.select(F.lit(None).cast("binary").alias("key"), "value"), RESULTS_TOPIC,
+                         first_partition=RESULT_PARTITIONS[kind], first_offset=batch_id << BATCH_OFFSET_BITS)
+    rows.write.mode("overwrite").parquet(runner.batch_folder(path, batch_id))
+
+
+def _fan_out(lines_path: str, topic_path: str, to_lines, to_messages, kind: str):
     """``foreachBatch`` that writes log lines and result messages from one persisted micro-batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             to_lines(batch).write.mode("overwrite").text(runner.batch_folder(lines_path, batch_id))
-            envelope_rows(to_messages(batch).select(F.lit(None).cast("binary").alias("key"), "value"), topic) \
-                .write.mode("overwrite").parquet(runner.batch_folder(topic_path, batch_id))
+            publish_batch(to_messages(batch), topic_path, batch_id, kind)
         finally:
             batch.unpersist()
     return write
@@ -181,11 +192,11 @@ def running_metrics_job(spark: SparkSession, events_source: str, activity_source
         runner.start(ev, f"{checkpoint_root}/events", sink=_fan_out(
             f"{lines}/events", f"{results_topic}/source=events",
             lambda b: encode.event_trace_lines(b).withColumnRenamed("line", "value"),
-            lambda b: encode.event_count_json(b), RESULTS_TOPIC)),
+            lambda b: encode.event_count_json(b), "events")),
         runner.start(sp, f"{checkpoint_root}/activity", sink=_fan_out(
             f"{lines}/activity", f"{results_topic}/source=activity",
             lambda b: encode.spend_trace_lines(b).withColumnRenamed("line", "value"),
-            lambda b: encode.user_spend_json(b), RESULTS_TOPIC)),
+            lambda b: encode.user_spend_json(b), "spend")),
     ]
 
 
@@ -224,23 +235,27 @@ def read_upsert_table(spark: SparkSession, table: str, keys: list[str]) -> DataF
 # -- closed windows ----------------------------------------------------------------------------
 
 def _marker_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)  # so that there is a folder to watch
     return spark.readStream.schema(schema).parquet(folder)
 
 
 MARK_SCHEMA = "metric_key STRING, amount DOUBLE, arrived_at TIMESTAMP, real INT"
 
 
-def end_input(spark: SparkSession, marker_folder: str) -> None:
-    """Mark the end of a replay: a row far in the future moves the watermark past every window."""
-    spark.sql(f"SELECT CAST(NULL AS STRING) AS metric_key, CAST(NULL AS DOUBLE) AS amount, "
-              f"TIMESTAMP'{END_OF_INPUT}' AS arrived_at, 0 AS real") \
-        .write.mode("append").parquet(marker_folder)
+def end_input(spark: SparkSession, marker_folder: str, source: str | TopicSource, width: str = metrics.TEN_SECONDS) -> None:
+    """Mark the end of a replay: a row that moves the watermark just past the last window of the topic so far.
+
+    Records of later windows can follow in another run on the same checkpoint.
+    """
+    path = source.path if isinstance(source, TopicSource) else source
+    last = read_topic_folder(spark, path).agg(F.max("timestamp").alias("last")).where("last IS NOT NULL")
+    last.select(F.lit(None).cast("string").alias("metric_key"), F.lit(None).cast("double").alias("amount"),
+                (F.col("last") + F.expr(f"INTERVAL {width}") + F.expr(f"INTERVAL {REPLAY_WAIT_DAYS} DAYS")).alias("arrived_at"),
+                F.lit(0).alias("real")).write.mode("append").parquet(marker_folder)
 
 
 def closed_windows(keyed: DataFrame, marker: DataFrame, metric: str, width: str, summed: bool,
-                   lateness: str = ALLOWED_LATENESS) -> DataFrame:
+                   lateness: str = f"{REPLAY_WAIT_DAYS} days") -> DataFrame:
     """Windowed rows emitted once per window and key, when the watermark passes the window.
 
     ``keyed`` has ``metric_key``, ``amount`` and ``arrived_at``; marker rows (``real = 0``) only
@@ -302,9 +317,7 @@ def closed_window_job(spark: SparkSession, source: str, out: str, checkpoint: st
         metric, rows = USER_TOTAL_SPEND, closed_windows(keyed, marker, USER_TOTAL_SPEND, width, summed=True)
     if to_json:
         def publish(batch: DataFrame, batch_id: int) -> None:
-            msgs = encode.metric_json(finish_windows(batch, metric)).select(
-                F.lit(None).cast("binary").alias("key"), "value")
-            envelope_rows(msgs, RESULTS_TOPIC).write.mode("overwrite").parquet(runner.batch_folder(out, batch_id))
+            publish_batch(encode.metric_json(finish_windows(batch, metric)), out, batch_id, kind)
         return [runner.start(rows, checkpoint, sink=publish)]
     return [runner.start(rows, checkpoint, sink=runner.batch_writer(out, lambda b: finish_windows(b, metric)))]
 

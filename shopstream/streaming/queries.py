@@ -9,13 +9,14 @@ returns what the job's sink holds at the end.
 from __future__ import annotations
 
 import time
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import parsing
 from ..session import scratch_path, table_path
-from ..sources.topics import decode_records, read_topic_folder
+from ..sources.topics import decode_records, read_topic
 from . import jobs, runner
 
 EVENTS = "event_messages"
@@ -105,7 +106,7 @@ def running_trace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "running-trace")
     runner.run_all(jobs.running_trace_job(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY),
                                           f"{run}/lines", f"{run}/checkpoint"))
-    return spark.read.text(f"{run}/lines/*").withColumnRenamed("value", "line")
+    return spark.read.text(f"{run}/lines/events").union(spark.read.text(f"{run}/lines/activity")).withColumnRenamed("value", "line")
 
 
 RESULT_FIELDS = ("metric STRING, event_type STRING, user_id STRING, count BIGINT, total_spend DOUBLE, "
@@ -117,7 +118,7 @@ def running_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "running-metrics")
     runner.run_all(jobs.running_metrics_job(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY),
                                             f"{run}/lines", f"{run}/results", f"{run}/checkpoint"))
-    msgs = decode_records(read_topic_folder(spark, f"{run}/results"))
+    msgs = read_topic(spark, f"{run}/results")
     return msgs.select(F.from_json("value", RESULT_FIELDS, {"allowNonNumericNumbers": "true"}).alias("m")).select("m.*")
 
 
@@ -131,7 +132,7 @@ def _closed(spark, tables_dir, name, kind, run, to_json=False, out=None, sql=Non
                                       to_json=to_json, keyed=keyed)
 
     runner.run_all(job())
-    jobs.end_input(spark, marker)
+    jobs.end_input(spark, marker, _src(tables_dir, name))
     runner.run_all(job())
 
 
@@ -161,18 +162,28 @@ def windowed_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             sql=jobs.EVENT_KEYS_SQL)
     _closed(spark, tables_dir, ACTIVITY, "spend", run, to_json=True, out=f"{results}/source=activity",
             sql=jobs.PURCHASE_AMOUNTS_SQL)
-    msgs = decode_records(read_topic_folder(spark, results))
+    msgs = read_topic(spark, results)
     return msgs.select(F.from_json("value", METRIC_FIELDS, {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSS]"})
                        .alias("m")).select("m.*")
 
 
-def _live(spark, tables_dir, run, seconds: float) -> DataFrame:
+def _all_published(query, since: datetime, width: timedelta) -> bool:
+    """Whether a live query has read its topic to the end and closed the window of its last record."""
+    steps = query.recentProgress
+    read = lambda step: sum(s.numInputRows for s in step.sources if "FileStreamSource" in s.description)
+    moment = lambda text: datetime.fromisoformat(text.replace("Z", "+00:00"))
+    last = max([since, *(moment(step.timestamp) for step in steps if read(step))])
+    return bool(steps) and not read(steps[-1]) and "watermark" in steps[-1].eventTime \
+        and moment(steps[-1].eventTime["watermark"]) >= last + width
+
+
+def _live(spark, tables_dir, run) -> DataFrame:
+    since = datetime.now(timezone.utc)
     queries = jobs.live_windowed_metrics_job(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY),
                                              f"{run}/out", f"{run}/checkpoint")
-    deadline = time.time() + seconds
     try:
-        while time.time() < deadline and all(q.isActive for q in queries):
-            time.sleep(1.0)
+        while all(q.isActive for q in queries) and not all(_all_published(q, since, timedelta(seconds=10)) for q in queries):
+            time.sleep(0.5)
     finally:
         for q in queries:
             runner.stop_between_batches(q)
@@ -183,10 +194,10 @@ def _live(spark, tables_dir, run, seconds: float) -> DataFrame:
 
 
 def live_windowed_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both metrics in 10-second processing-time windows closed by the clock; what was published in 30 s."""
-    return _live(spark, tables_dir, scratch_path(spark, "live-windowed-metrics"), 30.0)
+    """Both metrics in 10-second processing-time windows closed by the clock, until the whole topic is counted."""
+    return _live(spark, tables_dir, scratch_path(spark, "live-windowed-metrics"))
 
 
 def proc_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records stamped with processing time in 10-second windows that close while input is idle."""
-    return _live(spark, tables_dir, scratch_path(spark, "proc-time-windows"), 30.0)
+    return _live(spark, tables_dir, scratch_path(spark, "proc-time-windows"))

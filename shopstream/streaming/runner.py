@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,11 +29,14 @@ def start(df: DataFrame, checkpoint: str, *, sink: Callable[[DataFrame, int], No
 
 
 def run_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query of a job; a failure in any of them is raised."""
+    """Wait for every query of a job; a failure in any of them, or a record dropped as late, is raised."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+        late = sum(op.numRowsDroppedByWatermark for p in q.recentProgress for op in p.stateOperators)
+        if late:
+            raise RuntimeError(f"{late} rows came after their window had closed; allow for more lateness and run again")
 
 
 def stop_between_batches(query: StreamingQuery, patience: float = 30.0) -> None:
@@ -59,7 +62,7 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: list[str], order: Column | str = "batch_id") -> DataFrame:
     """The newest row of each key (by ``order``), as an upsert table holds it."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    w = Window.partitionBy(*keys).orderBy((F.col(order) if isinstance(order, str) else order).desc())
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

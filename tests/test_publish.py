@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from shopstream.sources import topics
 from shopstream.plans import publish
 
 TABLES = ["event_records", "activity_records"]
@@ -31,3 +32,13 @@ def test_matches_sql(spark, data_root, scale, name, sql):
     df = getattr(publish, name)(spark, d)
     got = Counter(_norm(tuple(r)) for r in df.collect())
     assert got == want
+
+
+def test_a_second_publish_adds_to_the_topic(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    for text in ("a", "b"):
+        rows = spark.createDataFrame([(key, text) for key in ("u1", "u2", None)], "key string, value string")
+        topics.write_topic_folder(rows, path, "t")
+    found = topics.read_topic(spark, path).collect()
+    assert len(found) == 6
+    assert len({r.partition for r in found if r.key == "u1"}) == 1

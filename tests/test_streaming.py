@@ -79,7 +79,31 @@ def test_closed_windows_equal_batch_windows(spark, tables):
     assert set(got) == set(want) and all(_same(got[k], want[k]) for k in want)
     job = queries.windowed_metrics_job(spark, tables)
     assert job.count() == batch.windowed_metric_rows(spark, tables).count()
-    assert set(metric_rows(job)) == set(metric_rows(batch.windowed_metric_rows(spark, tables)))
+    got, want = metric_rows(job), metric_rows(batch.windowed_metric_rows(spark, tables))
+    assert set(got) == set(want) and all(_same(got[k], want[k]) for k in want)
+
+
+def test_no_record_is_late_whatever_the_order_of_files(spark, tables, tmp_path):
+    """Each partition is a file and each file a micro-batch, so times jump back by days; then more input follows."""
+    raw = spark.read.schema(ENVELOPE).parquet(os.path.join(tables, "event_messages.parquet"))
+    src, out, state, marker = (str(tmp_path / name) for name in ("topic", "out", "state", "marker"))
+
+    def replay():
+        for _ in range(2):
+            runner.run_all(jobs.closed_window_job(spark, src, out, state, marker, "events", max_files=1))
+            jobs.end_input(spark, marker, src)
+        runner.run_all(jobs.closed_window_job(spark, src, out, state, marker, "events", max_files=1))
+        return Counter({r.metric_key: r.n for r in spark.read.parquet(out).groupBy("metric_key").agg(
+            F.sum("metric_value").alias("n")).collect()})
+
+    for part in range(3):
+        raw.where(F.col("partition") == part).coalesce(1).write.mode("append").parquet(src)
+    want = Counter({r.metric_key: r.n for r in batch.windowed_event_counts(spark, tables).groupBy("metric_key").agg(
+        F.sum("metric_value").alias("n")).collect()})
+    assert replay() == want
+    raw.withColumn("offset", F.col("offset") + 10**9).withColumn("timestamp", F.expr("timestamp + INTERVAL 30 DAYS")) \
+        .coalesce(1).write.mode("append").parquet(src)
+    assert replay() == Counter({key: 2 * n for key, n in want.items()})
 
 
 def _pad(s, n):
