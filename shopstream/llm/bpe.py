@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import json
-import os
 import zlib
 from functools import cache
 
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import read_table, tokenizer_path
+from shopstream.llm.common import read_table, stage, tokenizer_path
 
 SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: Contractions, words, numbers, other signs (each with a space before it), white space; for Java and for tiktoken.
@@ -26,9 +25,9 @@ SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPLIT_TIKTOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-KNOWN_WORDS = 65_536  # frequent words kept in the lookup map
+KNOWN_WORDS = 200_000  # at most so many frequent words are kept in the lookup map
 LONG = 200  # texts with an unbroken run of more characters go to tiktoken, as folding takes quadratic time
-BUCKETS = 1 << 16
+BUCKET_KEYS = 12  # fewer, larger maps reach a task sooner; more, smaller ones are searched faster
 
 
 @cache
@@ -39,18 +38,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _literal_map(entries: dict[str, object], kind: str) -> Column:
     """A map as an array of small maps, as Spark searches a map's keys one after the other."""
-    buckets: list[dict] = [{} for _ in range(BUCKETS)]
+    buckets: list[dict] = [{} for _ in range(len(entries) // BUCKET_KEYS + 1)]
     for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = value
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
     return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{kind}>>")
 
 
 def _look_up(table: Column, key: Column) -> Column:
-    return F.get(table, (F.crc32(key) % BUCKETS).cast("int"))[key]
+    return F.get(table, (F.crc32(key) % F.size(table)).cast("int"))[key]
 
 
 def _bind(value: Column, use) -> Column:
-    """Compute ``value`` once and use it several times."""
+    """Compute ``value`` once and use it several times; a large literal is then in the plan only once."""
     return F.transform(F.array(value), use)[0]
 
 
@@ -92,11 +91,23 @@ def _words(text: Column) -> Column:
 
 
 def frequent_words(docs: DataFrame, ranks: Column, n: int = KNOWN_WORDS) -> dict[str, list[int]]:
-    """The ``n`` most frequent distinct words of ``docs`` (text) with their token ids; a bounded lookup table."""
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count() \
-        .orderBy(F.desc("count"), "word").limit(n).repartition("word")
-    folded = words.select("word", fold_word(F.col("word"), ranks).alias("ids"))
-    return {row.word: row.ids for row in folded.toLocalIterator()}
+    """At most ``n`` distinct words of ``docs`` (text), the most frequent ones, with their token ids.
+
+    Words are taken by steps of frequency, so that no task has to sort them all.
+    """
+    words = stage(docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
+                  .withColumn("step", F.floor(4 * F.log2("count"))), "word-counts")
+    lowest, total = None, 0
+    for step, size in words.groupBy("step").count().orderBy(F.desc("step")).collect():  # some 250 steps at most
+        total += size
+        if total > n:
+            break
+        lowest = step
+    if lowest is None:
+        return {}
+    folded = words.filter(F.col("step") >= lowest).select(
+        "word", _bind(ranks, lambda table: fold_word(F.col("word"), table)).alias("ids"))
+    return {row.word: row.ids for row in folded.collect()}
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -119,8 +130,8 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     unbroken = F.when(text.rlike(rf"[^{SPACE}]{{{LONG}}}|[{SPACE}]{{{LONG}}}"), text)
-    ids = F.flatten(F.transform(_words(text), lambda word: F.coalesce(
-        _look_up(known, word), fold_word(word, ranks))))
+    ids = _bind(ranks, lambda table: _bind(known, lambda seen: F.flatten(F.transform(
+        _words(text), lambda word: F.coalesce(_look_up(seen, word), fold_word(word, table))))))
     return docs.withColumn("token_ids", F.coalesce(whole(unbroken), ids))
 
 
