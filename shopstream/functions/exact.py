@@ -109,17 +109,21 @@ def limbs_to_double(entries: pd.Series) -> pd.Series:
     return pd.Series([_combine(e) for e in entries], dtype="float64")
 
 
-def exact_sum(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def exact_sum(df: DataFrame, keys: list[str], value: str, out: str, counts: list[str] | None = None) -> DataFrame:
     """``SELECT keys, SUM(value) AS out GROUP BY keys`` with the sum exact, then rounded once.
 
     NULL values are skipped and a group of only NULLs gives NULL; NaN, or infinities of both
     signs, give NaN; an infinity of one sign gives that infinity. Hot keys are harmless: the
-    first aggregate is partial per task and its rows are one per key and limb.
+    first aggregate is partial per task and its rows are one per key and limb. ``counts`` are integer
+    columns to add up in the same pass.
     """
-    exploded = df.select(*keys, F.inline(limb_entries(F.col(value).cast("double"))))
-    per_limb = exploded.groupBy(*keys, "k").agg(F.sum("p").alias("s"))
-    per_key = per_limb.groupBy(*keys).agg(F.collect_list(F.struct("k", "s")).alias("_limbs"))
-    return per_key.select(*keys, limbs_to_double("_limbs").alias(out))
+    counts = counts or []
+    exploded = df.select(*keys, *counts, F.inline(limb_entries(F.col(value).cast("double"))))
+    per_limb = exploded.groupBy(*keys, "k").agg(
+        F.sum("p").alias("s"), *[F.sum(F.when(F.col("k") == META_ROWS, F.col(c))).alias(c) for c in counts])
+    per_key = per_limb.groupBy(*keys).agg(F.collect_list(F.struct("k", "s")).alias("_limbs"),
+                                          *[F.sum(c).alias(c) for c in counts])
+    return per_key.select(*keys, *counts, limbs_to_double("_limbs").alias(out))
 
 
 # Dense form, one bigint column per limb, for running (prefix) sums with window functions.

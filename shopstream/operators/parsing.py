@@ -79,6 +79,18 @@ def typed_user_activity(records: DataFrame, keep: list[str] | None = None) -> Da
                        _details(doc).alias("details"), doc.isNotNull().alias(WELL_FORMED))
 
 
+def shopping_actions(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed activity, flat: product, price, quantity, their ``amount`` and the ``query`` of searches."""
+    keep = keep or []
+    doc, details = F.col("_doc"), J.field(F.col("_doc"), "details")
+    query = F.when(J.is_object(J.kind(details)), J.as_text(J.field(details, "query")))
+    rows = _with_document(records, keep).select(
+        *ID_COLUMNS, *keep, *[J.as_text(J.field(doc, f)).alias(f) for f in ("user_id", "activity_type")],
+        _details(doc).alias("details"), query.alias("query"), doc.isNotNull().alias(WELL_FORMED))
+    return rows.select(*ID_COLUMNS, *keep, "user_id", "activity_type", "details.product", "details.price",
+                       "details.quantity", line_amount().alias("amount"), "query", WELL_FORMED)
+
+
 def well_formed_only(typed: DataFrame) -> DataFrame:
     """Keep rows of well-formed records; apply after copies have been removed."""
     return typed.where(F.col(WELL_FORMED)).drop(WELL_FORMED)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, parsing
+from ..operators import metrics, parsing, shopping
 from ..operators.changelog import running_count_changelog, running_max_before, running_sum_changelog
 from ..session import table_path
 from ..sources.topics import decode_records, distinct_records, read_topic_folder
@@ -228,6 +228,34 @@ def spend_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.spend_path_reconciliation(_purchases(spark, tables_dir), _line_amounts(spark, tables_dir))
 
 
+# -- shopping ------------------------------------------------------------------------------------
+
+def _actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    recs = topic_records(spark, tables_dir, ACTIVITY_MESSAGES)
+    return parsing.well_formed_only(distinct_records(parsing.shopping_actions(recs, keep=[ARRIVED_AT])))
+
+
+def user_spend_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact purchase spend per product and day of arrival."""
+    return shopping.spend_by_product(_actions(spark, tables_dir), ARRIVED_AT)
+
+
+def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits over both topics, split by 30 minutes of inactivity."""
+    return shopping.user_visits(_typed_events_timed(spark, tables_dir), _actions(spark, tables_dir), ARRIVED_AT)
+
+
+def search_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches per text, with the purchases and spend that followed them."""
+    return shopping.search_revenue(_actions(spark, tables_dir), ARRIVED_AT)
+
+
+def topic_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies, resends and gaps per partition of both topics."""
+    events, activity = (read_topic_folder(spark, table_path(tables_dir, t)) for t in (EVENT_MESSAGES, ACTIVITY_MESSAGES))
+    return shopping.delivery_audit(events.unionByName(activity))
+
+
 # -- arrival order -----------------------------------------------------------------------------
 
 def _late_records(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

@@ -232,6 +232,33 @@ def read_upsert_table(spark: SparkSession, table: str, keys: list[str]) -> DataF
     return runner.latest_per_key(spark.read.parquet(table), keys).drop("batch_id")
 
 
+# -- open carts --------------------------------------------------------------------------------
+
+CART_STEPS = ["add_to_cart", "remove_from_cart", parsing.PURCHASE]
+
+
+def open_carts_job(spark: SparkSession, source: str | TopicSource, table: str, checkpoint: str,
+                   max_files: int | None = None) -> list:
+    """Keep the latest cart step per user and product; each micro-batch writes the ones it changed.
+
+    The latest step is a maximum over time, so late records, records read twice and a new checkpoint
+    cannot bring back an older one. ``read_open_carts`` leaves out what was taken out or bought.
+    """
+    steps = parsing.shopping_actions(topic_stream(spark, source, max_files), keep=[ARRIVED_AT]).where(
+        F.col("activity_type").isin(CART_STEPS) & F.col("user_id").isNotNull() & F.col("product").isNotNull())
+    latest = steps.groupBy("user_id", "product").agg(F.max(F.struct(
+        F.col(ARRIVED_AT).alias("added_at"), "partition", "offset", "activity_type", "price", "quantity")).alias("step"))
+    return [runner.start(latest.select("user_id", "product", "step.*"), checkpoint, mode="update",
+                         sink=runner.batch_writer(table))]
+
+
+def read_open_carts(spark: SparkSession, table: str) -> DataFrame:
+    newest = runner.latest_per_key(spark.read.parquet(table), ["user_id", "product"],
+                                   F.struct("added_at", "partition", "offset"))
+    return newest.where(F.col("activity_type") == "add_to_cart").select(
+        "user_id", "product", "added_at", "price", "quantity")
+
+
 # -- closed windows ----------------------------------------------------------------------------
 
 def _marker_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -101,6 +101,13 @@ def current_metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_metric_table(spark, f"{run}/table")
 
 
+def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that users put in their carts and have neither taken out nor bought since."""
+    run = scratch_path(spark, "open-carts")
+    runner.run_all(jobs.open_carts_job(spark, _src(tables_dir, ACTIVITY), f"{run}/table", f"{run}/checkpoint"))
+    return jobs.read_open_carts(spark, f"{run}/table")
+
+
 def running_trace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event, purchase, running count and running spend as log lines."""
     run = scratch_path(spark, "running-trace")
