@@ -98,16 +98,16 @@ def frequent_words(docs: DataFrame, ranks: Column, n: int = KNOWN_WORDS) -> dict
     words = stage(docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
                   .withColumn("step", F.floor(4 * F.log2("count"))), "word-counts")
     lowest, total = None, 0
-    for step, size in words.groupBy("step").count().orderBy(F.desc("step")).collect():  # some 250 steps at most
+    for step, size in words.groupBy("step").count().orderBy(F.desc("step")).toLocalIterator():  # some 250 steps at most
         total += size
         if total > n:
             break
         lowest = step
     if lowest is None:
         return {}
-    folded = words.filter(F.col("step") >= lowest).select(
-        "word", _bind(ranks, lambda table: fold_word(F.col("word"), table)).alias("ids"))
-    return {row.word: row.ids for row in folded.collect()}
+    folded = stage(words.filter(F.col("step") >= lowest).select(
+        "word", _bind(ranks, lambda table: fold_word(F.col("word"), table)).alias("ids")), "known-words")
+    return {row.word: row.ids for row in folded.toLocalIterator()}
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:

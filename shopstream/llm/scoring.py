@@ -87,7 +87,7 @@ def _word_table(counts: DataFrame) -> Table:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(OPEN_CLASSES)), pa.array(mass)], ["kind", "mass"])
 
     mass = np.full(OPEN_CLASSES, 0.1)  # for words never seen
-    for row in counts.select("word", "count").mapInArrow(weigh, "kind long, mass double").groupBy("kind").sum("mass").collect():
+    for row in counts.select("word", "count").mapInArrow(weigh, "kind long, mass double").groupBy("kind").sum("mass").toLocalIterator():
         mass[row[0]] += row[1]
     return Table(words, numbers, mass)
 
