@@ -70,22 +70,29 @@ def windowed_user_spend(amounts: DataFrame, time_col: str = "timestamp",
     return metric_rows(summed, USER_TOTAL_SPEND, "user_id", "_sum", "_end")
 
 
-def event_count_reconciliation(parsed_events: DataFrame, typed_events: DataFrame) -> DataFrame:
+def event_count_reconciliation(events: DataFrame) -> DataFrame:
     """Per event type, the defaulting parser's count beside the typed table's count.
 
-    Both sides are stacked and grouped once, so no join is needed and a NULL type (typed side
-    only) is simply its own group.
+    ``events`` holds both readings of every record: event_type, and typed_event_type where ``typed``.
+    Each record gives a row per reading, so one scan and one aggregate serve both.
     """
-    parsed = parsed_events.select("event_type", F.lit(1).alias("_p"), F.lit(0).alias("_t"))
-    typed = typed_events.select("event_type", F.lit(0).alias("_p"), F.lit(1).alias("_t"))
-    return (parsed.unionByName(typed).groupBy("event_type")
-            .agg(F.sum("_p").cast("long").alias("parsed_count"), F.sum("_t").cast("long").alias("typed_count")))
+    readings = F.array(F.struct(F.col("event_type"), F.lit(1).alias("parsed"), F.lit(0).alias("typed")),
+                       F.struct(F.col("typed_event_type").alias("event_type"), F.lit(0).alias("parsed"),
+                                F.col("typed").cast("int").alias("typed")))
+    return (events.select(F.inline(readings)).where("parsed + typed = 1").groupBy("event_type")
+            .agg(F.sum("parsed").alias("parsed_count"), F.sum("typed").alias("typed_count")))
 
 
-def spend_path_reconciliation(purchases: DataFrame, line_amounts: DataFrame) -> DataFrame:
-    """Per user, spend from the defaulting parser beside spend from the typed table, and the gap."""
-    stacked = (purchases.select("user_id", "amount", F.lit("parsed").alias("_path"))
-               .unionByName(line_amounts.select("user_id", "amount", F.lit("typed").alias("_path"))))
+def spend_path_reconciliation(activity: DataFrame) -> DataFrame:
+    """Per user, spend from the defaulting parser beside spend from the typed table, and the gap.
+
+    ``activity`` holds both readings of every record: user_id and amount where ``parsed`` is a purchase,
+    typed_user_id and typed_amount where ``typed`` is one.
+    """
+    readings = F.array(F.struct("user_id", "amount", F.lit("parsed").alias("_path"), F.col("parsed").alias("_bought")),
+                       F.struct(F.col("typed_user_id").alias("user_id"), F.col("typed_amount").alias("amount"),
+                                F.lit("typed").alias("_path"), F.col("typed").alias("_bought")))
+    stacked = activity.select(F.inline(readings)).where("_bought")
     totals = exact_sum(stacked, ["user_id", "_path"], "amount", "_total")
     paired = totals.groupBy("user_id").agg(
         F.max(F.when(F.col("_path") == "parsed", F.col("_total"))).alias("parsed_spend"),

@@ -217,15 +217,26 @@ def windowed_user_spend_defaulted(spark: SparkSession, tables_dir: str) -> DataF
 
 def event_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event type, the defaulting parser's count beside the typed table's count."""
-    return metrics.event_count_reconciliation(
-        _classified_events(spark, tables_dir),
-        parsing.well_formed_only(distinct_records(
-            parsing.typed_user_events(topic_records(spark, tables_dir, EVENT_MESSAGES)))))
+    recs = topic_records(spark, tables_dir, EVENT_MESSAGES)
+    typed = parsing.typed_user_events(recs, keep=["value", ARRIVED_AT]).select(
+        *parsing.ID_COLUMNS, "value", F.col(ARRIVED_AT).alias("timestamp"),
+        F.col("event_type").alias("typed_event_type"), F.col(parsing.WELL_FORMED).alias("typed"))
+    both = parsing.classify_user_events(typed, keep=["typed_event_type", "typed"])
+    return metrics.event_count_reconciliation(distinct_records(
+        both.select(*parsing.ID_COLUMNS, "event_type", "typed_event_type", "typed")))
 
 
 def spend_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, parsed spend beside typed spend and their gap."""
-    return metrics.spend_path_reconciliation(_purchases(spark, tables_dir), _line_amounts(spark, tables_dir))
+    recs = topic_records(spark, tables_dir, ACTIVITY_MESSAGES)
+    bought = lambda name: (F.col("activity_type") == parsing.PURCHASE).alias(name)
+    typed = parsing.typed_user_activity(recs, keep=["value"]).select(
+        *parsing.ID_COLUMNS, "value", F.col("user_id").alias("typed_user_id"),
+        parsing.line_amount().alias("typed_amount"), bought("typed"))
+    kept = ["typed_user_id", "typed_amount", "typed"]
+    both = parsing.classify_user_activity(typed, keep=kept)
+    return metrics.spend_path_reconciliation(distinct_records(
+        both.select(*parsing.ID_COLUMNS, "user_id", "amount", bought("parsed"), *kept)))
 
 
 # -- shopping ------------------------------------------------------------------------------------

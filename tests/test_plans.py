@@ -42,6 +42,12 @@ def test_parsing_is_not_copied_into_filters(spark, data_root):
         assert len(nodes) == 1, fn.__name__
 
 
+def test_reconciliations_read_their_topic_once(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for fn in (batch.event_count_reconciliation, batch.spend_path_reconciliation):
+        assert _plan(fn(spark, d)).count("FileScan") == 1, fn.__name__
+
+
 def test_library_never_collects():
     root = pathlib.Path(__file__).resolve().parent.parent / "shopstream"
     for path in root.rglob("*.py"):
