@@ -61,15 +61,21 @@ def read_activity_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- typed tables ----------------------------------------------------------------------------
 
+def _declared(view: str, rows: DataFrame) -> DataFrame:
+    table = _ids_dropped(rows)
+    table.createOrReplaceTempView(view)
+    return table
+
+
 def user_events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed session events of well-formed records, one row per distinct record."""
-    return _ids_dropped(parsing.well_formed_only(distinct_records(parsing.typed_user_events(
+    """Typed session events of well-formed records, one row per distinct record; SQL finds them as user_events."""
+    return _declared("user_events", parsing.well_formed_only(distinct_records(parsing.typed_user_events(
         topic_records(spark, tables_dir, EVENT_MESSAGES)))))
 
 
 def user_activity_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed activity with nested purchase details, one row per distinct well-formed record."""
-    return _ids_dropped(parsing.well_formed_only(distinct_records(parsing.typed_user_activity(
+    """Typed activity with nested purchase details, one row per distinct record; SQL finds it as user_activity."""
+    return _declared("user_activity", parsing.well_formed_only(distinct_records(parsing.typed_user_activity(
         topic_records(spark, tables_dir, ACTIVITY_MESSAGES)))))
 
 

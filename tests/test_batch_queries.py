@@ -52,6 +52,15 @@ def test_typed_tables(spark, case):
     assert got == want
 
 
+def test_sql_finds_the_typed_tables(spark, case):
+    d, events, _ = case
+    batch.user_events_table(spark, d)
+    batch.user_activity_table(spark, d)
+    want = sum(brute.typed_event(v) is not None for _, v, _ in events.values())
+    assert spark.sql("SELECT count(*) FROM user_events").first()[0] == want
+    assert "details" in spark.table("user_activity").columns
+
+
 def test_parsers_and_quarantine(spark, case):
     d, events, activity = case
     parsed = {(p, o): brute.parse_event(v, ts) for (p, o), (_, v, ts) in events.items()}
