@@ -25,7 +25,7 @@ from shopstream.llm.words import Words, slices, split_words
 END = "\n"  # closes every document; never part of a word
 CLASSES, CLASS_WORDS, OPEN_CLASSES = 32, 32, 32
 TABLE_WORDS = 200_000  # words whose counts travel to the tasks
-FOLDS, HELD_OUT, GRADIENT_FOLD = 10, 0, 1
+FOLDS, HELD_OUT = 10, 0
 CHUNK_BYTES = 32_000_000
 
 
@@ -170,13 +170,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of every whole text in ``docs`` (doc_id, text), learnt from nine tenths of the rows.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (word frequencies alone) and score. An
-    empty or null text consists of its end. All training rows are counted; gradients are taken on every ninth of
-    them, whatever the size of the corpus.
+    empty or null text consists of its end. The word counts and the model both learn from all training rows.
     """
-    counts = stage(count_words(docs.filter(fold() != HELD_OUT)), "word-counts")
+    training = docs.filter(fold() != HELD_OUT)
+    counts = stage(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     table = _word_table(counts)
-    model = fit_model(docs.filter(fold() == GRADIENT_FOLD), table)
+    model = fit_model(training, table)
     rows = stage(_score_rows(docs, table, model), "document-scores")
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word", "left") \
         .groupBy("row").agg(F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("rare_log"),

@@ -202,3 +202,14 @@ def test_scores_of_whole_documents(spark):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id in held, len(own), sum(w in count for w in own), total)
         assert r.base_score == pytest.approx(base)
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
+
+
+def test_the_model_learns_from_every_training_document(spark):
+    rng = random.Random(4)
+    tongues = [["uno", "dos", "tres", "cuatro", "y"], ["ein", "zwei", "drei", "vier", "und"]]
+    tenth = [zlib.crc32(str(i).encode()) % 10 for i in range(600)]
+    for silent in (1, 9):  # whichever tenth is empty, the others teach the model
+        rows = [(i, None if t == silent else " ".join(rng.choices(tongues[i % 2], k=60))) for i, t in enumerate(tenth)]
+        found = scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)) \
+            .filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+        assert found[0] > found[1]
