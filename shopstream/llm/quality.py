@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-Every rule compares a rate of the text (symbols, repeated lines, repeated phrases, ...) with a cutoff.
-Labelled documents pick the cutoffs: for each language and rule, cutoffs are tried from the most lenient
-one on, and each must pass an exact binomial test that at most a small share of good documents exceeds
-it. Trying them in a fixed order and stopping at the first failure needs no correction among the cutoffs of
-one rule; the error is divided among all languages and rules (Bonferroni).
+Every rule compares a rate of the text (symbols, repeated lines, repeated phrases) with a cutoff. The cutoffs of
+all rules move together, each in proportion to what is usual for its rate. Labelled documents pick how far they go:
+for each language, positions are tried from the most lenient one on, and each must pass an exact binomial test
+that at most a small share of good documents exceeds any of the cutoffs. Trying them in a fixed order and stopping
+at the first failure needs no correction among positions and rules; the error is divided among the languages
+(Bonferroni). Languages with too few labels share a position that is tested on the good documents of all languages.
 """
 
 from __future__ import annotations
@@ -21,18 +22,19 @@ from shopstream.llm.common import read_table, stage
 
 FALSE_REJECTION = 0.02  # share of good documents of a language that all rules together may reject
 ERROR = 0.05  # probability that any of the guarantees fails
-STEPS = 200  # cutoffs tried for a rule
+STEPS = 200  # positions of the cutoffs
+STRICTEST, MOST_LENIENT = 0.05, 50.0  # cutoffs at the two ends, in multiples of the usual limits
 MIN_WORDS = 10
 MAX_REPEATED = 20  # percent of words
 WINDOW = 5
 WHITE_SPACE, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
-#: Each rule's rate, between 0 and 1; documents above the cutoff are rejected.
+#: Each rule's rate, between 0 and 1, and a usual limit for it in web text.
 RULES = {
-    "symbols": "n_symbols / greatest(word_chars, 1)",
-    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
-    "repeated_phrases": "n_repeat_words / greatest(n_words, 1)",
+    "symbols": ("n_symbols / greatest(word_chars, 1)", 0.02),
+    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.3),
+    "repeated_phrases": ("n_repeat_words / greatest(n_words, 1)", 0.15),
 }
 
 
@@ -72,10 +74,12 @@ def base_failed(stats: str = "stats") -> Column:
         100 * F.col(f"{stats}.n_repeat_words") > MAX_REPEATED * F.col(f"{stats}.n_words"))
 
 
-def _rates(stats: str = "stats") -> Column:
-    """Array of the rules' rates in whole steps, rounded up."""
-    return F.array(*(F.ceil(F.expr(rate.replace("n_", f"{stats}.n_").replace("word_chars", f"{stats}.word_chars"))
-                            * STEPS).cast("int") for rate in RULES.values()))
+def _position(stats: str = "stats") -> Column:
+    """The strictest position of the cutoffs, 0 to STEPS, that none of the text's rates exceeds."""
+    most = F.greatest(*(F.expr(rate.replace("n_", f"{stats}.n_").replace("word_chars", f"{stats}.word_chars")) / limit
+                        for rate, limit in RULES.values()))
+    step = F.ceil(F.log(most / STRICTEST) * (STEPS / math.log(MOST_LENIENT / STRICTEST)))
+    return F.when(most > STRICTEST, F.least(step, F.lit(STEPS))).otherwise(0).cast("int")
 
 
 def binomial_tail(k: int, n: int, p: float) -> float:
@@ -95,36 +99,42 @@ def lowest_safe_cutoff(exceeding: np.ndarray, good: int, share: float, error: fl
     return safe
 
 
-def fit_cutoffs(stats: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cutoffs (one per rule, in steps) for each language, from rows of ``stats`` labelled as good.
+def _fit(steps: np.ndarray, counts: np.ndarray, error: float) -> int | None:
+    """Cutoff for good documents at ``steps``; None if they are too few to prove anything."""
+    counts = np.bincount(steps, counts, STEPS + 1)
+    good = int(counts.sum())
+    if binomial_tail(0, good, FALSE_REJECTION) > error:
+        return None
+    return lowest_safe_cutoff(good - np.cumsum(counts), good, FALSE_REJECTION, error)
 
-    Documents that fail the base rules take no part. A language with too few good documents to prove
-    anything gets the most lenient cutoffs, which reject nothing.
+
+def fit_cutoffs(stats: DataFrame, labels: DataFrame) -> tuple[DataFrame, int]:
+    """Positions of the cutoffs for each language (stratum, cutoff), from rows of ``stats`` labelled as good, and the
+    position for all other languages.
+
+    Documents that fail the base rules take no part. If all languages together have too few good documents to
+    prove anything, the position for the others is the most lenient one, which rejects nothing.
     """
     good = stats.filter(~base_failed()).join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id")
-    bins = good.select("lang", F.posexplode(_rates()).alias("rule", "step")).groupBy("lang", "rule", "step").count()
-    strata = good.agg(F.count_distinct(F.coalesce("lang", F.lit("")))).first()[0]
-    error, share = ERROR / max(1, strata * len(RULES)), FALSE_REJECTION / len(RULES)
+    bins = stage(good.select("lang", _position().alias("step")).groupBy("lang", "step").count(), "quality-bins")
+    least = math.ceil(math.log(ERROR) / math.log1p(-FALSE_REJECTION))  # good documents that can prove anything at all
+    error = ERROR / (1 + bins.groupBy("lang").agg(F.sum("count").alias("good")).filter(F.col("good") >= least).count())
 
-    def cutoffs(rows: pd.DataFrame) -> pd.DataFrame:  # at most a row for each rule and step
-        found = []
-        for rule in range(len(RULES)):
-            own = rows[rows["rule"] == rule]
-            counts = np.bincount(own["step"].clip(0, STEPS), own["count"], STEPS + 1)
-            found.append(lowest_safe_cutoff(counts.sum() - np.cumsum(counts), int(counts.sum()), share, error))
-        return pd.DataFrame({"stratum": [rows["lang"].iloc[0]], "cutoffs": [found]})
+    def cutoffs(rows: pd.DataFrame) -> pd.DataFrame:  # at most a row for each step
+        found = _fit(rows["step"].to_numpy(), rows["count"].to_numpy(), error)
+        return pd.DataFrame({"stratum": [rows["lang"].iloc[0]], "cutoff": [found]}).dropna(subset="cutoff")
 
-    return bins.groupBy("lang").applyInPandas(cutoffs, "stratum string, cutoffs array<int>")
+    pooled = bins.groupBy("step").agg(F.sum("count").alias("count")).toArrow()
+    others = _fit(pooled["step"].to_numpy(), pooled["count"].to_numpy(), error)
+    return bins.groupBy("lang").applyInPandas(cutoffs, "stratum string, cutoff int"), STEPS if others is None else others
 
 
-def judge(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add base_failed and kept to rows with ``lang`` and ``stats``; a language without cutoffs keeps its rows."""
-    above = F.exists(F.arrays_zip(_rates().alias("rate"), F.col("cutoffs").alias("cutoff")),
-                     lambda r: r["rate"] > r["cutoff"])
+def judge(docs: DataFrame, cutoffs: DataFrame, others: int) -> DataFrame:
+    """Add base_failed and kept to rows with ``lang`` and ``stats``; ``others``: cutoff of languages without their own."""
     return docs.join(cutoffs, F.col("lang").eqNullSafe(F.col("stratum")), "left") \
         .withColumn("base_failed", base_failed()) \
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("cutoffs").isNotNull() & above, F.lit(False))) \
-        .drop("stratum", "cutoffs")
+        .withColumn("kept", ~F.col("base_failed") & (_position() <= F.coalesce("cutoff", F.lit(others)))) \
+        .drop("stratum", "cutoff")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -133,7 +143,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Returns doc_id, lang, stats, base_failed, kept. Texts without words fail the base rules.
     """
     stats = stage(docs.select("doc_id", "lang", text_stats("text").alias("stats")), "quality-stats")
-    return judge(stats, fit_cutoffs(stats, labels))
+    return judge(stats, *fit_cutoffs(stats, labels))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,5 +156,5 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     narrow = stage(docs.select("doc_id", "lang", text_stats("text").alias("stats")), "quality-stats")
-    judged = judge(docs.withColumn("stats", text_stats("text")), fit_cutoffs(narrow, labels))
+    judged = judge(docs.withColumn("stats", text_stats("text")), *fit_cutoffs(narrow, labels))
     return judged.filter("kept").select(*docs.columns)

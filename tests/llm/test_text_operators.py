@@ -213,3 +213,13 @@ def test_the_model_learns_from_every_training_document(spark):
         found = scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)) \
             .filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
         assert found[0] > found[1]
+
+
+def test_few_labels_are_enough_to_reject_symbols(spark):
+    # Texts made up for the test: plain numbered words, and the same with many symbols.
+    plain = lambda i: " ".join(f"word{i}x{j}" for j in range(20))
+    rows = [(i, plain(i), "fr", 1) for i in range(300)] + [(i, plain(i), "eo", 1) for i in range(300, 305)]
+    rows += [(i, plain(i) + " #$%&|" * 12, lang, 0) for i, lang in enumerate(["fr", "eo", None, "la"], 400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    kept = {r.doc_id for r in quality.judge_documents(table.drop("quality"), table).filter("kept").collect()}
+    assert kept == set(range(305))
