@@ -107,9 +107,10 @@ class _Page(HTMLParser):
 
 
 def parse_page(html: str) -> tuple[int, list[dict]]:
-    """Hash of the whole page, and its blocks outside skipped parts: text and the hashes of the subtrees around it.
+    """Hash of the page's text, and its blocks outside skipped parts: text and the hashes of the subtrees around it.
 
-    Where a page marks its article, only blocks in it count.
+    Where a page marks its article, only blocks in it count. Scripts, menus and adverts take no part in the hash, as
+    they differ between copies of one article.
     """
     page = _Page()
     page.feed(html)
@@ -120,7 +121,8 @@ def parse_page(html: str) -> tuple[int, list[dict]]:
     marked = any(around[-1].article for _, around in page.blocks if around)
     blocks = [{"text": text, "around": [e.hash for e in around if e.tag not in ("html", "body")]}
               for text, around in page.blocks if not marked or around and around[-1].article]
-    return page.open[0].digest.intdigest() - (1 << 63), blocks
+    content = "\n".join(block["text"] for block in blocks)
+    return xxhash.xxh64_intdigest(content.encode("utf-8", "replace")) - (1 << 63), blocks
 
 
 def _parsed(html: str) -> Column:
@@ -132,7 +134,7 @@ def _parsed(html: str) -> Column:
 
 
 def site_templates(parsed: DataFrame) -> DataFrame:
-    """For each host the subtrees that make up its template. Copies of a page count once.
+    """For each host the subtrees that make up its template. Copies of an article count once.
 
     A subtree has to be on half of the pages, so a host's list is never longer than two pages' elements.
     """

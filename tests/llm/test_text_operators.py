@@ -223,3 +223,10 @@ def test_few_labels_are_enough_to_reject_symbols(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
     kept = {r.doc_id for r in quality.judge_documents(table.drop("quality"), table).filter("kept").collect()}
     assert kept == set(range(305))
+
+
+def test_copies_of_an_article_are_no_site_template(spark):
+    page = "<script>var page={0}</script><nav>Menu {0}</nav><article><h1>News</h1><p>Printed {1} times</p></article>"
+    rows = [(i, "http://a.example/", page.format(i, "many" if i < 15 else i)) for i in range(20)]
+    got = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "News\n\nPrinted many times"
