@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopstream.session import scratch_path, table_path
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
+ROW = "_row"  # column that tells rows apart where ids repeat or are missing
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row. The keys last only as long as the rows are not computed again."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def utf8(column: str) -> Column:
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

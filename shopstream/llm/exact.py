@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import read_table, stage
+from shopstream.llm.common import ROW, read_table, stage, with_row_keys
 from shopstream.session import STATE_CONF, scratch_path
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -28,13 +28,14 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def first_row() -> Column:
-    """The row that stays: the longest text, then the smallest id; rows without an id come last."""
-    return F.min(F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("nameless"), "doc_id"))
+def first_row(rows: DataFrame) -> Column:
+    """The row that stays: the longest text, then the smallest id; rows without an id come last. Row keys decide ties."""
+    return F.min(F.struct((-F.col("n_points")).alias("shorter"), F.col("doc_id").isNull().alias("nameless"), "doc_id",
+                          *(c for c in rows.columns if c == ROW)))
 
 
 def follow_digests(arrivals: DataFrame, table: str, checkpoint: str) -> None:
-    """Feed a stream of (doc_id, n_points, digest) to the state; write changed digests, a folder per batch.
+    """Feed a stream of (doc_id, n_points, digest, and row keys if there are any) to the state; write changed digests, a folder per batch.
 
     Partial sums before the shuffle leave one row per digest and task, however many copies there are.
     Starting again with the same checkpoint goes on with the next files.
@@ -42,7 +43,7 @@ def follow_digests(arrivals: DataFrame, table: str, checkpoint: str) -> None:
     spark = arrivals.sparkSession
     for key, value in STATE_CONF.items():
         spark.conf.set(key, value)
-    groups = arrivals.groupBy("digest").agg(first_row().alias("first"), F.count("*").alias("group_size"))
+    groups = arrivals.groupBy("digest").agg(first_row(arrivals).alias("first"), F.count("*").alias("group_size"))
 
     def write(batch: DataFrame, batch_id: int) -> None:  # overwritten when a batch runs again
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
@@ -53,10 +54,12 @@ def follow_digests(arrivals: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def current_groups(spark: SparkSession, table: str) -> DataFrame:
-    """The last state of every digest: digest, keep_id, group_size."""
-    return spark.read.parquet(table).groupBy("digest").agg(
-        F.min("first").alias("first"), F.max("group_size").alias("group_size")) \
-        .select("digest", F.col("first.doc_id").alias("keep_id"), "group_size")
+    """The last state of every digest: digest, keep_id, group_size, and keep_row if the stream had row keys."""
+    groups = spark.read.parquet(table).groupBy("digest").agg(
+        F.min("first").alias("first"), F.max("group_size").alias("group_size"))
+    keyed = ROW in groups.schema["first"].dataType.names
+    return groups.select("digest", F.col("first.doc_id").alias("keep_id"), "group_size",
+                         *([F.col(f"first.{ROW}").alias("keep_row")] if keyed else []))
 
 
 def _same_digest_other_text(docs: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
@@ -70,12 +73,17 @@ def _same_digest_other_text(docs: DataFrame, groups: DataFrame, digest: Callable
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, digest.
 
-    Of equal texts the one with the most code points stays, then the smallest doc_id. Rows that tie in
-    both, or have no id, are all marked kept only if they are the same document id; a null keep_id means
-    that no row of the group has an id. Texts without any content are equal to each other.
+    Of equal texts the one with the most code points stays, then the smallest doc_id. Exactly one row of a group
+    is kept, also where rows tie in both or have no id; a null keep_id means that no row of the group has an id.
+    Texts without any content are equal to each other.
     """
+    return _find_copies(with_row_keys(docs), digest).drop(ROW)
+
+
+def _find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """The same for rows with keys, which the result holds too."""
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_points"),
+    rows = docs.select(ROW, "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_points"),
                        digest(normalised()).alias("digest"))
     feed = scratch_path(spark, "digest-feed")
     rows.write.parquet(feed)
@@ -87,15 +95,15 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     found = rows.join(groups, "digest")
     clashes = stage(_same_digest_other_text(docs, groups, digest), "digest-clashes")
     if not clashes.isEmpty():
-        plain = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_points"),
+        plain = docs.select(ROW, "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_points"),
                             normalised().alias("plain")).withColumn("digest", digest(F.col("plain"))) \
             .join(clashes, "digest", "left_semi")
-        apart = plain.groupBy("digest", "plain").agg(first_row()["doc_id"].alias("keep_id"),
-                                                     F.count("*").alias("group_size"))
+        plain = stage(plain, "digest-clash-rows")
+        apart = plain.groupBy("digest", "plain").agg(first_row(plain).alias("first"), F.count("*").alias("group_size")) \
+            .select("digest", "plain", F.col("first.doc_id").alias("keep_id"), "group_size", F.col(f"first.{ROW}").alias("keep_row"))
         found = found.join(clashes, "digest", "left_anti").unionByName(
             plain.join(apart, ["digest", "plain"]).drop("plain"))
-    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                        "digest")
+    return found.select(ROW, "doc_id", "keep_id", "group_size", (F.col(ROW) == F.col("keep_row")).alias("kept"), "digest")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,5 +113,6 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the exact copies of documents that stay."""
-    gone = find_copies(docs).filter("NOT kept").select("doc_id")
-    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = stage(with_row_keys(docs), "exact-rows")
+    gone = _find_copies(keyed).filter("NOT kept").select(ROW)
+    return keyed.join(gone.hint("shuffle_hash"), ROW, "left_anti").select(*docs.columns)

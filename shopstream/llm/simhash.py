@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import read_table, stage
+from shopstream.llm.common import ROW, read_table, stage, with_row_keys
 from shopstream.llm.components import smallest_reachable
 
 SHINGLE, DISTANCE, SEED = 4, 4, 42
@@ -190,13 +190,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     component_id is the smallest doc_id that links of close fingerprints lead to. Texts without words all
     have fingerprint 0 and so belong together. Rows without an id take part but name no component.
     """
-    rows = stage(docs.select("doc_id", fingerprints("text", shingle).alias("code")), "fingerprints")
-    codes = stage(rows.groupBy("code").agg(F.min("doc_id").alias("least")), "fingerprint-codes")
+    return _near_duplicates(with_row_keys(docs), shingle, distance).select("doc_id", "code", "component_id")
+
+
+def _near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """The same for rows with keys, which the result holds too, and kept: true for one row of each component."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW))
+    rows = stage(docs.select(ROW, "doc_id", fingerprints("text", shingle).alias("code")), "fingerprints")
+    codes = stage(rows.groupBy("code").agg(first.alias("least")), "fingerprint-codes")
     roots = smallest_reachable(link_fingerprints(codes, distance))
     rooted = codes.join(roots, codes.code == roots.node, "left").select("code", "least", F.coalesce("root", "code").alias("root"))
     rooted = stage(rooted, "fingerprint-roots")
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(rooted.join(named, "root").select("code", "component_id"), "code").select("doc_id", "code", "component_id")
+    named = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    return rows.join(rooted.join(named, "root").select("code", "first"), "code").select(
+        ROW, "doc_id", "code", F.col("first.doc_id").alias("component_id"), (F.col(ROW) == F.col(f"first.{ROW}")).alias("kept"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +213,7 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, that with the smallest id, of each near-duplicate group."""
-    gone = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row, that with the smallest id, of each near-duplicate group."""
+    keyed = stage(with_row_keys(docs), "near-duplicate-rows")
+    gone = _near_duplicates(keyed).filter("NOT kept").select(ROW)
+    return keyed.join(gone.hint("shuffle_hash"), ROW, "left_anti").select(*docs.columns)

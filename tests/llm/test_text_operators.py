@@ -230,3 +230,13 @@ def test_copies_of_an_article_are_no_site_template(spark):
     rows = [(i, "http://a.example/", page.format(i, "many" if i < 15 else i)) for i in range(20)]
     got = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "News\n\nPrinted many times"
+
+
+def test_rows_with_repeated_or_missing_ids_are_dropped_one_by_one(spark):
+    own = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(1, own[0]), (2, own[0]), (2, own[1]), (None, own[2]), (None, own[2]), (5, own[3]), (5, own[3])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(1, own[0]), (2, own[1]), (None, own[2]), (5, own[3])], key=str)
+    for drop in (exact.drop_copies, simhash.drop_near_duplicates):
+        assert sorted(map(tuple, drop(table).collect()), key=str) == want
+    assert [r.kept for r in exact.find_copies(table).collect()].count(True) == 4
