@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shopstream.llm import exact, packing, quality, repeats, simhash
 from shopstream.llm.common import read_table, stage, tokenizer_path
 
+PASSAGE_WORDS = 51  # repeated passages of over 50 words are cut out
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -26,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once."""
-    return repeats.cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return repeats.cut_repeats(docs, PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,18 +9,21 @@ full; only the different texts that share a name go to the suffix arrays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.common import read_table, stage, utf8
 
 MATCH = 400  # bytes
 PIECE = 200  # bytes of the short strings that name a suffix
+CODE = 4  # bytes that stand for a word where passages are measured in words
 PART = 2_000_000  # suffixes of a text looked at together
 TEXTS_A_TASK = 20_000  # texts with one name that a single task compares
 LOW = (1 << 24) - 1
@@ -210,20 +213,50 @@ def _cut(content: bytes, spans: list | None, match: int) -> tuple[bytes, int, in
     return rest, len(content) - len(rest), stretches
 
 
-def remove_repeats(docs: DataFrame, match: int = MATCH, piece: int = PIECE) -> DataFrame:
+def _word_codes(text: str) -> Column:
+    """Hashes of a text's words, side by side, so that equal stretches of words are equal strings."""
+    @F.pandas_udf("binary")
+    def codes(contents: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(map(xxhash.xxh32_digest, bytes(c).split())) for c in contents], dtype=object)
+
+    return codes(utf8(text))
+
+
+def _word_spans(content: bytes, spans: list, words: int, match: int) -> list[dict]:
+    """Repeated stretches of word codes as spans of the content, in suffixes of ``match`` bytes."""
+    places, found = [m.span() for m in re.finditer(rb"\S+", content)], []
+    for span in spans:
+        first, last = -(-span["first"] // CODE), (span["first"] + span["n"] - 1) // CODE  # suffixes that begin with a word
+        if first <= last:
+            start, end = places[first][0], places[last + words - 1][1]
+            found.append({"first": start, "n": end - start - match + 1})
+    return found
+
+
+def remove_repeats(docs: DataFrame, match: int = MATCH, piece: int = PIECE, words: int | None = None) -> DataFrame:
     """Cut every string of ``match`` bytes that starts anywhere else, too, out of ``docs`` (doc_id, text, ...).
 
     Keeps all columns and adds kept (the remaining bytes), n_bytes, n_removed and n_spans. All copies of a
-    passage go, overlapping ones within a document as well. Texts shorter than a match stay whole.
+    passage go, overlapping ones within a document as well. Texts shorter than a match stay whole. With ``words``,
+    every stretch of that many words that occurs anywhere else goes too, however few bytes it has.
     """
     marked = docs.withColumn("mark", F.xxhash64("text"))
     spans = repeated_suffixes(marked.select("doc_id", "mark", utf8("text").alias("content")), match, piece) \
-        .groupBy("doc_id", "mark").agg(F.collect_set(F.struct("first", "n")).alias("spans"))
+        .withColumn("by_word", F.lit(False))
+    if words:
+        coded = stage(marked.select("doc_id", "mark", _word_codes("text").alias("content")), "word-codes")
+        spans = spans.unionByName(repeated_suffixes(coded, CODE * words, CODE * (words // 2)).withColumn("by_word", F.lit(True)))
+    spans = spans.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("first", "n", "by_word")).alias("spans"))
+
+    def cut_one(content: bytes, spans: list | None) -> tuple[bytes, int, int]:
+        by_word = [s for s in spans if s["by_word"]] if spans is not None else []
+        if by_word:
+            spans = [s for s in spans if not s["by_word"]] + _word_spans(content, by_word, words, match)
+        return _cut(content, spans, match)
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(contents: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(bytes(c), s, match) for c, s in zip(contents, spans)],
-                            columns=["kept", "n_removed", "n_spans"])
+        return pd.DataFrame([cut_one(bytes(c), s) for c, s in zip(contents, spans)], columns=["kept", "n_removed", "n_spans"])
 
     found = marked.join(spans.hint("shuffle_hash"), [marked.doc_id.eqNullSafe(spans.doc_id), marked.mark == spans.mark], "left")
     return found.select(*(marked[c] for c in docs.columns), F.octet_length(utf8("text")).cast("long").alias("n_bytes"),
@@ -236,7 +269,7 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of their texts; a character cut in half becomes U+FFFD."""
+def cut_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """``docs`` with repeated passages, also those of ``words`` words, cut out; a character cut in half becomes U+FFFD."""
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return remove_repeats(docs).withColumn("text", text).select(*docs.columns)
+    return remove_repeats(docs, words=words).withColumn("text", text).select(*docs.columns)

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopstream.llm import bpe, exact, html, packing, quality, repeats, scoring, sharding, simhash, warc
 from shopstream.llm.common import tokenizer_path
 
@@ -240,3 +241,11 @@ def test_rows_with_repeated_or_missing_ids_are_dropped_one_by_one(spark):
     for drop in (exact.drop_copies, simhash.drop_near_duplicates):
         assert sorted(map(tuple, drop(table).collect()), key=str) == want
     assert [r.kept for r in exact.find_copies(table).collect()].count(True) == 4
+
+
+def test_repeated_passages_of_over_fifty_words_are_cut(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short = words("a", 51), words("b", 50)  # both well below 400 bytes
+    rows = [(i, f"{words(f'x{i}y', 30)} {long} {words(f'z{i}y', 9)} {short} é{i}") for i in range(2)]
+    got = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {(r.doc_id, r.text) for r in got} == {(i, text.replace(long, "")) for i, text in rows}
