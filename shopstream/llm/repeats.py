@@ -123,6 +123,8 @@ class SuffixLevels:
         return prints, suffixes, matched
 
     def add(self, prints: np.ndarray, suffixes: np.ndarray) -> None:
+        if not len(prints):
+            return
         new = self._array(prints, suffixes, np.zeros(len(prints), bool))
         for level in self.levels:
             for a, b in ((new, level), (level, new)):

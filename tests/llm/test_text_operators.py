@@ -249,3 +249,17 @@ def test_repeated_passages_of_over_fifty_words_are_cut(spark):
     rows = [(i, f"{words(f'x{i}y', 30)} {long} {words(f'z{i}y', 9)} {short} é{i}") for i in range(2)]
     got = corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert {(r.doc_id, r.text) for r in got} == {(i, text.replace(long, "")) for i, text in rows}
+
+
+def test_tasks_may_get_batches_without_suffixes_of_their_share(spark, monkeypatch):
+    levels, none = repeats.SuffixLevels(), np.empty(0, np.int64)
+    for prints, suffixes in ((none, none), ([5, 6], [0, 1]), (none, none), ([6], [9])):
+        levels.add(np.array(prints, np.uint64), np.array(suffixes, np.int64))
+    assert levels.matches().tolist() == [1, 9]
+    monkeypatch.setattr(repeats, "TEXTS_A_TASK", 2)  # several tasks share the texts of one name
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = noise(50)
+    rows = [(i, f"{noise(30)}{passage}{noise(30)}") for i in range(12)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40, 20).collect()
+    assert len(got) == 12 and all(passage not in bytes(r.kept).decode() and r.n_removed >= 50 for r in got)
