@@ -25,7 +25,10 @@ def _prefix(bits: int) -> Column:
 
 
 def _split(cells: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """For each cell (rows with one prefix of ``longest`` bits) the shard that holds it, if one fits."""
+    """For each cell (rows with one prefix of ``longest`` bits) the shard that holds it, if one fits.
+
+    There is no bit after the last one, so a cell of that length is a shard whatever its size.
+    """
     fits = F.lit(None)
     for bits in range(longest, shortest - 1, -1):
         # Windows name the shortest prefix too, so all of them use the same shuffle.
@@ -33,7 +36,7 @@ def _split(cells: DataFrame, shortest: int, longest: int) -> DataFrame:
         size, rows = F.sum("bytes").over(same), F.sum("rows").over(same)
         shard = F.struct(F.lit(bits).alias("bits"), F.shiftright("cell", longest - bits).alias("prefix"),
                          size.alias("bytes"), rows.alias("rows"))
-        fits = F.when((size <= F.col("limit")) | (rows == 1), shard).otherwise(fits)
+        fits = F.when((size <= F.col("limit")) | (rows == 1) | F.lit(bits == HASH_BITS), shard).otherwise(fits)
     return cells.withColumn("top", F.shiftright("cell", longest - shortest)).select("cell", fits.alias("shard"))
 
 
@@ -42,7 +45,8 @@ def shard_documents(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
     One row per document: doc_id, n_bytes, shard (its hash prefix in binary digits, empty if one shard
     holds all), shard_bytes and shard_rows. A text larger than the limit gets a shard of its own. Rows
-    that share a doc_id, or have none, are told apart by further bits, so they can be split as well.
+    that share a doc_id, or have none, are told apart by further bits, so they can be split as well;
+    only rows that agree in all bits stay together in a shard over the limit.
     """
     row_bits = HASH_BITS - KEY_BITS
     low = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND((1 << row_bits) - 1)

@@ -263,3 +263,11 @@ def test_tasks_may_get_batches_without_suffixes_of_their_share(spark, monkeypatc
     rows = [(i, f"{noise(30)}{passage}{noise(30)}") for i in range(12)]
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40, 20).collect()
     assert len(got) == 12 and all(passage not in bytes(r.kept).decode() and r.n_removed >= 50 for r in got)
+
+
+def test_rows_that_agree_in_all_bits_stay_in_the_result(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "HASH_BITS", sharding.KEY_BITS + 2)
+    same = spark.range(20).select(F.lit(7).cast("long").alias("doc_id"), F.lit("a" * 100).alias("text"))
+    rows = sharding.shard_documents(same, 150).collect()
+    sizes = collections.Counter(r.shard for r in rows)
+    assert len(rows) == 20 and all(r.shard_rows == sizes[r.shard] for r in rows)
