@@ -33,6 +33,26 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables of one run in the shared scratch folder, deleted as soon as nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job, self.paths = spark, job, {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written and read back, as ``stage`` does."""
+        self.paths[name] = path = scratch_path(self.spark, f"{self.job}-{name}")
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run wrote and that no result depends on."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        for name in names:
+            path = hadoop.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a key of its own for each row. The keys last only as long as the rows are not computed again."""
     return docs.withColumn(ROW, F.monotonically_increasing_id())
