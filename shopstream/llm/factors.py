@@ -187,9 +187,10 @@ def _earlier(a: str, b: str) -> Column:
 def earlier_windows(docs: DataFrame, scratch: Scratch, window: int, anchor: int, crowd: int) -> DataFrame:
     """doc_id, mark, first, n: stretches of windows of ``docs`` (doc_id, mark, text) that an earlier document has."""
     runs = scratch.write(_find_runs(docs, window, anchor), "runs")
-    shared = runs.groupBy("name").agg(F.count("*").alias("runs")).where("runs > 1").select("name")
-    runs = scratch.write(runs.join(shared, "name", "left_semi"), "shared")
-    scratch.drop("runs")
+    # Written first, so that the join below has no other work to do by name and can split a very common one.
+    names = scratch.write(runs.groupBy("name").agg(F.count("*").alias("runs")).where("runs > 1").select("name"), "names")
+    runs = scratch.write(runs.join(names, "name", "left_semi"), "shared")
+    scratch.drop("runs", "names")
     texts = scratch.write(runs.groupBy("name", "words").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("earliest"),
         F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "mark", "first", "n")).alias("at")), "texts")
