@@ -26,7 +26,7 @@ TOP = 2000  # phrases a language
 LEAST = 10  # occurrences of a phrase
 COVERED = 50  # a phrase goes if a longer one has this percentage of its occurrences
 BEST = 1_000_000  # the score of words that never occur apart
-SLICE = 4_000_000  # bytes of text looked at together
+SLICE = 1_000_000  # bytes of text looked at together
 STOP = "."  # stands between words that no phrase joins
 SLOT_BITS, BLOCK_BITS = 24, 16  # size of the table of pairs that tasks hold, whatever the corpus: 16 MB
 KNOWN, GROWS, RUNS = 1, 2, 4  # pairs that are frequent, that longer phrases may start with, and that may enter the list
@@ -111,7 +111,8 @@ def _pair_table(pairs: DataFrame) -> Broadcast:
 
     places = pairs.select("lang", "first", "second", "flags").mapInArrow(place, "slot long, flags int") \
         .groupBy("slot").agg(F.bit_or("flags").alias("flags"))
-    blocks = places.groupBy(F.shiftright("slot", BLOCK_BITS)).agg(F.collect_list("slot").alias("slots"), F.collect_list("flags").alias("flags"))
+    blocks = places.groupBy(F.shiftright("slot", BLOCK_BITS)).agg(
+        F.collect_list("slot").alias("slots"), F.collect_list("flags").alias("flags"))
     table = np.zeros(1 << SLOT_BITS, np.uint8)
     for row in blocks.toLocalIterator():
         table[row["slots"]] = row["flags"]
@@ -203,7 +204,8 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST, covered: i
             _scored_triples(triples, pairs).join(lowest, "lang").where(runs).drop("lowest"))
         phrases = scratch.write(_first_ones(phrases, top), f"phrases-{tried}")
         enough = phrases.groupBy("lang").agg(F.count("*").alias("phrases")).where(F.col("phrases") >= top)
-        settled = scratch.write(lowest.join(enough, "lang", "left").where("phrases IS NOT NULL OR lowest = 0").select("lang"), f"settled-{tried}")
+        settled = scratch.write(lowest.join(enough, "lang", "left").where("phrases IS NOT NULL OR lowest = 0").select("lang"),
+                                f"settled-{tried}")
         found.append(phrases.join(settled, "lang", "left_semi"))
         open_ones, reach = lowest.join(settled, "lang", "left_anti").select("lang"), 4 * reach
         scratch.drop(f"triples-{tried}")
