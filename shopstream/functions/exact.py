@@ -15,7 +15,8 @@ harmless. Scaling by a power of two, ``%`` and ``floor`` on these magnitudes are
 
 from __future__ import annotations
 
-import numpy as np
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,64 +127,47 @@ def exact_sum(df: DataFrame, keys: list[str], value: str, out: str, counts: list
     return per_key.select(*keys, *counts, limbs_to_double("_limbs").alias(out))
 
 
-# Dense form, one bigint column per limb, for running (prefix) sums with window functions.
-
-def dense_pieces(x: Column) -> Column:
-    """``struct<base:int, p:array<bigint>>``: the five signed limbs from ``base`` on, and flags.
+class ExactTotal:
+    """An exact sum that grows value by value, for running totals inside a task.
 
-    Computed once per row; ``dense_limb_columns`` then only indexes into it.
+    Finite values are kept as a whole number of ``2**-1152``, which every double is. Its text form drops trailing
+    zero bits, so totals of money take a few dozen characters and travel between tasks as strings.
     """
-    a = F.abs(x)
-    sign = F.when(x < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
-    base = _base_limb(a)
-    ok = _finite(x) & (x != 0)
-    pieces = F.array(*[sign * _piece(a, base + j) for j in range(SPAN)])
-    return F.struct(F.when(ok, base).alias("base"), F.when(ok, pieces).alias("p"),
-                    F.when(x.isNotNull(), 1).otherwise(0).cast("long").alias("n"),
-                    F.when(x.isNotNull() & F.isnan(x), 1).otherwise(0).cast("long").alias("nan"),
-                    F.when(x == F.lit(float("inf")), 1).otherwise(0).cast("long").alias("pinf"),
-                    F.when(x == F.lit(float("-inf")), 1).otherwise(0).cast("long").alias("ninf"))
-
-
-def dense_limb_columns(pieces: Column, prefix: str = "_l") -> list[Column]:
-    """One bigint column per limb index plus NaN/+inf/-inf counters, from ``dense_pieces``."""
-    zero = F.lit(0).cast("long")
-    cols = []
-    for k in range(LIMB_LOW, LIMB_HIGH + 1):
-        offset = F.lit(k) - pieces["base"]
-        inside = (offset >= 0) & (offset < SPAN)
-        cols.append(F.coalesce(F.when(inside, F.element_at(pieces["p"], (offset + 1).cast("int"))), zero)
-                    .alias(f"{prefix}{k - LIMB_LOW}"))
-    for name in ("n", "nan", "pinf", "ninf"):
-        cols.append(pieces[name].alias(f"{prefix}{name}"))
-    return cols
-
-
-def dense_limb_names(prefix: str = "_l") -> list[str]:
-    return [f"{prefix}{i}" for i in range(LIMB_COUNT)] + [f"{prefix}{s}" for s in ("n", "nan", "pinf", "ninf")]
-
-
-def _combine_dense(vec) -> float | None:
-    vec = np.asarray(vec, dtype=np.int64)
-    n, nan, pinf, ninf = (int(v) for v in vec[LIMB_COUNT:])
-    if n == 0:
-        return None
-    if nan or (pinf and ninf):
-        return float("nan")
-    if pinf:
-        return float("inf")
-    if ninf:
-        return float("-inf")
-    total = 0
-    for i in np.flatnonzero(vec[:LIMB_COUNT]):
-        total += int(vec[i]) << (int(i) * LIMB_BITS)
-    try:
-        return total / (1 << _SHIFT)
-    except OverflowError:
-        return float("inf") if total > 0 else float("-inf")
 
-
-@F.pandas_udf(T.DoubleType())
-def dense_limbs_to_double(vectors: pd.Series) -> pd.Series:
-    """Nearest double to the exact value of a dense limb vector (see ``dense_limb_columns``)."""
-    return pd.Series([_combine_dense(v) for v in vectors], dtype="float64")
+    __slots__ = ("bits", "other", "n")
+
+    def __init__(self, text: str | None = None):
+        self.bits, self.other, self.n = 0, 0.0, 0
+        if text:
+            self.merge(text)
+
+    def add(self, x: float | None) -> None:
+        if x is None:
+            return
+        self.n += 1
+        if math.isfinite(x):
+            num, den = x.as_integer_ratio()
+            self.bits += num << (_SHIFT + 1 - den.bit_length())
+        else:
+            self.other += x  # infinities of both signs make NaN, as does NaN
+
+    def merge(self, text: str) -> None:
+        odd, zeros, other, n = text.split("|")
+        self.bits += int(odd) << int(zeros)
+        self.other += float(other)
+        self.n += int(n)
+
+    def text(self) -> str:
+        zeros = max(0, (self.bits & -self.bits).bit_length() - 1)
+        return f"{self.bits >> zeros}|{zeros}|{self.other}|{self.n}"
+
+    def value(self) -> float | None:
+        """The nearest double, or None without any value."""
+        if self.n == 0:
+            return None
+        if self.other != 0:
+            return self.other
+        try:
+            return self.bits / (1 << _SHIFT)
+        except OverflowError:
+            return math.copysign(math.inf, self.bits)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics, parsing, shopping
 from ..operators.changelog import running_count_changelog, running_max_before, running_sum_changelog
-from ..session import table_path
+from ..session import scratch_path, table_path
 from ..sources.topics import decode_records, distinct_records, read_topic_folder
 
 EVENT_MESSAGES = "event_messages"
@@ -127,16 +127,25 @@ def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _purchases(spark, tables_dir).select("partition", "offset", "user_id", "amount")
 
 
+def set_aside(records: DataFrame, path: str) -> DataFrame:
+    """Write parsed records to a table, rejected ones (those with a reason) apart; return these.
+
+    Both parts come from one pass over the topic. The accepted records go on from ``path``/rejected=false.
+    """
+    rows = records.drop("topic").withColumn("rejected", F.col("reason").isNotNull())
+    rows.write.partitionBy("rejected").parquet(path)
+    kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return kept.where("rejected").select("partition", "offset", "reason", "value")
+
+
 def quarantine_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected session-event records with the reason and their original text."""
-    return (_classified_events(spark, tables_dir).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", "value"))
+    """Rejected session-event records with the reason and their original text, set aside in a table."""
+    return set_aside(_classified_events(spark, tables_dir), scratch_path(spark, "event-messages"))
 
 
 def quarantine_activity_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected activity records with the reason and their original text."""
-    return (_classified_activity(spark, tables_dir).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", "value"))
+    """Rejected activity records with the reason and their original text, set aside in a table."""
+    return set_aside(_classified_activity(spark, tables_dir), scratch_path(spark, "activity-messages"))
 
 
 def parse_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

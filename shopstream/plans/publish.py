@@ -1,8 +1,8 @@
 """Publishing flat rows as topic messages, and reading published messages back.
 
-The queries write to a new folder topic under the session's checkpoint root (a Kafka topic
-works the same way through ``sources.topics.write_topic_kafka``) and return what a reader finds
-there, so that the published shape itself is what gets checked.
+The queries write to a new folder topic under the session's checkpoint root and return what a reader
+finds there, so that the published shape itself is what gets checked. ``publish_events`` and
+``publish_activity`` take any ``TopicSink``, Kafka too.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import encode, parsing
 from ..schemas import ACTIVITY_TOPIC, EVENTS_TOPIC
 from ..session import configure, scratch_path, table_path
-from ..sources.topics import decode_records, distinct_records, read_topic_folder, write_topic_folder
+from ..sources.topics import TopicSink, decode_records, distinct_records, read_topic_folder
 
 EVENT_FIELDS = ("event_id STRING, event_type STRING, user_id STRING, timestamp STRING, session_id STRING, "
                 "metadata STRUCT<ip: STRING, user_agent: STRING, page: STRING>")
@@ -58,12 +58,14 @@ WHERE NOT coalesce(activity_type IN ('purchase', 'add_to_cart', 'remove_from_car
 """
 
 
-def publish_events(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    write_topic_folder(encode.encode_user_events(rows), path, EVENTS_TOPIC)
+def publish_events(rows: DataFrame, sink: TopicSink) -> None:
+    """Publish flat session events, keyed by user so that a user's messages share a partition."""
+    sink.publish(encode.encode_user_events(rows))
 
 
-def publish_activity(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    write_topic_folder(encode.encode_user_activity(rows), path, ACTIVITY_TOPIC)
+def publish_activity(rows: DataFrame, sink: TopicSink) -> None:
+    """Publish flat shopping activity, keyed by user so that a user's messages share a partition."""
+    sink.publish(encode.encode_user_activity(rows))
 
 
 def _read_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -75,7 +77,7 @@ def publish_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every ``event_records`` row as a keyed session-event message; return the messages read back."""
     configure(spark)
     path = scratch_path(spark, "user-events-topic")
-    publish_events(spark, spark.read.parquet(table_path(tables_dir, "event_records")), path)
+    publish_events(spark.read.parquet(table_path(tables_dir, "event_records")), TopicSink(EVENTS_TOPIC, path))
     back = _read_back(spark, path, EVENT_FIELDS)
     return back.select("key", "m.event_id", "m.event_type", "m.user_id", "m.timestamp", "m.session_id",
                        "m.metadata.ip", "m.metadata.user_agent", "m.metadata.page")
@@ -85,7 +87,7 @@ def publish_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every ``activity_records`` row as a keyed activity message; return the messages read back."""
     configure(spark)
     path = scratch_path(spark, "user-activity-topic")
-    publish_activity(spark, spark.read.parquet(table_path(tables_dir, "activity_records")), path)
+    publish_activity(spark.read.parquet(table_path(tables_dir, "activity_records")), TopicSink(ACTIVITY_TOPIC, path))
     back = _read_back(spark, path, ACTIVITY_FIELDS)
     return back.select("key", "m.activity_id", "m.activity_type", "m.user_id", "m.timestamp",
                        "m.details.element", "m.details.page", "m.details.query", "m.details.results_count",
@@ -96,7 +98,7 @@ def topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish ``activity_records`` to an empty folder topic, then read it back as the typed activity table."""
     configure(spark)
     path = scratch_path(spark, "roundtrip-topic")
-    publish_activity(spark, spark.read.parquet(table_path(tables_dir, "activity_records")), path)
+    publish_activity(spark.read.parquet(table_path(tables_dir, "activity_records")), TopicSink(ACTIVITY_TOPIC, path))
     typed = parsing.well_formed_only(distinct_records(
         parsing.typed_user_activity(decode_records(read_topic_folder(spark, path)))))
     return typed.select("activity_id", "activity_type", "user_id", "timestamp",

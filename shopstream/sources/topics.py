@@ -9,6 +9,7 @@ timestamp``): a Kafka cluster, or a folder of parquet files. Every reader return
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,3 +198,37 @@ def write_topic_folder(messages: DataFrame, path: str, topic: str, partitions: i
     last = messages.sparkSession.read.schema(ENVELOPE).parquet(path).agg(F.max("offset")).first()[0]
     envelope_rows(messages, topic, partitions, first_offset=0 if last is None else last + 1) \
         .write.mode("append").parquet(path)
+
+
+@dataclass(frozen=True)
+class TopicSink:
+    """Where messages are published: a folder topic (``path``), or a Kafka topic when ``servers`` is set.
+
+    Kafka writes wait for all replicas, try again up to 3 times and batch for 10 ms (``kafka_sink_options``). A
+    micro-batch that runs again replaces its messages in a folder; in Kafka they arrive a second time.
+    """
+
+    topic: str
+    path: str = ""
+    servers: str | None = None
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append a table of ``(key, value)`` messages."""
+        if self.servers:
+            write_topic_kafka(messages, self.topic, self.servers)
+        else:
+            write_topic_folder(messages, self.path, self.topic)
+
+    def publish_batch(self, messages: DataFrame, batch_id: int, writer: int = 0) -> None:
+        """Publish a micro-batch's messages; streams that share the topic differ in ``writer``, from 0 on.
+
+        In a folder each of them has three partitions and a sub-folder of its own. Messages without a key may come without
+        that column.
+        """
+        if "key" not in messages.columns:
+            messages = messages.select(F.lit(None).cast("binary").alias("key"), "value")
+        if self.servers:
+            write_topic_kafka(messages, self.topic, self.servers)
+            return
+        rows = envelope_rows(messages, self.topic, first_partition=3 * writer, first_offset=batch_id << BATCH_OFFSET_BITS)
+        rows.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/writer={writer}/batch_id={batch_id}")

@@ -3,9 +3,10 @@
 Every job reads its topics from the earliest offset, keeps progress and state in checkpoints
 under the folder it is given, and removes copies of a record (same topic, partition and offset)
 with streaming deduplication after narrowing rows, so only ids and short fields are shuffled and
-the state store holds record ids only. Runs use the ``availableNow`` trigger for replays and a
-processing-time trigger for live runs; stopping and starting again on the same checkpoint
-resumes without resetting or double counting.
+the state store holds record ids only. Every job takes a ``trigger``: without one it works through
+what its topics hold now and ends, with one ("10 seconds") it keeps running and looks for new records
+that often. Messages go to a ``TopicSink``, a folder or Kafka. Stopping and starting again on the same
+checkpoint resumes without resetting or double counting.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from ..functions.exact import limb_entries, limbs_to_double
 from ..operators import encode, metrics, parsing
-from ..schemas import EVENT_TYPE_COUNT, RESULTS_TOPIC, USER_TOTAL_SPEND
-from ..sources.topics import (BATCH_OFFSET_BITS, decode_records, distinct_records, envelope_rows, read_topic_folder,
-                              read_topic_folder_stream, read_topic_kafka)
+from ..operators.changelog import running_count_changelog, running_sums
+from ..schemas import EVENT_TYPE_COUNT, METRIC_ROW, USER_TOTAL_SPEND
+from ..sources.topics import (TopicSink, decode_records, distinct_records, read_topic_folder, read_topic_folder_stream,
+                              read_topic_kafka)
 from . import runner, state
+from .tables import DELETED, KeyedTable, this_batch
 
 ARRIVED_AT = "arrived_at"
 # A replay closes its windows at the end of its input only, so no record of any age is late. Live runs may
@@ -65,10 +68,10 @@ def topic_stream(spark: SparkSession, source: str | TopicSource,
 
 # -- reading -----------------------------------------------------------------------------------
 
-def read_topic_job(spark: SparkSession, source: str, out: str, checkpoint: str) -> list:
+def read_topic_job(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: str | None = None) -> list:
     """Copy a topic's distinct records, as text, into a parquet table."""
     recs = distinct_records(topic_stream(spark, source)).select("partition", "offset", "key", "value", "timestamp")
-    return [runner.start(recs, checkpoint, path=out)]
+    return [runner.start(recs, checkpoint, path=out, trigger=trigger)]
 
 
 # -- running totals (update mode) --------------------------------------------------------------
@@ -88,122 +91,136 @@ def user_spend_stream(spark: SparkSession, source: str, max_files: int | None =
     return state.running_total_stream(buys.select("user_id", "amount"), "user_id", "amount", "total_spend")
 
 
-def _metric_update(metric: str, key: str, value: str) -> Callable[[DataFrame], DataFrame]:
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(F.lit(metric).alias("metric"), F.col(key).alias("metric_key"),
-                            F.col(value).cast("double").alias("metric_value"),
-                            F.current_timestamp().alias("updated_at"))
-    return shape
+def event_counts_job(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None,
+                     trigger: str | None = None) -> list:
+    """Write each micro-batch's changed counts."""
+    counts = event_counts_stream(spark, source, max_files)
+    return [runner.start(counts, checkpoint, mode="update", sink=runner.batch_writer(out), trigger=trigger)]
 
 
-def event_counts_job(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     max_files: int | None = None, as_metrics: bool = False) -> list:
-    """Write each micro-batch's changed counts; ``as_metrics`` shapes them as metric rows."""
-    counts = event_counts_stream(spark, source, max_files)
-    shape = _metric_update(EVENT_TYPE_COUNT, "event_type", "count") if as_metrics else None
-    return [runner.start(counts, checkpoint, mode="update", sink=runner.batch_writer(out, shape))]
+def user_spend_job(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None,
+                   trigger: str | None = None) -> list:
+    """Write each micro-batch's changed user totals."""
+    return [runner.start(user_spend_stream(spark, source, max_files), checkpoint, sink=runner.batch_writer(out), trigger=trigger)]
+
 
+def _metric_table(spark: SparkSession, table: str, metric: str, buckets: int) -> KeyedTable:
+    return KeyedTable(spark, f"{table}/{metric}", ["metric_key"], METRIC_ROW, buckets)
 
-def user_spend_job(spark: SparkSession, source: str, out: str, checkpoint: str,
-                   max_files: int | None = None, as_metrics: bool = False) -> list:
-    """Write each micro-batch's changed user totals; ``as_metrics`` shapes them as metric rows."""
-    totals = user_spend_stream(spark, source, max_files)
-    shape = _metric_update(USER_TOTAL_SPEND, "user_id", "total_spend") if as_metrics else None
-    return [runner.start(totals, checkpoint, sink=runner.batch_writer(out, shape))]
+
+def _metric_updates(table: KeyedTable, metric: str, key: str, value: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.select(F.lit(metric).alias("metric"), F.col(key).alias("metric_key"), F.col(value).cast("double")
+                                 .alias("metric_value"), F.current_timestamp().alias("updated_at")), this_batch(batch, batch_id))
+    return write
 
 
-def running_totals_job(spark: SparkSession, events_source: str, activity_source: str, table: str,
-                       checkpoint_root: str, max_files: int | None = None) -> list:
-    """Both running totals upserted into one metric table (newest row per metric and key wins)."""
-    return (event_counts_job(spark, events_source, f"{table}/source=events", f"{checkpoint_root}/events",
-                             max_files, as_metrics=True)
-            + user_spend_job(spark, activity_source, f"{table}/source=activity", f"{checkpoint_root}/activity",
-                             max_files, as_metrics=True))
+def running_totals_job(spark: SparkSession, events_source: str, activity_source: str, table: str, checkpoint_root: str,
+                       max_files: int | None = None, trigger: str | None = None, buckets: int = 16) -> list:
+    """Both running totals as a live table with one row per metric and key; read it with ``read_metric_table``."""
+    counts, spend = (_metric_table(spark, table, m, buckets) for m in (EVENT_TYPE_COUNT, USER_TOTAL_SPEND))
+    return [runner.start(event_counts_stream(spark, events_source, max_files), f"{checkpoint_root}/events", mode="update",
+                         sink=_metric_updates(counts, EVENT_TYPE_COUNT, "event_type", "count"), trigger=trigger),
+            runner.start(user_spend_stream(spark, activity_source, max_files), f"{checkpoint_root}/activity",
+                         sink=_metric_updates(spend, USER_TOTAL_SPEND, "user_id", "total_spend"), trigger=trigger)]
 
 
 def read_metric_table(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table)
-    # The batch number starts again with a new checkpoint, the time of change does not.
-    return runner.latest_per_key(rows, ["metric", "metric_key"], F.struct("updated_at", "batch_id")).select(
-        "metric", "metric_key", "metric_value", "updated_at")
+    return metrics.combine_metrics(*(_metric_table(spark, table, m, 1).read() for m in (EVENT_TYPE_COUNT, USER_TOTAL_SPEND)))
 
 
 # -- per-record changelogs ---------------------------------------------------------------------
 
-EVENT_CHANGELOG = "partition INT, offset BIGINT, user_id STRING, event_type STRING, ts STRING, count BIGINT"
-SPEND_CHANGELOG = "partition INT, offset BIGINT, user_id STRING, amount DOUBLE, total_spend DOUBLE"
+def _follow(spark: SparkSession, rows: DataFrame, key: str, total_type: str, checkpoint: str,
+            add_up: Callable[..., tuple[DataFrame, DataFrame]], deliver: Callable[[DataFrame, int], None], trigger: str | None) -> list:
+    """Number or add up each micro-batch's rows from the totals saved by the batches before it, and deliver them.
+
+    The totals lie in a keyed table inside the checkpoint, so both are kept, and thrown away, together. A micro-batch
+    is an ordinary table here: the rows of a frequent type or a busy user are spread over many tasks.
+    """
+    totals = KeyedTable(spark, f"{checkpoint}/running-totals", [key], f"{key} STRING, total {total_type}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held: list[DataFrame] = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return held[-1]
+
+        try:
+            run, batch = this_batch(batch, batch_id), hold(batch)
+            before, present = totals.read(run), batch.select(key).distinct()
+            start = before.join(present, before[key].eqNullSafe(present[key]), "left_semi")
+            changes, ends = add_up(batch, start, hold)
+            deliver(hold(changes), batch_id)
+            totals.merge(ends, run)
+        finally:
+            for df in held:
+                df.unpersist()
+
+    return [runner.start(rows, checkpoint, sink=write, trigger=trigger)]
 
 
-def event_changelog_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """One row per distinct session-event record with its type's running count."""
+def event_changelog_job(spark: SparkSession, source: str, deliver: Callable[[DataFrame, int], None], checkpoint: str,
+                        max_files: int | None = None, trigger: str | None = None) -> list:
+    """Deliver each distinct session-event record with its type's running count: ``deliver(rows, batch_id)``."""
     parsed = parsing.classify_user_events(topic_stream(spark, source, max_files))
     rows = distinct_records(parsed.select("topic", "partition", "offset", "user_id", "event_type", "ts")).drop("topic")
-    return state.running_count_stream(rows, "event_type", EVENT_CHANGELOG)
 
+    def add_up(batch: DataFrame, start: DataFrame, hold) -> tuple[DataFrame, DataFrame]:
+        changes = running_count_changelog(batch, "event_type", ["partition", "offset"], "count", start=start, hold=hold)
+        return changes, changes.groupBy("event_type").agg(F.max("count").alias("total"))
 
-def spend_changelog_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """One row per distinct purchase with its user's exact running spend."""
+    return _follow(spark, rows, "event_type", "BIGINT", checkpoint, add_up, deliver, trigger)
+
+
+def spend_changelog_job(spark: SparkSession, source: str, deliver: Callable[[DataFrame, int], None], checkpoint: str,
+                        max_files: int | None = None, trigger: str | None = None) -> list:
+    """Deliver each distinct purchase with its user's exact running spend: ``deliver(rows, batch_id)``."""
     parsed = parsing.classify_user_activity(topic_stream(spark, source, max_files))
     rows = parsing.purchases_of(distinct_records(parsed.select(
-        "topic", "partition", "offset", "user_id", "activity_type", "amount"))).drop("topic")
-    return state.running_sum_stream(rows, "user_id", "amount", "total_spend", SPEND_CHANGELOG)
+        "topic", "partition", "offset", "user_id", "activity_type", "amount"))).select("partition", "offset", "user_id", "amount")
 
+    def add_up(batch: DataFrame, start: DataFrame, hold) -> tuple[DataFrame, DataFrame]:
+        return running_sums(batch, "user_id", ["partition", "offset"], "amount", "total_spend", start, hold)
 
-def running_trace_job(spark: SparkSession, events_source: str, activity_source: str, lines: str,
-                      checkpoint_root: str, max_files: int | None = None) -> list:
-    """Log every event, purchase, running count and running spend as text lines."""
-    ev = encode.trace_lines(event_changelog_stream(spark, events_source, max_files), "events")
-    sp = encode.trace_lines(spend_changelog_stream(spark, activity_source, max_files), "spend")
-    return [runner.start(ev.withColumnRenamed("line", "value"), f"{checkpoint_root}/events", path=f"{lines}/events",
-                         fmt="text"),
-            runner.start(sp.withColumnRenamed("line", "value"), f"{checkpoint_root}/activity",
-                         path=f"{lines}/activity", fmt="text")]
+    return _follow(spark, rows, "user_id", "STRING", checkpoint, add_up, deliver, trigger)
 
 
-# The streams that share the results topic write to partitions of their own.
-RESULT_PARTITIONS = {"events": 0, "spend": 3}
+def _write_lines(lines: DataFrame, path: str, batch_id: int) -> None:
+    lines.write.mode("overwrite").text(runner.batch_folder(path, batch_id))
 
 
-def publish_batch(messages: DataFrame, path: str, batch_id: int, kind: str) -> None:
-    """Write a micro-batch's messages (value) to the results topic; a batch that runs again replaces itself."""
-    rows = envelope_rows(messages.select(F.lit(None).cast("binary").alias("key"), "value"), RESULTS_TOPIC,
-                         first_partition=RESULT_PARTITIONS[kind], first_offset=batch_id << BATCH_OFFSET_BITS)
-    rows.write.mode("overwrite").parquet(runner.batch_folder(path, batch_id))
+def running_trace_job(spark: SparkSession, events_source: str, activity_source: str, lines: str, checkpoint_root: str,
+                      max_files: int | None = None, trigger: str | None = None, results: TopicSink | None = None) -> list:
+    """Log every event, purchase, running count and running spend as text lines.
 
+    With ``results``, every new count and spend total is also published there as JSON.
+    """
+    def events(changes: DataFrame, batch_id: int) -> None:
+        _write_lines(encode.event_trace_lines(changes), f"{lines}/events", batch_id)
+        if results:
+            results.publish_batch(encode.event_count_json(changes), batch_id, writer=0)
 
-def _fan_out(lines_path: str, topic_path: str, to_lines, to_messages, kind: str):
-    """``foreachBatch`` that writes log lines and result messages from one persisted micro-batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            to_lines(batch).write.mode("overwrite").text(runner.batch_folder(lines_path, batch_id))
-            publish_batch(to_messages(batch), topic_path, batch_id, kind)
-        finally:
-            batch.unpersist()
-    return write
+    def purchases(changes: DataFrame, batch_id: int) -> None:
+        _write_lines(encode.spend_trace_lines(changes), f"{lines}/activity", batch_id)
+        if results:
+            results.publish_batch(encode.user_spend_json(changes), batch_id, writer=1)
+
+    return (event_changelog_job(spark, events_source, events, f"{checkpoint_root}/events", max_files, trigger)
+            + spend_changelog_job(spark, activity_source, purchases, f"{checkpoint_root}/activity", max_files, trigger))
 
 
-def running_metrics_job(spark: SparkSession, events_source: str, activity_source: str, lines: str,
-                        results_topic: str, checkpoint_root: str, max_files: int | None = None) -> list:
+def running_metrics_job(spark: SparkSession, events_source: str, activity_source: str, lines: str, results: TopicSink,
+                        checkpoint_root: str, max_files: int | None = None, trigger: str | None = None) -> list:
     """The trace job that also publishes every new count and spend total as JSON to one results topic."""
-    ev = event_changelog_stream(spark, events_source, max_files)
-    sp = spend_changelog_stream(spark, activity_source, max_files)
-    return [
-        runner.start(ev, f"{checkpoint_root}/events", sink=_fan_out(
-            f"{lines}/events", f"{results_topic}/source=events",
-            lambda b: encode.event_trace_lines(b).withColumnRenamed("line", "value"),
-            lambda b: encode.event_count_json(b), "events")),
-        runner.start(sp, f"{checkpoint_root}/activity", sink=_fan_out(
-            f"{lines}/activity", f"{results_topic}/source=activity",
-            lambda b: encode.spend_trace_lines(b).withColumnRenamed("line", "value"),
-            lambda b: encode.user_spend_json(b), "spend")),
-    ]
+    return running_trace_job(spark, events_source, activity_source, lines, checkpoint_root, max_files, trigger, results)
 
 
 # -- ingest with quarantine --------------------------------------------------------------------
 
 def ingest_job(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
-               typed: Callable[[DataFrame], DataFrame], max_files: int | None = None) -> list:
+               typed: Callable[[DataFrame], DataFrame], max_files: int | None = None, trigger: str | None = None) -> list:
     """Load well-formed records into a typed table and malformed ones into a quarantine table.
 
     Both tables are keyed by ``(partition, offset)``: a record delivered again replaces its row.
@@ -225,7 +242,7 @@ def ingest_job(spark: SparkSession, source: str, table: str, quarantine: str, ch
         finally:
             batch.unpersist()
 
-    return [runner.start(both, checkpoint, sink=write)]
+    return [runner.start(both, checkpoint, sink=write, trigger=trigger)]
 
 
 def read_upsert_table(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
@@ -237,26 +254,33 @@ def read_upsert_table(spark: SparkSession, table: str, keys: list[str]) -> DataF
 CART_STEPS = ["add_to_cart", "remove_from_cart", parsing.PURCHASE]
 
 
-def open_carts_job(spark: SparkSession, source: str | TopicSource, table: str, checkpoint: str,
-                   max_files: int | None = None) -> list:
-    """Keep the latest cart step per user and product; each micro-batch writes the ones it changed.
+def _cart_table(spark: SparkSession, table: str, buckets: int) -> KeyedTable:
+    return KeyedTable(spark, table, ["user_id", "product"],
+                      "user_id STRING, product STRING, added_at TIMESTAMP, price DOUBLE, quantity INT", buckets)
 
-    The latest step is a maximum over time, so late records, records read twice and a new checkpoint
-    cannot bring back an older one. ``read_open_carts`` leaves out what was taken out or bought.
+
+def open_carts_job(spark: SparkSession, source: str | TopicSource, table: str, checkpoint: str, max_files: int | None = None,
+                   trigger: str | None = None, buckets: int = 16) -> list:
+    """Keep a table of the products in carts; what is taken out or bought is deleted. Read it with ``read_open_carts``.
+
+    The latest step of a user and product is a maximum over time, kept in the stream's state, so records that come late
+    or twice cannot bring back a product that has left the cart.
     """
     steps = parsing.shopping_actions(topic_stream(spark, source, max_files), keep=[ARRIVED_AT]).where(
         F.col("activity_type").isin(CART_STEPS) & F.col("user_id").isNotNull() & F.col("product").isNotNull())
     latest = steps.groupBy("user_id", "product").agg(F.max(F.struct(
         F.col(ARRIVED_AT).alias("added_at"), "partition", "offset", "activity_type", "price", "quantity")).alias("step"))
-    return [runner.start(latest.select("user_id", "product", "step.*"), checkpoint, mode="update",
-                         sink=runner.batch_writer(table))]
+    carts = _cart_table(spark, table, buckets)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        carts.merge(batch.select("user_id", "product", "step.added_at", "step.price", "step.quantity",
+                                 (F.col("step.activity_type") != "add_to_cart").alias(DELETED)), this_batch(batch, batch_id))
+
+    return [runner.start(latest, checkpoint, mode="update", sink=write, trigger=trigger)]
 
 
 def read_open_carts(spark: SparkSession, table: str) -> DataFrame:
-    newest = runner.latest_per_key(spark.read.parquet(table), ["user_id", "product"],
-                                   F.struct("added_at", "partition", "offset"))
-    return newest.where(F.col("activity_type") == "add_to_cart").select(
-        "user_id", "product", "added_at", "price", "quantity")
+    return _cart_table(spark, table, 1).read()
 
 
 # -- closed windows ----------------------------------------------------------------------------
@@ -269,6 +293,13 @@ def _marker_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 MARK_SCHEMA = "metric_key STRING, amount DOUBLE, arrived_at TIMESTAMP, real INT"
 
 
+def _clock_stream(spark: SparkSession) -> DataFrame:
+    """A row a second with the present time, so that windows close while a topic is idle."""
+    beats = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    return beats.select(F.lit(None).cast("string").alias("metric_key"), F.lit(None).cast("double").alias("amount"),
+                        F.col("timestamp").alias(ARRIVED_AT), F.lit(0).alias("real"))
+
+
 def end_input(spark: SparkSession, marker_folder: str, source: str | TopicSource, width: str = metrics.TEN_SECONDS) -> None:
     """Mark the end of a replay: a row that moves the watermark just past the last window of the topic so far.
 
@@ -326,27 +357,32 @@ def typed_purchase_amounts(recs: DataFrame) -> DataFrame:
     return buys.select(F.col("user_id").alias("metric_key"), "amount", ARRIVED_AT)
 
 
-def closed_window_job(spark: SparkSession, source: str, out: str, checkpoint: str, marker_folder: str,
-                      kind: str, width: str = metrics.TEN_SECONDS, max_files: int | None = None,
-                      to_json: bool = False, keyed: DataFrame | None = None) -> list:
-    """Windowed event counts (``kind='events'``) or user spend (``'spend'``), append-only.
+def _deliver_windows(rows: DataFrame, metric: str, out: str | TopicSink, checkpoint: str, trigger: str | None) -> list:
+    """Write closed windows to a table, or publish them as JSON messages."""
+    if isinstance(out, TopicSink):
+        writer = [EVENT_TYPE_COUNT, USER_TOTAL_SPEND].index(metric)
+        sink = lambda batch, batch_id: out.publish_batch(encode.metric_json(finish_windows(batch, metric)), batch_id, writer)
+    else:
+        sink = runner.batch_writer(out, lambda batch: finish_windows(batch, metric))
+    return [runner.start(rows, checkpoint, sink=sink, trigger=trigger)]
+
+
+def closed_window_job(spark: SparkSession, source: str, out: str | TopicSink, checkpoint: str, marker_folder: str | None,
+                      kind: str, width: str = metrics.TEN_SECONDS, max_files: int | None = None, keyed: DataFrame | None = None,
+                      lateness: str = f"{REPLAY_WAIT_DAYS} days", trigger: str | None = None) -> list:
+    """Windowed event counts (``kind='events'``) or user spend (``'spend'``), each window once, when it closes.
 
-    ``keyed`` (``metric_key, amount, arrived_at``) replaces the rows derived from ``source``, for
-    instance rows selected with SQL from the typed views.
+    A replay closes its windows at the end of the input, which ``end_input`` marks in ``marker_folder``. A live run has
+    none: there the clock closes them, ``lateness`` after their end, and a record that comes later still fails the job
+    (``runner.run_all``) instead of being dropped. ``keyed`` (``metric_key, amount, arrived_at``) replaces the rows
+    derived from ``source``, for instance rows selected with SQL from the typed views.
     """
-    marker = _marker_stream(spark, marker_folder, MARK_SCHEMA)
+    marker = _marker_stream(spark, marker_folder, MARK_SCHEMA) if marker_folder else _clock_stream(spark)
     if keyed is None:
         recs = topic_stream(spark, source, max_files)
         keyed = typed_event_keys(recs) if kind == "events" else typed_purchase_amounts(recs)
-    if kind == "events":
-        metric, rows = EVENT_TYPE_COUNT, closed_windows(keyed, marker, EVENT_TYPE_COUNT, width, summed=False)
-    else:
-        metric, rows = USER_TOTAL_SPEND, closed_windows(keyed, marker, USER_TOTAL_SPEND, width, summed=True)
-    if to_json:
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            publish_batch(encode.metric_json(finish_windows(batch, metric)), out, batch_id, kind)
-        return [runner.start(rows, checkpoint, sink=publish)]
-    return [runner.start(rows, checkpoint, sink=runner.batch_writer(out, lambda b: finish_windows(b, metric)))]
+    metric = EVENT_TYPE_COUNT if kind == "events" else USER_TOTAL_SPEND
+    return _deliver_windows(closed_windows(keyed, marker, metric, width, kind == "spend", lateness), metric, out, checkpoint, trigger)
 
 
 # The two windowed metrics as SQL over the typed views; the window itself is cut by the job.
@@ -370,6 +406,19 @@ def register_typed_views(spark: SparkSession, events_source: str, activity_sourc
         topic_stream(spark, activity_source), keep=[ARRIVED_AT]))).createOrReplaceTempView("user_activity")
 
 
+def windowed_metrics_job(spark: SparkSession, events_source: str, activity_source: str, results: TopicSink, checkpoint_root: str,
+                         markers: str | None, width: str = metrics.TEN_SECONDS, lateness: str = f"{REPLAY_WAIT_DAYS} days",
+                         trigger: str | None = None) -> list:
+    """Both windowed metrics at once, selected with SQL from the typed views and published as JSON to one topic.
+
+    ``markers``, ``lateness`` and ``trigger`` as for ``closed_window_job``; each metric has its own folder in ``markers``.
+    """
+    register_typed_views(spark, events_source, activity_source)
+    return [query for kind, sql in (("events", EVENT_KEYS_SQL), ("spend", PURCHASE_AMOUNTS_SQL)) for query in closed_window_job(
+        spark, "", results, f"{checkpoint_root}/{kind}", markers and f"{markers}/{kind}", kind, width, keyed=spark.sql(sql),
+        lateness=lateness, trigger=trigger)]
+
+
 # -- processing-time windows -------------------------------------------------------------------
 
 def proc_time_windows(keyed: DataFrame, heartbeat: DataFrame, metric: str, width: str, summed: bool) -> DataFrame:
@@ -392,18 +441,15 @@ def proc_time_windows(keyed: DataFrame, heartbeat: DataFrame, metric: str, width
                                              F.col("w.end").alias("updated_at"))
 
 
-def live_windowed_metrics_job(spark: SparkSession, events_source: str, activity_source: str, out: str,
+def live_windowed_metrics_job(spark: SparkSession, events_source: str, activity_source: str, out: str | TopicSink,
                               checkpoint_root: str, width: str = metrics.TEN_SECONDS,
                               trigger: str = "1 second", max_files: int | None = None) -> list:
-    """Both metrics in processing-time windows, published as they close, even while input is idle."""
+    """Both metrics in processing-time windows, written or published as they close, even while input is idle."""
     heartbeat = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     ev = proc_time_windows(typed_event_keys(topic_stream(spark, events_source, max_files)), heartbeat,
                            EVENT_TYPE_COUNT, width, summed=False)
     sp = proc_time_windows(typed_purchase_amounts(topic_stream(spark, activity_source, max_files)), heartbeat,
                            USER_TOTAL_SPEND, width, summed=True)
-    return [runner.start(ev, f"{checkpoint_root}/events", sink=runner.batch_writer(f"{out}/source=events"),
-                         available_now=False, processing_time=trigger),
-            runner.start(sp, f"{checkpoint_root}/activity",
-                         sink=runner.batch_writer(f"{out}/source=activity",
-                                                  lambda b: finish_windows(b, USER_TOTAL_SPEND)),
-                         available_now=False, processing_time=trigger)]
+    outs = (out, out) if isinstance(out, TopicSink) else (f"{out}/source=events", f"{out}/source=activity")
+    return (_deliver_windows(ev, EVENT_TYPE_COUNT, outs[0], f"{checkpoint_root}/events", trigger)
+            + _deliver_windows(sp, USER_TOTAL_SPEND, outs[1], f"{checkpoint_root}/activity", trigger))

@@ -8,7 +8,6 @@ returns what the job's sink holds at the end.
 
 from __future__ import annotations
 
-import time
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators import parsing
 from ..session import scratch_path, table_path
-from ..sources.topics import decode_records, read_topic
+from ..schemas import RESULTS_TOPIC
+from ..sources.topics import TopicSink, read_topic
 from . import jobs, runner
 
 EVENTS = "event_messages"
@@ -61,16 +61,14 @@ def streaming_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_event_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-record running count of each event type, kept in checkpointed state."""
     run = scratch_path(spark, "event-count-changelog")
-    stream = jobs.event_changelog_stream(spark, _src(tables_dir, EVENTS))
-    runner.run_all([runner.start(stream, f"{run}/checkpoint", path=f"{run}/out")])
+    runner.run_all(jobs.event_changelog_job(spark, _src(tables_dir, EVENTS), runner.batch_writer(f"{run}/out"), f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select("event_type", "count")
 
 
 def streaming_user_spend_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-purchase exact running spend of each user, kept in checkpointed state."""
     run = scratch_path(spark, "user-spend-changelog")
-    stream = jobs.spend_changelog_stream(spark, _src(tables_dir, ACTIVITY))
-    runner.run_all([runner.start(stream, f"{run}/checkpoint", path=f"{run}/out")])
+    runner.run_all(jobs.spend_changelog_job(spark, _src(tables_dir, ACTIVITY), runner.batch_writer(f"{run}/out"), f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select("partition", "offset", "user_id", "amount", "total_spend")
 
 
@@ -113,7 +111,8 @@ def running_trace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = scratch_path(spark, "running-trace")
     runner.run_all(jobs.running_trace_job(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY),
                                           f"{run}/lines", f"{run}/checkpoint"))
-    return spark.read.text(f"{run}/lines/events").union(spark.read.text(f"{run}/lines/activity")).withColumnRenamed("value", "line")
+    lines = spark.read.text(f"{run}/lines/events").unionByName(spark.read.text(f"{run}/lines/activity"))
+    return lines.select(F.col("value").alias("line"))
 
 
 RESULT_FIELDS = ("metric STRING, event_type STRING, user_id STRING, count BIGINT, total_spend DOUBLE, "
@@ -124,54 +123,47 @@ def running_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running totals published as JSON messages; the messages of the results topic read back."""
     run = scratch_path(spark, "running-metrics")
     runner.run_all(jobs.running_metrics_job(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY),
-                                            f"{run}/lines", f"{run}/results", f"{run}/checkpoint"))
+                                            f"{run}/lines", TopicSink(RESULTS_TOPIC, f"{run}/results"), f"{run}/checkpoint"))
     msgs = read_topic(spark, f"{run}/results")
     return msgs.select(F.from_json("value", RESULT_FIELDS, {"allowNonNumericNumbers": "true"}).alias("m")).select("m.*")
 
 
-def _closed(spark, tables_dir, name, kind, run, to_json=False, out=None, sql=None) -> None:
-    out = out or f"{run}/out"
-    marker = f"{run}/end-{kind}"
-
-    def job():
-        keyed = spark.sql(sql) if sql else None
-        return jobs.closed_window_job(spark, _src(tables_dir, name), out, f"{run}/checkpoint-{kind}", marker, kind,
-                                      to_json=to_json, keyed=keyed)
-
-    runner.run_all(job())
-    jobs.end_input(spark, marker, _src(tables_dir, name))
-    runner.run_all(job())
+def _closed(spark, tables_dir, name, kind, run) -> DataFrame:
+    source, marker = _src(tables_dir, name), f"{run}/end"
+    for _ in range(2):  # the topic, then what marks its end
+        runner.run_all(jobs.closed_window_job(spark, source, f"{run}/out", f"{run}/checkpoint", marker, kind))
+        jobs.end_input(spark, marker, source)
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
 
 
 def closed_window_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-second event counts emitted once per window, when it closes; the last ones at end of input."""
-    run = scratch_path(spark, "closed-window-events")
-    _closed(spark, tables_dir, EVENTS, "events", run)
-    return spark.read.parquet(f"{run}/out").drop("batch_id")
+    return _closed(spark, tables_dir, EVENTS, "events", scratch_path(spark, "closed-window-events"))
 
 
 def closed_window_user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """10-second user spend emitted once per window, when it closes; the last ones at end of input."""
-    run = scratch_path(spark, "closed-window-spend")
-    _closed(spark, tables_dir, ACTIVITY, "spend", run)
-    return spark.read.parquet(f"{run}/out").drop("batch_id")
+    return _closed(spark, tables_dir, ACTIVITY, "spend", scratch_path(spark, "closed-window-spend"))
 
 
 METRIC_FIELDS = "metric STRING, metric_key STRING, metric_value DOUBLE, updated_at TIMESTAMP"
 
 
+def _published(spark: SparkSession, results: TopicSink) -> DataFrame:
+    """The metric rows that a reader finds in a results topic."""
+    fields = F.from_json("value", METRIC_FIELDS, {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSS]"})
+    return read_topic(spark, results.path).select(fields.alias("m")).select("m.*")
+
+
 def windowed_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tables over both topics, both windowed metrics published as JSON to one results topic."""
     run = scratch_path(spark, "windowed-metrics")
-    jobs.register_typed_views(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY))
-    results = f"{run}/results"
-    _closed(spark, tables_dir, EVENTS, "events", run, to_json=True, out=f"{results}/source=events",
-            sql=jobs.EVENT_KEYS_SQL)
-    _closed(spark, tables_dir, ACTIVITY, "spend", run, to_json=True, out=f"{results}/source=activity",
-            sql=jobs.PURCHASE_AMOUNTS_SQL)
-    msgs = read_topic(spark, results)
-    return msgs.select(F.from_json("value", METRIC_FIELDS, {"timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSS]"})
-                       .alias("m")).select("m.*")
+    events, activity, results = _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY), TopicSink(RESULTS_TOPIC, f"{run}/results")
+    for _ in range(2):  # the topics, then what marks their ends
+        runner.run_all(jobs.windowed_metrics_job(spark, events, activity, results, f"{run}/checkpoint", f"{run}/end"))
+        jobs.end_input(spark, f"{run}/end/events", events)
+        jobs.end_input(spark, f"{run}/end/spend", activity)
+    return _published(spark, results)
 
 
 def _all_published(query, since: datetime, width: timedelta) -> bool:
@@ -184,27 +176,22 @@ def _all_published(query, since: datetime, width: timedelta) -> bool:
         and moment(steps[-1].eventTime["watermark"]) >= last + width
 
 
-def _live(spark, tables_dir, run) -> DataFrame:
+def _live(spark: SparkSession, tables_dir: str, run: str, out: str | TopicSink) -> None:
     since = datetime.now(timezone.utc)
-    queries = jobs.live_windowed_metrics_job(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY),
-                                             f"{run}/out", f"{run}/checkpoint")
-    try:
-        while all(q.isActive for q in queries) and not all(_all_published(q, since, timedelta(seconds=10)) for q in queries):
-            time.sleep(0.5)
-    finally:
-        for q in queries:
-            runner.stop_between_batches(q)
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
-    return spark.read.parquet(f"{run}/out").drop("batch_id", "source")
+    queries = jobs.live_windowed_metrics_job(spark, _src(tables_dir, EVENTS), _src(tables_dir, ACTIVITY), out, f"{run}/checkpoint")
+    runner.run_all(queries, until=lambda: all(_all_published(q, since, timedelta(seconds=10)) for q in queries))
 
 
 def live_windowed_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both metrics in 10-second processing-time windows closed by the clock, until the whole topic is counted."""
-    return _live(spark, tables_dir, scratch_path(spark, "live-windowed-metrics"))
+    """Both metrics in 10-second processing-time windows, published as JSON as the clock closes them, until all is counted."""
+    run = scratch_path(spark, "live-windowed-metrics")
+    results = TopicSink(RESULTS_TOPIC, f"{run}/results")
+    _live(spark, tables_dir, run, results)
+    return _published(spark, results)
 
 
 def proc_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records stamped with processing time in 10-second windows that close while input is idle."""
-    return _live(spark, tables_dir, scratch_path(spark, "proc-time-windows"))
+    """Records stamped with processing time in a table of 10-second windows that close while input is idle."""
+    run = scratch_path(spark, "proc-time-windows")
+    _live(spark, tables_dir, run, f"{run}/out")
+    return spark.read.parquet(f"{run}/out").drop("batch_id", "source")

@@ -1,102 +1,61 @@
-"""Per-key running state for changelogs: one output row per input row, surviving restarts.
+"""Exact spend per user in streaming state.
 
-``applyInPandasWithState`` keeps one small state row per key in the checkpointed state store:
-the count so far, or the exact spend so far as a scaled integer (the value times ``2**1152``,
-written as decimal text), so a running total is exact and rounded once per output row. Within a
-micro-batch a key's rows are applied in ``(partition, offset)`` order. A key's rows of one
-micro-batch meet in one task, so the trigger size bounds that group.
+``applyInPandasWithState`` keeps one small row per user in the checkpointed state store: the exact total so far, as the
+text of an ``ExactTotal``. Each task first adds up its own purchases, so the state sees one row per user and task,
+however many purchases a user makes.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-SCALE_BITS = 1152
+from ..functions.exact import ExactTotal
 
+USERS_HELD = 100_000  # totals that a task keeps before it hands them on
 
-def _scaled(x: float) -> int:
-    num, den = float(x).as_integer_ratio()
-    return num * ((1 << SCALE_BITS) // den)
 
+def partial_totals(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, part)``: exact sums of ``value`` per key within each task, as texts of ``ExactTotal``."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict = defaultdict(ExactTotal)
 
-def _nearest(n: int) -> float:
-    try:
-        return n / (1 << SCALE_BITS)
-    except OverflowError:
-        return math.inf if n > 0 else -math.inf
+        def handed_on() -> pa.RecordBatch:
+            found = pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()),
+                                                pa.array([t.text() for t in totals.values()], pa.string())], [key, "part"])
+            totals.clear()
+            return found
 
+        for batch in batches:
+            for k, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[k].add(x)
+            if len(totals) > USERS_HELD:
+                yield handed_on()
+        yield handed_on()
 
-def _ordered(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    parts = list(pdfs)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(pdf) < 2:
-        return pdf
-    order = np.lexsort((pdf["offset"].to_numpy(), pdf["partition"].to_numpy()))
-    return pdf.take(order)
+    return rows.select(key, value).mapInArrow(add_up, f"{key} STRING, part STRING")
 
 
-def _count_rows(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Counts may be handed out in any order, so chunks are numbered as they come and a hot key
-    # never needs its rows in memory at once.
-    n = int(state.get[0]) if state.exists else 0
-    for pdf in pdfs:
-        counts = n + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-        n += len(pdf)
-        yield pdf.assign(count=counts)
-    state.update((n,))
-
-
-def _sum_rows(value: str, out: str):
-    def apply(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _ordered(pdfs)
-        total = int(state.get[0]) if state.exists else 0
-        totals = np.empty(len(pdf), dtype="float64")
-        for i, x in enumerate(pdf[value].tolist()):
-            if x is not None and math.isfinite(x):
-                total += _scaled(x)
-            totals[i] = _nearest(total)
-        state.update((str(total),))
-        pdf[out] = totals
-        yield pdf
-    return apply
-
-
-def running_count_stream(rows: DataFrame, key: str, out_schema: str) -> DataFrame:
-    """Each row with ``count`` = rows of its key so far; ``out_schema`` = input columns + ``count BIGINT``."""
-    return rows.groupBy(key).applyInPandasWithState(
-        _count_rows, out_schema, "n LONG", "append", GroupStateTimeout.NoTimeout)
-
-
-def running_sum_stream(rows: DataFrame, key: str, value: str, out: str, out_schema: str) -> DataFrame:
-    """Each row with ``out`` = exact sum of ``value`` over its key's rows so far, as a double."""
-    return rows.groupBy(key).applyInPandasWithState(
-        _sum_rows(value, out), out_schema, "total STRING", "append", GroupStateTimeout.NoTimeout)
-
-
-def _total_per_batch(key_name: str, value: str, out: str):
+def _total_per_batch(key_name: str, out: str):
     def apply(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.exists
-        before = int(state.get[0]) if seen else 0
-        total = before
+        before = state.get[0] if state.exists else None
+        total = ExactTotal(before)
         for pdf in pdfs:
-            for x in pdf[value].tolist():
-                if x is not None and math.isfinite(x):
-                    total += _scaled(x)
-        state.update((str(total),))
+            for part in pdf["part"]:
+                total.merge(part)
+        state.update((total.text(),))
         # A key's first rows always produce a row; later ones only when its total moved.
-        if not seen or total != before:
-            yield pd.DataFrame({key_name: [key[0]], out: [_nearest(total)]})
+        if before is None or total.value() != ExactTotal(before).value():
+            yield pd.DataFrame({key_name: [key[0]], out: [total.value()]})
     return apply
 
 
 def running_total_stream(rows: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """One row per key whose total a micro-batch changed (or first saw), with its exact total so far."""
-    return rows.groupBy(key).applyInPandasWithState(
-        _total_per_batch(key, value, out), f"{key} STRING, {out} DOUBLE", "total STRING", "append",
-        GroupStateTimeout.NoTimeout)
+    return partial_totals(rows, key, value).groupBy(key).applyInPandasWithState(
+        _total_per_batch(key, out), f"{key} STRING, {out} DOUBLE", "total STRING", "append", GroupStateTimeout.NoTimeout)

@@ -1,4 +1,4 @@
-"""Blocked running totals give the same rows whatever the block size and partition count."""
+"""Running totals give the same rows whatever the block size and partition count."""
 
 import os
 from collections import Counter
@@ -12,7 +12,7 @@ def _changelogs(spark, tables, block_size):
     events = batch._classified_events(spark, tables).select("partition", "offset", "event_type")
     counts = changelog.running_count_changelog(events, "event_type", ["partition", "offset"], "count", block_size)
     buys = batch._purchases(spark, tables).select("partition", "offset", "user_id", "amount")
-    sums = changelog.running_sum_changelog(buys, "user_id", ["partition", "offset"], "amount", "total", block_size)
+    sums = changelog.running_sum_changelog(buys, "user_id", ["partition", "offset"], "amount", "total")
     late = changelog.running_max_before(
         batch.topic_records(spark, tables, "event_messages").select("topic", "partition", "offset", "timestamp")
         .dropDuplicates(["partition", "offset"]), "partition", ["offset"], "timestamp", "before", block_size)

@@ -35,8 +35,12 @@ def test_parsing_is_not_copied_into_filters(spark, data_root):
     """A filter on a parse result placed before the dedupe would be pushed below the parsing
     projection and parse every value a second time; the parse lives in one projection only."""
     d = os.path.join(data_root, "sf0.001")
+
+    def rejected_activity(spark, tables):
+        return batch._classified_activity(spark, tables).where("reason IS NOT NULL")
+
     for fn in (batch.user_events_table, batch.user_activity_table, batch.purchases, batch.purchase_line_amounts,
-               batch.windowed_user_spend, batch.quarantine_activity_messages):
+               batch.windowed_user_spend, rejected_activity):
         nodes = [line for line in _plan(fn(spark, d)).splitlines() if "parseJson" in line]
         assert nodes and all(re.match(r"^[\s:+-]*Project ", line) for line in nodes), fn.__name__
         assert len(nodes) == 1, fn.__name__
@@ -48,8 +52,15 @@ def test_reconciliations_read_their_topic_once(spark, data_root):
         assert _plan(fn(spark, d)).count("FileScan") == 1, fn.__name__
 
 
+# Modules that read rows into the program: buckets and slots of a keyed table, whose number is fixed.
+BOUNDED_READS = {"streaming/tables.py"}
+
+
 def test_library_never_collects():
+    """The optional text operators state the bounds of what they read where they read it."""
     root = pathlib.Path(__file__).resolve().parent.parent / "shopstream"
     for path in root.rglob("*.py"):
-        text = path.read_text()
-        assert ".collect(" not in text and ".toPandas(" not in text, path.name
+        text, name = path.read_text(), path.relative_to(root).as_posix()
+        assert ".collect(" not in text and ".toPandas(" not in text, name
+        if name not in BOUNDED_READS and not name.startswith("llm/"):
+            assert ".toArrow(" not in text and ".toLocalIterator(" not in text, name
