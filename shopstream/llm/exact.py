@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import ROW, read_table, stage, with_row_keys
+from shopstream.llm.common import ROW, apart_from, read_table, stage, with_row_keys
 from shopstream.session import STATE_CONF, scratch_path
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -113,6 +113,9 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the exact copies of documents that stay."""
-    keyed = stage(with_row_keys(docs), "exact-rows")
-    gone = _find_copies(keyed).filter("NOT kept").select(ROW)
-    return keyed.join(gone.hint("shuffle_hash"), ROW, "left_anti").select(*docs.columns)
+    def drop(rows: DataFrame) -> DataFrame:
+        keyed = stage(with_row_keys(rows), "exact-rows")
+        gone = _find_copies(keyed).filter("NOT kept").select(ROW)
+        return keyed.join(gone.hint("shuffle_hash"), ROW, "left_anti")
+
+    return apart_from(docs, ["doc_id", "text"], drop)

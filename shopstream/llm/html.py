@@ -2,8 +2,8 @@
 
 Pages are parsed into blocks of text. Every block-level element gets a hash over its whole subtree; Spark
 counts on how many pages of a host each subtree occurs, and subtrees that recur on most of them (menus,
-notices, subscription boxes, whatever they are called) are deleted with all they contain. Parts whose
-markup names their role go first.
+notices, subscription boxes, whatever they are called) are deleted with all they contain. All parts of a page
+count for this, those too whose markup gives away that they are no article text.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from shopstream.llm.common import read_table, stage
 TEMPLATE_SHARE = 0.5  # of a host's different pages
 TEMPLATE_PAGES = 10
 
-# Elements that never hold article text.
-SKIPPED = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
-           "textarea", "iframe", "svg", "object", "dialog", "menu"}
+# Elements without text to read, and elements that are never part of an article.
+MUTE = {"head", "script", "style", "noscript", "template", "iframe", "svg", "object", "select", "textarea", "button"}
+OUTSIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div",
           "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
@@ -33,18 +33,23 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "html", "select", "blockquote"}
-# Words in class, id or role that name parts outside the article.
-ROLES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|popup|modal|"
-                   r"newsletter|subscribe|share|social|sidebar|menu|navbar|navigation|breadcrumbs?|footer|masthead|"
-                   r"comments?|disqus|replies|related|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Classes, ids and roles of parts outside the article. A name has to match as a whole: "sidebar-left", but not
+# "related-work" or "Social_history". Within a marked article only adverts and reader comments count.
+_PARTS = r"(?:[-_](?:box|bar|list|area|block|section|container|wrapper|widget|inner|outer|left|right|top|bottom|slot|unit|thread|\d+))*"
+ADDED = re.compile(r"(?:ads?|adverts?|advertisement|sponsored|comments?|reader-comments|user-comments|disqus)" + _PARTS, re.I)
+ROLES = re.compile(r"(?:ads?|adverts?|advertisement|sponsored|sponsors?|banner|promo|cookies?|cookie-(?:notice|consent|banner)|"
+                   r"consent|notice|popup|modal|newsletter|subscribe|share|social|social-(?:links|media|share)|sidebar|menu|"
+                   r"(?:main|site|top)-(?:menu|nav|header|footer)|nav|navbar|navigation|breadcrumbs?|footer|masthead|comments?|"
+                   r"(?:reader|user)-comments|disqus|replies|related-(?:posts|articles|links|stories)|complementary|contentinfo)"
+                   + _PARTS, re.I)
 SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "skipped", "article", "digest", "hash")
+    __slots__ = ("tag", "mute", "outside", "article", "digest", "hash")
 
-    def __init__(self, tag: str, skipped: bool, article: bool):
-        self.tag, self.skipped, self.article = tag, skipped, article
+    def __init__(self, tag: str, mute: bool, outside: bool, article: bool):
+        self.tag, self.mute, self.outside, self.article = tag, mute, outside, article
         self.digest, self.hash = xxhash.xxh64(tag), 0
 
 
@@ -53,7 +58,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False)]
+        self.open = [_Element("", False, False, False)]
         self.text: list[str] = []
         self.blocks: list[tuple[str, list[_Element]]] = []
 
@@ -86,12 +91,13 @@ class _Page(HTMLParser):
             self.end({"p"}, CONTAINERS | {"td", "th", "li"})
             self.end(ENDS.get(tag, set()), CONTAINERS - {"div"} if tag == "li" else CONTAINERS)
             self.flush()
-        above, named = self.open[-1], " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        above, names = self.open[-1], " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).split()
+        roles = ADDED if above.article else ROLES
+        named = tag not in ("html", "body", "main", "article") and any(map(roles.fullmatch, names))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        site_header = tag == "header" and not above.article
-        skipped = above.skipped or tag in SKIPPED or site_header or hidden or (
-            tag not in ("html", "body") and bool(named and ROLES.search(named)))
-        self.open.append(_Element(tag, skipped, above.article or not skipped and tag in ("article", "main")))
+        outside = above.outside or tag in OUTSIDE or tag == "header" and not above.article or named and tag in BLOCKS
+        mute = above.mute or tag in MUTE or hidden or named and tag not in BLOCKS
+        self.open.append(_Element(tag, mute, outside, above.article or not (mute or outside) and tag in ("article", "main")))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -102,12 +108,12 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.open[-1].digest.update(data.encode("utf-8", "replace"))
-        if not self.open[-1].skipped:
+        if not self.open[-1].mute:
             self.text.append(data)
 
 
-def parse_page(html: str) -> tuple[int, list[dict]]:
-    """Hash of the page's text, and its blocks outside skipped parts: text and the hashes of the subtrees around it.
+def parse_page(html: str) -> tuple[int, list[int], list[dict]]:
+    """Hash of the page's text, hashes of all its subtrees with text, and its blocks: text and the subtrees around it.
 
     Where a page marks its article, only blocks in it count. Scripts, menus and adverts take no part in the hash, as
     they differ between copies of one article.
@@ -118,17 +124,19 @@ def parse_page(html: str) -> tuple[int, list[dict]]:
     page.flush()
     while len(page.open) > 1:
         page.pop()
-    marked = any(around[-1].article for _, around in page.blocks if around)
+    subtrees = {e.hash for _, around in page.blocks for e in around if e.tag not in ("html", "body")}
+    inside = [(text, around) for text, around in page.blocks if not around or not around[-1].outside]
+    marked = any(around[-1].article for _, around in inside if around)
     blocks = [{"text": text, "around": [e.hash for e in around if e.tag not in ("html", "body")]}
-              for text, around in page.blocks if not marked or around and around[-1].article]
+              for text, around in inside if not marked or around and around[-1].article]
     content = "\n".join(block["text"] for block in blocks)
-    return xxhash.xxh64_intdigest(content.encode("utf-8", "replace")) - (1 << 63), blocks
+    return xxhash.xxh64_intdigest(content.encode("utf-8", "replace")) - (1 << 63), list(subtrees), blocks
 
 
 def _parsed(html: str) -> Column:
-    @F.pandas_udf("page long, blocks array<struct<text: string, around: array<long>>>")
+    @F.pandas_udf("page long, subtrees array<long>, blocks array<struct<text: string, around: array<long>>>")
     def parse(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([parse_page(page or "") for page in pages], columns=["page", "blocks"])
+        return pd.DataFrame([parse_page(page or "") for page in pages], columns=["page", "subtrees", "blocks"])
 
     return parse(html)
 
@@ -138,7 +146,7 @@ def site_templates(parsed: DataFrame) -> DataFrame:
 
     A subtree has to be on half of the pages, so a host's list is never longer than two pages' elements.
     """
-    pages = parsed.select("host", "parsed.page", F.array_distinct(F.flatten("parsed.blocks.around")).alias("subtrees")) \
+    pages = parsed.select("host", "parsed.page", "parsed.subtrees") \
         .dropDuplicates(["host", "page"])
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
     return pages.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count() \
@@ -156,7 +164,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]+://(?:[^@/?#]*@)?([^:/?#]*)", 1), F.lit("")))
     parsed = stage(pages.select("page_id", "url", host.alias("host"), _parsed("html").alias("parsed")), "html-blocks")
     kept = F.filter("parsed.blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], "template"), F.lit(False)))
-    return parsed.join(site_templates(parsed), "host", "left").select(
+    # Written first, so that Spark knows how small they are, and leaves the pages' text where it is.
+    templates = stage(site_templates(parsed), "html-templates")
+    return parsed.join(templates, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import read_table, stage
+from shopstream.llm.common import apart_from, read_table, stage
 
 FALSE_REJECTION = 0.02  # share of good documents of a language that all rules together may reject
 ERROR = 0.05  # probability that any of the guarantees fails
@@ -155,6 +155,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
-    narrow = stage(docs.select("doc_id", "lang", text_stats("text").alias("stats")), "quality-stats")
-    judged = judge(docs.withColumn("stats", text_stats("text")), *fit_cutoffs(narrow, labels))
-    return judged.filter("kept").select(*docs.columns)
+    def keep(rows: DataFrame) -> DataFrame:
+        narrow = stage(rows.select("doc_id", "lang", text_stats("text").alias("stats")), "quality-stats")
+        return judge(rows.withColumn("stats", text_stats("text")), *fit_cutoffs(narrow, labels)).filter("kept")
+
+    return apart_from(docs, ["doc_id", "text", "lang"], keep)

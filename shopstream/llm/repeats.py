@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import read_table, stage, utf8
+from shopstream.llm.common import Scratch, apart_from, read_table, utf8
 
 MATCH = 400  # bytes
 PIECE = 200  # bytes of the short strings that name a suffix
@@ -176,14 +176,16 @@ def _compare(texts: DataFrame, match: int) -> DataFrame:
 
 def repeated_suffixes(docs: DataFrame, match: int, piece: int) -> DataFrame:
     """doc_id, mark, first, n: stretches of suffixes of ``docs`` (doc_id, mark, content) with a match elsewhere."""
-    runs = stage(_runs(docs, match, piece), "suffix-runs")
+    scratch = Scratch(docs.sparkSession, "suffixes")
+    runs = scratch.write(_runs(docs, match, piece), "runs")
     shared = runs.groupBy("name").agg(F.count("*").alias("runs"), F.bool_or("again").alias("twice")) \
         .filter("runs > 1 OR twice").select("name")
-    runs = stage(runs.join(shared, "name", "left_semi"), "suffix-shared-runs")
+    runs = scratch.write(runs.join(shared, "name", "left_semi"), "shared")
+    scratch.drop("runs")
     texts = runs.groupBy("name", "text", "n").agg(
         F.count("*").alias("copies"), F.bool_or("again").alias("again"),
         F.min(F.struct("doc_id", "mark", "first")).alias("at"))
-    texts = stage(texts, "suffix-texts")
+    texts = scratch.write(texts, "texts")
     open_names = texts.groupBy("name").agg(F.count("*").alias("texts"), F.bool_or("again").alias("twice")) \
         .filter("texts > 1 OR twice").select("name", F.ceil(F.col("texts") / TEXTS_A_TASK).cast("int").alias("shares"))
     wanted = texts.join(open_names, "name").groupBy("at.doc_id", "at.mark").agg(
@@ -196,8 +198,10 @@ def repeated_suffixes(docs: DataFrame, match: int, piece: int) -> DataFrame:
         .repartition("name", "share")
     partly = _compare(bodies, match)
     whole = texts.filter("copies > 1").select("name", "text", F.lit(0).cast("long").alias("shift"), F.col("n").alias("length"))
-    return runs.join(whole.unionByName(partly), ["name", "text"]).select(
-        "doc_id", "mark", (F.col("first") + F.col("shift")).alias("first"), F.col("length").alias("n"))
+    spans = scratch.write(runs.join(whole.unionByName(partly), ["name", "text"]).select(
+        "doc_id", "mark", (F.col("first") + F.col("shift")).alias("first"), F.col("length").alias("n")), "spans")
+    scratch.drop("shared", "texts")
+    return spans
 
 
 def _cut(content: bytes, spans: list | None, match: int) -> tuple[bytes, int, int]:
@@ -246,8 +250,10 @@ def remove_repeats(docs: DataFrame, match: int = MATCH, piece: int = PIECE, word
     spans = repeated_suffixes(marked.select("doc_id", "mark", utf8("text").alias("content")), match, piece) \
         .withColumn("by_word", F.lit(False))
     if words:
-        coded = stage(marked.select("doc_id", "mark", _word_codes("text").alias("content")), "word-codes")
+        scratch = Scratch(docs.sparkSession, "word-codes")
+        coded = scratch.write(marked.select("doc_id", "mark", _word_codes("text").alias("content")), "codes")
         spans = spans.unionByName(repeated_suffixes(coded, CODE * words, CODE * (words // 2)).withColumn("by_word", F.lit(True)))
+        scratch.drop("codes")
     spans = spans.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("first", "n", "by_word")).alias("spans"))
 
     def cut_one(content: bytes, spans: list | None) -> tuple[bytes, int, int]:
@@ -268,10 +274,11 @@ def remove_repeats(docs: DataFrame, match: int = MATCH, piece: int = PIECE, word
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     return remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - F.col("n_removed")).alias("kept_bytes"))
 
 
 def cut_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages, also those of ``words`` words, cut out; a character cut in half becomes U+FFFD."""
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return remove_repeats(docs, words=words).withColumn("text", text).select(*docs.columns)
+    return apart_from(docs, ["doc_id", "text"], lambda rows: remove_repeats(rows, words=words).withColumn("text", text))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.common import ROW, read_table, stage, with_row_keys
+from shopstream.llm.common import ROW, apart_from, read_table, stage, with_row_keys
 from shopstream.llm.components import smallest_reachable
 
 SHINGLE, DISTANCE, SEED = 4, 4, 42
@@ -214,6 +214,9 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row, that with the smallest id, of each near-duplicate group."""
-    keyed = stage(with_row_keys(docs), "near-duplicate-rows")
-    gone = _near_duplicates(keyed).filter("NOT kept").select(ROW)
-    return keyed.join(gone.hint("shuffle_hash"), ROW, "left_anti").select(*docs.columns)
+    def drop(rows: DataFrame) -> DataFrame:
+        keyed = stage(with_row_keys(rows), "near-duplicate-rows")
+        gone = _near_duplicates(keyed).filter("NOT kept").select(ROW)
+        return keyed.join(gone.hint("shuffle_hash"), ROW, "left_anti")
+
+    return apart_from(docs, ["doc_id", "text"], drop)

@@ -28,12 +28,14 @@ RECORD = ("page_id long, record_type string, target_uri string, payload_digest s
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """page_id and refers_to of every page whose payload another page with a smaller id has, too."""
-    heads = stage(pages.select("page_id", F.sha2("payload", 256).alias("digest"))
-                  .filter(F.octet_length("payload") >= least_bytes), "warc-heads")
+    """page_id, digest and refers_to of every page (page_id, payload, digest) whose payload one with a smaller id has, too.
+
+    Repeated rows give one.
+    """
+    heads = stage(pages.filter(F.octet_length("payload") >= least_bytes).select("page_id", "digest"), "warc-heads")
     originals = heads.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")) \
         .filter("n > 1").drop("n")
-    return heads.join(originals, "digest").filter("page_id != refers_to").select("page_id", "refers_to")
+    return heads.distinct().join(originals, "digest").filter("page_id != refers_to")
 
 
 def _record() -> F.Column:
@@ -47,10 +49,10 @@ def _record() -> F.Column:
     return F.concat(
         F.lit("WARC/1.1\r\n"),
         head("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        head("WARC-Record-ID", urn(F.coalesce("page_id", F.lit("")))),
+        head("WARC-Record-ID", urn(F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
         head("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         head("WARC-Target-URI", uri),
-        head("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256))),
+        head("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         F.when(revisit, F.concat(head("WARC-Profile", F.lit(PROFILE)), head("WARC-Refers-To", urn(F.col("refers_to")))))
         .otherwise(""),
         head("Content-Type", F.lit("application/http;msgtype=response")),
@@ -63,8 +65,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARE
 
     A null html is an empty payload, a null url an empty address. Pages without an id are stored whole.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
-    records = pages.join(resolve_revisits(pages, least_bytes), "page_id", "left").select(_record().alias("value"))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")) \
+        .withColumn("digest", F.sha2("payload", 256))
+    records = pages.join(resolve_revisits(pages, least_bytes), ["page_id", "digest"], "left").select(_record().alias("value"))
     records.write.option("lineSep", RECORD_END).option("compression", "gzip") \
         .option("maxRecordsPerFile", ROWS_A_FILE).text(folder)
 
