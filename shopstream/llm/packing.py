@@ -20,7 +20,7 @@ from shopstream.llm.words import slices
 
 MAX_TOKENS = 4096
 END_OF_DOCUMENT = 2
-CHUNK_BYTES = 32_000_000  # text tokenized at a time
+CHUNK_BYTES = 4_000_000  # text tokenized at a time
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("doc_tokens", pa.int64()), ("token_ids", pa.binary())])

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from shopstream.llm.words import split_words
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 WORD_END = b"\xff"  # never part of UTF-8 text
 # Words of ASCII and accented Latin letters: lower-casing maps them letter by letter, and Unicode
 # composition leaves them as they are. Other words take the tokenizer's own, slower way.
