@@ -26,7 +26,7 @@ END = "\n"  # closes every document; never part of a word
 CLASSES, CLASS_WORDS, OPEN_CLASSES = 32, 32, 32
 TABLE_WORDS = 200_000  # words whose counts travel to the tasks
 FOLDS, HELD_OUT = 10, 0
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 12_000_000
 
 
 def fold(doc_id: str = "doc_id") -> Column:
