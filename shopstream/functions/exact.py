@@ -4,13 +4,13 @@ A plain double ``SUM`` depends on the order in which partial sums meet, so total
 with partitioning and batching. Here every finite double is split exactly into signed integer
 *limbs*: ``x = sum(p_k * 2**(24*k))`` with ``|p_k| < 2**24``. Limb sums are ordinary ``bigint``
 sums, so they aggregate exactly, in any order, with Spark's partial (map-side) aggregation. Only
-the final per-group combination, at most a few dozen limbs per group, runs as a small vectorised
+the final per-group combination, at most a few dozen rows per group, runs as a small vectorised
 Python helper that adds them as big integers and divides once, which Python rounds correctly.
 
-Every finite double has its bits between ``2**-1074`` and ``2**1023``, so limb indices run from
-``LIMB_LOW`` to ``LIMB_HIGH``. A value's 53 significant bits touch at most four consecutive limbs;
-five are taken from a base derived from ``log2`` so that a one-off error in the estimate is
-harmless. Scaling by a power of two, ``%`` and ``floor`` on these magnitudes are exact.
+A value's 53 significant bits touch at most four consecutive limbs; five are taken, side by side in
+one row, from a base derived from ``log2``, so that a one-off error in the estimate is harmless. Sums
+are kept per base. Amounts of similar size share one, so a group usually needs a single row. Scaling
+by a power of two, ``%`` and ``floor`` on these magnitudes are exact.
 """
 
 from __future__ import annotations
@@ -23,17 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LIMB_BITS = 24
-LIMB_LOW = -48
-LIMB_HIGH = 43
-LIMB_COUNT = LIMB_HIGH - LIMB_LOW + 1
+LIMB_LOW = -48  # no double has bits below this limb
 SPAN = 5
 
-# Codes of the bookkeeping entries that travel with the limbs of a group.
-META_ROWS = 1000      # one per input row, so groups of NULLs still appear
-META_VALUES = 1001    # non-NULL values
-META_NAN = 1002
-META_POS_INF = 1003
-META_NEG_INF = 1004
+BASE = "_limb"
+LIMBS = [f"_limb_{j}" for j in range(SPAN)]
+VALUES, NANS, HIGHS, LOWS = "_values", "_nans", "_highs", "_lows"  # non-NULL values; NaN and infinities among them
+SUMMED = [*LIMBS, VALUES, NANS, HIGHS, LOWS]
 
 _SHIFT = -LIMB_LOW * LIMB_BITS  # makes every limb weight a whole power of two
 
@@ -53,50 +49,46 @@ def _piece(a: Column, k: Column) -> Column:
     return F.floor(scaled % F.lit(float(2 ** LIMB_BITS))).cast("long")
 
 
-def limb_entries(x: Column) -> Column:
-    """``array<struct<k:int, p:bigint>>`` of a double's non-zero limbs plus bookkeeping entries."""
-    a = F.abs(x)
+def exact_parts(x: Column) -> list[Column]:
+    """The columns that an exact sum of ``x`` adds up (``SUMMED``) and the base limb that they belong to."""
+    a, base = F.abs(x), _base_limb(F.abs(x))
     sign = F.when(x < 0, F.lit(-1)).otherwise(F.lit(1)).cast("long")
-    base = _base_limb(a)
-    limbs = [
-        F.struct((base + j).alias("k"), (sign * _piece(a, base + j)).alias("p"))
-        for j in range(SPAN)
-    ]
-    finite_nonzero = _finite(x) & (x != 0)
-    limb_array = F.when(finite_nonzero, F.array(*limbs)).otherwise(
-        F.array().cast("array<struct<k:int,p:bigint>>"))
-    limb_array = F.filter(limb_array, lambda e: e["p"] != 0)
-
-    def meta(code: int, cond: Column) -> Column:
-        return F.struct(F.lit(code).alias("k"), F.when(cond, 1).otherwise(0).cast("long").alias("p"))
-
-    metas = F.array(
-        meta(META_ROWS, F.lit(True)),
-        meta(META_VALUES, x.isNotNull()),
-        meta(META_NAN, x.isNotNull() & F.isnan(x)),
-        meta(META_POS_INF, x == F.lit(float("inf"))),
-        meta(META_NEG_INF, x == F.lit(float("-inf"))),
-    )
-    metas = F.filter(metas, lambda e: (e["p"] != 0) | (e["k"] == META_ROWS))
-    return F.concat(limb_array, metas)
-
-
-def _combine(entries) -> float | None:
-    meta = {META_VALUES: 0, META_NAN: 0, META_POS_INF: 0, META_NEG_INF: 0}
-    total = 0
-    for e in entries:
-        k, p = int(e["k"]), int(e["s"])
-        if k >= META_ROWS:
-            meta[k] = meta.get(k, 0) + p
-        elif p:
-            total += p << (k * LIMB_BITS + _SHIFT)
-    if meta[META_VALUES] == 0:
+    split = F.coalesce(_finite(x) & (x != 0), F.lit(False))
+
+    def one_if(cond: Column, name: str) -> Column:
+        return F.when(cond, 1).otherwise(0).cast("long").alias(name)
+
+    return [F.when(split, base).alias(BASE),
+            *[F.when(split, sign * _piece(a, base + j)).otherwise(F.lit(0).cast("long")).alias(c) for j, c in enumerate(LIMBS)],
+            one_if(x.isNotNull(), VALUES), one_if(F.isnan(x), NANS),
+            one_if(x == F.lit(float("inf")), HIGHS), one_if(x == F.lit(float("-inf")), LOWS)]
+
+
+def part_sums() -> list[Column]:
+    """Aggregates over rows with ``exact_parts``; group by ``BASE`` besides the keys."""
+    return [F.sum(c).alias(c) for c in SUMMED]
+
+
+def collected_parts() -> Column:
+    """Aggregate that brings a key's sums per base together, at most a few dozen, for ``parts_to_double``."""
+    return F.collect_list(F.array(F.coalesce(BASE, F.lit(0)).cast("long"), *SUMMED))
+
+
+def _combine(sums) -> float | None:
+    total = values = nans = highs = lows = 0
+    for row in sums:
+        base, *limbs, n, nan, high, low = row.tolist()
+        values, nans, highs, lows = values + n, nans + nan, highs + high, lows + low
+        for k, limb in enumerate(limbs, base):
+            if limb:
+                total += limb << (k * LIMB_BITS + _SHIFT)
+    if values == 0:
         return None
-    if meta[META_NAN] or (meta[META_POS_INF] and meta[META_NEG_INF]):
+    if nans or (highs and lows):
         return float("nan")
-    if meta[META_POS_INF]:
+    if highs:
         return float("inf")
-    if meta[META_NEG_INF]:
+    if lows:
         return float("-inf")
     try:
         return total / (1 << _SHIFT)
@@ -105,9 +97,9 @@ def _combine(entries) -> float | None:
 
 
 @F.pandas_udf(T.DoubleType())
-def limbs_to_double(entries: pd.Series) -> pd.Series:
-    """Nearest double to the exact value of summed limbs (``array<struct<k, s>>``)."""
-    return pd.Series([_combine(e) for e in entries], dtype="float64")
+def parts_to_double(sums: pd.Series) -> pd.Series:
+    """Nearest double to the exact value of collected sums."""
+    return pd.Series([_combine(s) for s in sums], dtype="float64")
 
 
 def exact_sum(df: DataFrame, keys: list[str], value: str, out: str, counts: list[str] | None = None) -> DataFrame:
@@ -115,16 +107,15 @@ def exact_sum(df: DataFrame, keys: list[str], value: str, out: str, counts: list
 
     NULL values are skipped and a group of only NULLs gives NULL; NaN, or infinities of both
     signs, give NaN; an infinity of one sign gives that infinity. Hot keys are harmless: the
-    first aggregate is partial per task and its rows are one per key and limb. ``counts`` are integer
+    first aggregate is partial per task and its rows are one per key and base. ``counts`` are integer
     columns to add up in the same pass.
     """
     counts = counts or []
-    exploded = df.select(*keys, *counts, F.inline(limb_entries(F.col(value).cast("double"))))
-    per_limb = exploded.groupBy(*keys, "k").agg(
-        F.sum("p").alias("s"), *[F.sum(F.when(F.col("k") == META_ROWS, F.col(c))).alias(c) for c in counts])
-    per_key = per_limb.groupBy(*keys).agg(F.collect_list(F.struct("k", "s")).alias("_limbs"),
-                                          *[F.sum(c).alias(c) for c in counts])
-    return per_key.select(*keys, *counts, limbs_to_double("_limbs").alias(out))
+    add_up = [F.sum(c).alias(c) for c in counts]
+    per_base = df.select(*keys, *counts, *exact_parts(F.col(value).cast("double"))) \
+        .groupBy(*keys, BASE).agg(*part_sums(), *add_up)
+    per_key = per_base.groupBy(*keys).agg(collected_parts().alias("_sums"), *add_up)
+    return per_key.select(*keys, *counts, parts_to_double("_sums").alias(out))
 
 
 class ExactTotal:

@@ -31,6 +31,7 @@ BAD_DETAILS = "bad_details"
 UNKNOWN = "unknown"
 PARSE_ERROR = "parse_error"
 PURCHASE = "purchase"
+PAGE_VIEW = "page_view"
 
 
 def _with_document(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -91,6 +92,16 @@ def shopping_actions(records: DataFrame, keep: list[str] | None = None) -> DataF
                        "details.quantity", line_amount().alias("amount"), "query", WELL_FORMED)
 
 
+def browsing_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed session events with their user and, for page views, the ``page``; other events have a NULL page."""
+    keep = keep or []
+    doc, metadata = F.col("_doc"), J.field(F.col("_doc"), "metadata")
+    viewed = (J.as_text(J.field(doc, "event_type")) == PAGE_VIEW) & J.is_object(J.kind(metadata))
+    return _with_document(records, keep).select(
+        *ID_COLUMNS, *keep, J.as_text(J.field(doc, "user_id")).alias("user_id"),
+        F.when(viewed, J.as_text(J.field(metadata, "page"))).alias("page"), doc.isNotNull().alias(WELL_FORMED))
+
+
 def well_formed_only(typed: DataFrame) -> DataFrame:
     """Keep rows of well-formed records; apply after copies have been removed."""
     return typed.where(F.col(WELL_FORMED)).drop(WELL_FORMED)

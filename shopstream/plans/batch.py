@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import metrics, parsing, shopping
+from ..operators import metrics, parsing, profile, shopping, visits
 from ..operators.changelog import running_count_changelog, running_max_before, running_sum_changelog
 from ..session import scratch_path, table_path
 from ..sources.topics import decode_records, distinct_records, read_topic_folder
@@ -268,7 +268,34 @@ def user_spend_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's visits over both topics, split by 30 minutes of inactivity."""
-    return shopping.user_visits(_typed_events_timed(spark, tables_dir), _actions(spark, tables_dir), ARRIVED_AT)
+    return visits.user_visits(_typed_events_timed(spark, tables_dir), _actions(spark, tables_dir), ARRIVED_AT)
+
+
+def page_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves from page to page in users' visits, with the pages where visits enter and end."""
+    views = distinct_records(parsing.browsing_events(topic_records(spark, tables_dir, EVENT_MESSAGES), keep=[ARRIVED_AT]))
+    return visits.page_flows(parsing.well_formed_only(views), _actions(spark, tables_dir), ARRIVED_AT)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought in the same visit, in at least two visits."""
+    return visits.bought_together(_typed_events_timed(spark, tables_dir), _actions(spark, tables_dir), ARRIVED_AT)
+
+
+def cart_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the products put in carts: bought, taken out or left, and how long buyers waited."""
+    return shopping.cart_conversion(_actions(spark, tables_dir), ARRIVED_AT)
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each first day came back on each later day."""
+    return shopping.user_retention(_typed_events_timed(spark, tables_dir), _actions(spark, tables_dir), ARRIVED_AT)
+
+
+def message_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that messages of both topics carry, with their JSON types and when each was seen."""
+    both = topic_records(spark, tables_dir, EVENT_MESSAGES).unionByName(topic_records(spark, tables_dir, ACTIVITY_MESSAGES))
+    return profile.field_profile(both, ARRIVED_AT)
 
 
 def search_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

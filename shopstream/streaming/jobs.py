@@ -17,9 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.exact import limb_entries, limbs_to_double
+from ..functions.exact import BASE, collected_parts, exact_parts, part_sums, parts_to_double
 from ..operators import encode, metrics, parsing
 from ..operators.changelog import running_count_changelog, running_sums
+from ..operators.shopping import ADD_TO_CART, CART_STEPS
 from ..schemas import EVENT_TYPE_COUNT, METRIC_ROW, USER_TOTAL_SPEND
 from ..sources.topics import (TopicSink, decode_records, distinct_records, read_topic_folder, read_topic_folder_stream,
                               read_topic_kafka)
@@ -251,9 +252,6 @@ def read_upsert_table(spark: SparkSession, table: str, keys: list[str]) -> DataF
 
 # -- open carts --------------------------------------------------------------------------------
 
-CART_STEPS = ["add_to_cart", "remove_from_cart", parsing.PURCHASE]
-
-
 def _cart_table(spark: SparkSession, table: str, buckets: int) -> KeyedTable:
     return KeyedTable(spark, table, ["user_id", "product"],
                       "user_id STRING, product STRING, added_at TIMESTAMP, price DOUBLE, quantity INT", buckets)
@@ -274,7 +272,7 @@ def open_carts_job(spark: SparkSession, source: str | TopicSource, table: str, c
 
     def write(batch: DataFrame, batch_id: int) -> None:
         carts.merge(batch.select("user_id", "product", "step.added_at", "step.price", "step.quantity",
-                                 (F.col("step.activity_type") != "add_to_cart").alias(DELETED)), this_batch(batch, batch_id))
+                                 (F.col("step.activity_type") != ADD_TO_CART).alias(DELETED)), this_batch(batch, batch_id))
 
     return [runner.start(latest, checkpoint, mode="update", sink=write, trigger=trigger)]
 
@@ -317,17 +315,16 @@ def closed_windows(keyed: DataFrame, marker: DataFrame, metric: str, width: str,
     """Windowed rows emitted once per window and key, when the watermark passes the window.
 
     ``keyed`` has ``metric_key``, ``amount`` and ``arrived_at``; marker rows (``real = 0``) only
-    move the watermark and never make a row of their own. For sums the state holds one bigint per
-    window, key and limb; all limbs of a window close together, so ``finish_windows`` can turn
+    move the watermark and never make a row of their own. For sums the state holds one row per
+    window, key and size of amounts; all rows of a window close together, so ``finish_windows`` can turn
     each micro-batch's output into metric rows.
     """
     rows = keyed.select("metric_key", "amount", ARRIVED_AT, F.lit(1).alias("real")).unionByName(marker)
     if summed:
-        entries = rows.select("metric_key", ARRIVED_AT, "real", F.inline(limb_entries(F.col("amount"))))
-        entries = entries.withColumn("p", F.when(F.col("real") == 1, F.col("p")).otherwise(F.lit(0).cast("long")))
-        return (entries.withWatermark(ARRIVED_AT, lateness)
-                .groupBy(F.window(ARRIVED_AT, width).alias("w"), "metric_key", "k")
-                .agg(F.sum("real").alias("_n"), F.sum("p").alias("s")))
+        parts = rows.select("metric_key", ARRIVED_AT, "real", *exact_parts(F.col("amount")))
+        return (parts.withWatermark(ARRIVED_AT, lateness)
+                .groupBy(F.window(ARRIVED_AT, width).alias("w"), "metric_key", BASE)
+                .agg(F.sum("real").alias("_n"), *part_sums()))
     agg = (rows.withWatermark(ARRIVED_AT, lateness).groupBy(F.window(ARRIVED_AT, width).alias("w"), "metric_key")
            .agg(F.sum("real").alias("_n")))
     return agg.where(F.col("_n") > 0).select(F.lit(metric).alias("metric"), "metric_key",
@@ -336,14 +333,14 @@ def closed_windows(keyed: DataFrame, marker: DataFrame, metric: str, width: str,
 
 
 def finish_windows(batch: DataFrame, metric: str) -> DataFrame:
-    """Metric rows from closed per-limb window sums (see ``closed_windows``)."""
-    if "k" not in batch.columns:
+    """Metric rows from the partial sums of closed windows (see ``closed_windows``)."""
+    if BASE not in batch.columns:
         return batch
     real = batch.groupBy("w", "metric_key").agg(
         F.sum("_n").alias("_n"),
-        F.collect_list(F.struct("k", "s")).alias("_limbs"))
+        collected_parts().alias("_sums"))
     return real.where(F.col("_n") > 0).select(F.lit(metric).alias("metric"), "metric_key",
-                                              limbs_to_double("_limbs").alias("metric_value"),
+                                              parts_to_double("_sums").alias("metric_value"),
                                               F.col("w.end").alias("updated_at"))
 
 
@@ -429,11 +426,10 @@ def proc_time_windows(keyed: DataFrame, heartbeat: DataFrame, metric: str, width
                                                     F.lit(None).cast("double").alias("amount"), F.lit(0).alias("real")))
     rows = stamped.unionByName(beats)
     if summed:
-        entries = rows.select("metric_key", "proc_time", "real", F.inline(limb_entries(F.col("amount"))))
-        entries = entries.withColumn("p", F.when(F.col("real") == 1, F.col("p")).otherwise(F.lit(0).cast("long")))
-        return (entries.withWatermark("proc_time", "0 seconds")
-                .groupBy(F.window("proc_time", width).alias("w"), "metric_key", "k")
-                .agg(F.sum("real").alias("_n"), F.sum("p").alias("s")))
+        parts = rows.select("metric_key", "proc_time", "real", *exact_parts(F.col("amount")))
+        return (parts.withWatermark("proc_time", "0 seconds")
+                .groupBy(F.window("proc_time", width).alias("w"), "metric_key", BASE)
+                .agg(F.sum("real").alias("_n"), *part_sums()))
     agg = (rows.withWatermark("proc_time", "0 seconds").groupBy(F.window("proc_time", width).alias("w"), "metric_key")
            .agg(F.sum("real").alias("_n")))
     return agg.where(F.col("_n") > 0).select(F.lit(metric).alias("metric"), "metric_key",

@@ -1,14 +1,19 @@
-"""Visits, search revenue, spend per product, open carts and the delivery audit against plain Python."""
+"""Visits, page flows, baskets, carts, searches, retention, field profile and the delivery audit against plain Python."""
 
+import json
 import os
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import combinations
+from statistics import median
 
 import brute
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.operators import profile
+from shopstream.operators import visits as visit_operators
 from shopstream.plans import batch
 from shopstream.streaming import jobs, queries, runner
 
@@ -57,30 +62,142 @@ def test_search_revenue(spark, tables, actions):
     _same({r.query: (r.searches, r.purchases, r.total_spend) for r in rows}, want)
 
 
-def test_user_visits(spark, tables, actions):
+@pytest.fixture(scope="module")
+def visits(tables, actions):
+    """Each visit as (user, steps): time, partition, offset, topic, page viewed, bought, product, amount."""
     steps = defaultdict(list)
-    for r in actions:
-        steps[r[4]].append((r[0], "activity", r[3] == "purchase", r[8]))
-    for _, value, at in brute.read_records(f"{tables}/event_messages.parquet").values():
+    for at, p, o, kind, user, product, _, _, amount, _ in actions:
+        steps[user].append((at, p, o, "activity", None, kind == "purchase", product, amount))
+    for (p, o), (_, value, at) in brute.read_records(f"{tables}/event_messages.parquet").items():
         if row := brute.typed_event(value):
-            steps[row[2]].append((at, "event", False, None))
+            metadata = brute.load_object(value).get("metadata")
+            page = brute.text_of(metadata.get("page")) if row[1] == "page_view" and isinstance(metadata, dict) else None
+            steps[row[2]].append((at, p, o, "event", page, False, None, None))
     steps.pop(None, None)
-    want = {}
+    found = []
     for user, rows in steps.items():
-        visits = []
-        for row in sorted(rows, key=lambda r: r[0]):
-            if not visits or row[0] - visits[-1][-1][0] > timedelta(minutes=30):
-                visits.append([])
-            visits[-1].append(row)
-        for v in visits:
-            kinds = Counter(r[1] for r in v)
-            want[user, v[0][0]] = (v[-1][0], kinds["event"], kinds["activity"], sum(r[2] for r in v),
-                                   brute.exact_total([r[3] for r in v if r[2]]))
+        last = None
+        for row in sorted(rows, key=lambda r: r[:3]):
+            if last is None or row[0] - last > timedelta(minutes=30):
+                found.append((user, []))
+            found[-1][1].append(row)
+            last = row[0]
+    return found
+
+
+def test_user_visits(spark, tables, visits):
+    want = {}
+    for user, v in visits:
+        kinds = Counter(r[3] for r in v)
+        want[user, v[0][0]] = (v[-1][0], kinds["event"], kinds["activity"], sum(r[5] for r in v),
+                               brute.exact_total([r[7] for r in v if r[5]]))
     rows = batch.user_visits(spark, tables).collect()
     assert len(rows) == len(want)
     _same({(r.user_id, r.visit_start): (r.visit_end, r.events, r.activities, r.purchases, r.spend) for r in rows}, want)
 
 
+def test_page_flows(spark, tables, visits):
+    want = Counter()
+    for _, v in visits:
+        pages = [r[4] for r in v if r[4] is not None]
+        if pages:
+            want.update(zip([None, *pages], [*pages, None]))
+    rows = batch.page_flows(spark, tables).collect()
+    assert want and {(r.from_page, r.to_page): r.moves for r in rows} == want and len(rows) == len(want)
+
+
+def _pairs(baskets):
+    each = Counter(p for b in baskets for p in b)
+    both = Counter(pair for b in baskets for pair in combinations(sorted(b), 2))
+    return {(a, b, n, each[a], each[b]) for (a, b), n in both.items() if n > 1}
+
+
+def test_bought_together(spark, tables, visits):
+    want = _pairs([{r[6] for r in v if r[5] and r[6] is not None} for _, v in visits])
+    rows = batch.bought_together(spark, tables).collect()
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+
+
+def test_baskets_of_all_sizes(spark):
+    """Made-up purchases: small baskets, repeated ones, and visits that buy nearly everything."""
+    baskets = [{"a", "b"}, {"a", "b"}, {"b", "c"}, {"a", "c", "d"}, {"e"}, set("abcdefgh"), set("abcdefg"), {"g", "h"}, {"h", "i"}]
+    rows = [(f"u{i % 3}", datetime(2026, 1, 1 + i), "purchase", p) for i, b in enumerate(baskets) for p in sorted(b)]
+    bought = spark.createDataFrame(rows, "user_id STRING, at TIMESTAMP, activity_type STRING, product STRING")
+    got = visit_operators.bought_together(bought.select("user_id", "at").limit(0), bought, "at").collect()
+    assert {tuple(r) for r in got} == _pairs(baskets) and len(got) == len(_pairs(baskets))
+
+
+def test_cart_conversion(spark, tables, actions):
+    carts, outcomes = defaultdict(list), defaultdict(list)
+    for at, _, _, kind, user, product, *_ in actions:
+        if kind in jobs.CART_STEPS and user is not None and product is not None:
+            if kind == "add_to_cart":
+                carts[user, product].append(at)
+            else:
+                outcomes[product] += [(kind, (at - added) / timedelta(minutes=1)) for added in carts.pop((user, product), [])]
+    for (_, product), added in carts.items():
+        outcomes[product] += [("open", None)] * len(added)
+    want = {}
+    for product, ends in outcomes.items():
+        if ends:
+            n, waits = Counter(kind for kind, _ in ends), [w for kind, w in ends if kind == "purchase"]
+            want[product] = (len(ends), n["purchase"], n["remove_from_cart"], n["open"], median(waits) if waits else None)
+    rows = {r.product: tuple(r)[1:] for r in batch.cart_conversion(spark, tables).collect()}
+    assert {k: v[:4] for k, v in rows.items()} == {k: v[:4] for k, v in want.items()}
+    assert {k: v[4] for k, v in rows.items()} == pytest.approx({k: v[4] for k, v in want.items()})
+
+
+def test_user_retention(spark, tables):
+    days = defaultdict(set)
+    for name, typed in (("event", brute.typed_event), ("activity", brute.typed_activity)):
+        for _, value, at in brute.read_records(f"{tables}/{name}_messages.parquet").values():
+            if (row := typed(value)) and row[2] is not None:
+                days[row[2]].add(at.date())
+    users = Counter(min(d) for d in days.values())
+    active = Counter((min(d), (day - min(d)).days) for d in days.values() for day in d)
+    rows = batch.user_retention(spark, tables).collect()
+    assert {tuple(r) for r in rows} == {(first, later, users[first], n) for (first, later), n in active.items()}
+    assert len(rows) == len(active)
+
+
+JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
+def _walk(members, above=""):
+    for name, value in members.items():
+        yield above + name, JSON_TYPES[type(value)]
+        if isinstance(value, dict):
+            yield from _walk(value, f"{above}{name}.")
+
+
+def _profile(messages):
+    seen = defaultdict(list)
+    for topic, value, at in messages:
+        for field in set(_walk(brute.load_object(value) or {})):
+            seen[topic, *field].append(at)
+    return {(*k, len(v), min(v), max(v)) for k, v in seen.items()}
+
+
+def test_message_field_profile(spark, tables):
+    messages = []
+    for name in ("event_messages", "activity_messages"):
+        topics = {(r["partition"], r["offset"]): r["topic"] for r in pq.read_table(f"{tables}/{name}.parquet").to_pylist()}
+        messages += [(topics[k], value, at) for k, (_, value, at) in brute.read_records(f"{tables}/{name}.parquet").items()]
+    rows = batch.message_field_profile(spark, tables).collect()
+    assert {tuple(r) for r in rows} == _profile(messages)
+
+
+def test_fields_of_odd_messages(spark):
+    """Made-up messages: equal names by different ways, names twice, empty names, deep objects and huge numbers."""
+    values = ['{"a.b": 1, "a": {"b": 2, "": {"": null}}}', '{"a": 1, "a": "x"}', '{"n": %s, "l": [{"inside": 1}]}' % ("9" * 30),
+              '{"A": true, "a ": 1e5}', "[1]", "{} {}", "", None, "{}", '{"d":' * 40 + "{}" + "}" * 40, json.dumps({"\u00e9": {"e\u0301": []}})]
+    at = datetime(2026, 1, 1)
+    rows = spark.createDataFrame([("t", 0, i, v, at) for i, v in enumerate(values)] * 2,
+                                 "topic STRING, partition INT, offset BIGINT, value STRING, at TIMESTAMP")
+    got = profile.field_profile(rows, "at").collect()
+    assert {tuple(r) for r in got} == _profile([("t", v, at) for v in values]) and len(got) == len({tuple(r) for r in got})
+
+
 def _open_carts(actions):
     latest = {(r[4], r[5]): r for r in actions if r[3] in jobs.CART_STEPS and r[4] is not None and r[5] is not None}
     return {k: (r[0], r[6], r[7]) for k, r in latest.items() if r[3] == "add_to_cart"}
