@@ -17,7 +17,7 @@ from ..operators import parsing
 from ..session import scratch_path, table_path
 from ..schemas import RESULTS_TOPIC
 from ..sources.topics import TopicSink, read_topic
-from . import jobs, runner
+from . import alerts, jobs, runner
 
 EVENTS = "event_messages"
 ACTIVITY = "activity_messages"
@@ -106,6 +106,13 @@ def open_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_open_carts(spark, f"{run}/table")
 
 
+def traffic_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes in which an event type came in far more often than in the hour before."""
+    run = scratch_path(spark, "traffic-alerts")
+    runner.run_all(alerts.traffic_alerts_job(spark, _src(tables_dir, EVENTS), f"{run}/table", f"{run}/checkpoint"))
+    return alerts.read_alerts(spark, f"{run}/table")
+
+
 def running_trace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event, purchase, running count and running spend as log lines."""
     run = scratch_path(spark, "running-trace")
