@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Bytes are written as two hex digits, so a part of a word is a string, merging two parts is joining them, and the
-tokens' ranks fit in a literal map. A word is a fold: each step joins the neighbours whose union has the lowest
-rank. The most frequent distinct words of the corpus are folded once and looked up from then on; rarer ones are
+A word is an array of token ids, at first one per byte, and encoding it is a fold: each step joins the neighbours whose
+union has the lowest rank, which a literal map of token pairs gives. Words that are tokens themselves need no fold. Of
+the others, the most frequent distinct words of the corpus are folded once and looked up from then on; rarer ones are
 folded where they stand.
 """
 
@@ -10,24 +10,30 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
+from collections import Counter
 from functools import cache
+from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.common import read_table, stage, tokenizer_path
+from shopstream.llm.words import slices
 
-SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-#: Contractions, words, numbers, other signs (each with a space before it), white space; for Java and for tiktoken.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Contractions, words, numbers, other signs (each with a space before it), white space.
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPLIT_TIKTOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-KNOWN_WORDS = 200_000  # at most so many frequent words are kept in the lookup map
-LONG = 200  # texts with an unbroken run of more characters go to tiktoken, as folding takes quadratic time
-BUCKET_KEYS = 12  # fewer, larger maps reach a task sooner; more, smaller ones are searched faster
+KNOWN_WORDS = 400_000  # at most so many frequent words travel to the tasks with their token ids
+LONG = 1000  # words of more characters go to tiktoken, as folding takes quadratic time
+COUNTED_WORDS = 500_000  # a task passes its word counts on when it holds so many
+SLICE = 16 << 20  # bytes of text whose words are split at a time
+GAP = (-1,)  # stands for a word that is yet to be folded, and for the end of a text
 
 
 @cache
@@ -36,67 +42,91 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _literal_map(entries: dict[str, object], kind: str) -> Column:
-    """A map as an array of small maps, as Spark searches a map's keys one after the other."""
-    buckets: list[dict] = [{} for _ in range(len(entries) // BUCKET_KEYS + 1)]
-    for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{kind}>>")
-
-
-def _look_up(table: Column, key: Column) -> Column:
-    return F.get(table, (F.crc32(key) % F.size(table)).cast("int"))[key]
-
-
 def _bind(value: Column, use) -> Column:
     """Compute ``value`` once and use it several times; a large literal is then in the plan only once."""
     return F.transform(F.array(value), use)[0]
 
 
-def fold_word(word: Column, ranks: Column) -> Column:
-    """Token ids of one word, a string.
+def pair_ranks(tokens: dict[bytes, int]) -> Column:
+    """The literal map from two neighbouring tokens to the token that they join to.
+
+    It is an array of small buckets, as Spark searches the keys of a map one after the other.
+    """
+    pairs = {}
+    for token, rank in tokens.items():
+        for cut in range(1, len(token)):
+            left, right = tokens.get(token[:cut]), tokens.get(token[cut:])
+            if left is not None and right is not None:
+                pairs[left << 32 | right] = rank
+    buckets: list[dict] = [{"pairs": [], "ranks": []} for _ in range(len(pairs) | 1)]
+    for pair, rank in pairs.items():
+        bucket = buckets[pair % len(buckets)]
+        bucket["pairs"].append(pair)
+        bucket["ranks"].append(rank)
+    return F.from_json(F.lit(json.dumps(buckets)), "array<struct<pairs: array<bigint>, ranks: array<int>>>")
+
+
+def fold_word(letters: Column, ranks: Column) -> Column:
+    """Token ids of one word, given as the token ids of its bytes.
 
     The fold keeps the parts and, for each, the rank of its union with the next one, so a merge looks up no
-    more than the two unions that it changes.
+    more than the two unions that it changes. A token's id is its rank.
     """
-    rank = lambda *parts: _look_up(ranks, F.concat(*parts))
+    def union(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left.cast("bigint"), 32) + right
+        return _bind(pair, lambda key: _bind(F.get(ranks, (key % F.size(ranks)).cast("int")), lambda bucket: F.get(
+            bucket["ranks"], F.array_position(bucket["pairs"], key).cast("int") - 1)))
 
     def merge(state: Column, at: Column) -> Column:
         parts, unions = state["parts"], state["unions"]
-        joined = F.concat(F.get(parts, at - 1), F.get(parts, at))
+        joined = F.get(unions, at - 1)
         return F.struct(
             F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joined),
                      F.slice(parts, at + 2, F.size(parts))).alias("parts"),
             F.concat(F.slice(unions, F.lit(1), F.greatest(at - 2, F.lit(0))),
-                     F.when(at > 1, F.array(rank(F.get(parts, at - 2), joined))).otherwise(F.slice(unions, 1, 0)),
-                     F.array(rank(joined, F.get(parts, at + 1))),
+                     F.when(at > 1, F.array(union(F.get(parts, at - 2), joined))).otherwise(F.slice(unions, 1, 0)),
+                     F.array(union(joined, F.get(parts, at + 1))),
                      F.slice(unions, at + 2, F.size(unions))).alias("unions"))
 
     def step(state: Column, _: Column) -> Column:
         lowest = F.array_position(state["unions"], F.array_min(state["unions"])).cast("int")
         return _bind(lowest, lambda at: F.when(at.isNull(), state).otherwise(merge(state, at)))
 
-    def fold(parts: Column) -> Column:
-        start = F.struct(parts.alias("parts"), F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda a, b: rank(a, b)).alias("unions"))
-        merges = F.slice(parts, F.lit(2), F.size(parts))  # at most one fewer than there are bytes
-        return F.transform(F.aggregate(merges, start, step)["parts"], lambda part: rank(part))
-
-    digits = F.hex(F.encode(word, "UTF-8"))
-    return _bind(digits, lambda hexed: F.when(
-        rank(hexed).isNotNull(), F.array(rank(hexed))).otherwise(_bind(F.regexp_extract_all(hexed, F.lit(".."), F.lit(0)), fold)))
+    following = F.slice(letters, F.lit(2), F.size(letters))  # also as many as there can be merges
+    start = F.struct(letters.alias("parts"), F.zip_with(letters, following, union).alias("unions"))
+    return F.aggregate(following, start, step)["parts"]
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(SPLIT), F.lit(0))
+def _letters(words: list[bytes], tokens: dict[bytes, int]) -> pa.ListArray:
+    """Each word as the token ids of its bytes."""
+    single = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
+    ends = np.cumsum([0, *map(len, words)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, single[np.frombuffer(b"".join(words), np.uint8)])
 
 
-def frequent_words(docs: DataFrame, ranks: Column, n: int = KNOWN_WORDS) -> dict[str, list[int]]:
-    """At most ``n`` distinct words of ``docs`` (text), the most frequent ones, with their token ids.
+def frequent_words(docs: DataFrame, tokens: dict[bytes, int], ranks: Column, n: int) -> dict[str, tuple]:
+    """At most ``n`` distinct words of ``docs`` (text) that are no tokens, the most frequent ones, with their token ids.
 
     Words are taken by steps of frequency, so that no task has to sort them all.
     """
-    words = stage(docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
-                  .withColumn("step", F.floor(4 * F.log2("count"))), "word-counts")
+    def rows(counts: Counter) -> pa.RecordBatch:
+        found = [word for word in counts if len(word) <= LONG and word.encode() not in tokens]
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(map(counts.get, found), pa.int64())], ["word", "n"])
+
+    def count(batches):
+        split, counts = regex.compile(SPLIT).findall, Counter()
+        for batch in batches:
+            for part in slices(batch, 0, SLICE):
+                for text in part.column(0):
+                    counts.update(split(text.as_py() or ""))
+                    if len(counts) > COUNTED_WORDS:
+                        yield rows(counts)
+                        counts.clear()
+        yield rows(counts)
+
+    letters = F.arrow_udf(lambda words: _letters([w.as_py().encode() for w in words], tokens), "array<int>")
+    words = stage(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                  .withColumn("step", F.floor(4 * F.log2("n"))), "word-counts")
     lowest, total = None, 0
     for step, size in words.groupBy("step").count().orderBy(F.desc("step")).toLocalIterator():  # some 250 steps at most
         total += size
@@ -105,34 +135,60 @@ def frequent_words(docs: DataFrame, ranks: Column, n: int = KNOWN_WORDS) -> dict
         lowest = step
     if lowest is None:
         return {}
-    folded = stage(words.filter(F.col("step") >= lowest).select(
-        "word", _bind(ranks, lambda table: fold_word(F.col("word"), table)).alias("ids")), "known-words")
-    return {row.word: row.ids for row in folded.toLocalIterator()}
-
-
-def encode(docs: DataFrame, rank_file: str) -> DataFrame:
+    folded = words.filter(F.col("step") >= lowest).repartition("word").select("word", letters("word").alias("letters")) \
+        .select("word", _bind(ranks, lambda table: fold_word(F.col("letters"), table)).alias("ids")).toArrow()
+    return dict(zip(folded["word"].to_pylist(), map(tuple, folded["ids"].to_pylist())))
+
+
+class _Lookup(dict):
+    """Token ids by word. A word that is not there leaves a gap and is noted, unless it is too long to be folded."""
+
+    def __init__(self, known: dict[str, tuple], tokens: dict[bytes, int]):
+        super().__init__(known)
+        self.tokens, self.unknown = tokens, []
+
+    def __missing__(self, word: str) -> tuple:
+        if len(word) > LONG:
+            import tiktoken
+
+            return tuple(tiktoken.Encoding("ranks", pat_str=SPLIT_TIKTOKEN, mergeable_ranks=self.tokens, special_tokens={})
+                         .encode_ordinary(word))
+        self.unknown.append(word.encode())
+        return GAP
+
+
+def _known_parts(texts: pa.Array, known: dict[str, tuple], tokens: dict[bytes, int]) -> pa.Array:
+    """Each text as parts: the ids of known words, then the letters of an unknown one (none at the text's end)."""
+    look_up, split = _Lookup(known, tokens), regex.compile(SPLIT).findall
+    ids, gaps = [np.empty(0, np.int32)], [0]
+    for text in texts:
+        ids.append(np.fromiter(chain(chain.from_iterable(map(look_up.__getitem__, split(text.as_py() or ""))), GAP), np.int32))
+        gaps.append(len(look_up.unknown) + len(gaps))
+    flat = np.concatenate(ids)
+    places = np.flatnonzero(flat < 0)
+    before = np.concatenate([[0], places - np.arange(len(places))]).astype(np.int32)
+    rest = np.full(len(places), b"", object)
+    inside = np.ones(len(places), bool)
+    inside[np.array(gaps[1:], int) - 1] = False
+    rest[inside] = look_up.unknown
+    parts = pa.StructArray.from_arrays([pa.ListArray.from_arrays(before, flat[flat >= 0]), _letters(list(rest), tokens)],
+                                       ["ids", "letters"])
+    return pa.ListArray.from_arrays(np.array(gaps, np.int32), parts)
+
+
+def encode(docs: DataFrame, rank_file: str, known_words: int = KNOWN_WORDS) -> DataFrame:
     """``docs`` (text, ...) with token_ids, as the tiktoken library gives them without special tokens.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens. The ``known_words`` most frequent words are folded once, others at each place.
     """
     tokens = read_ranks(rank_file)
-    ranks = _literal_map({token.hex().upper(): rank for token, rank in tokens.items()}, "int")
-    known = _literal_map(frequent_words(docs, ranks), "array<int>")
-
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
-        if texts.isna().all():
-            return pd.Series([None] * len(texts))
-        import tiktoken
-
-        coder = tiktoken.Encoding("ranks", pat_str=SPLIT_TIKTOKEN, mergeable_ranks=tokens, special_tokens={})
-        return pd.Series([None if t is None else coder.encode_ordinary(t) for t in texts])
-
-    text = F.coalesce("text", F.lit(""))
-    unbroken = F.when(text.rlike(rf"[^{SPACE}]{{{LONG}}}|[{SPACE}]{{{LONG}}}"), text)
-    ids = _bind(ranks, lambda table: _bind(known, lambda seen: F.flatten(F.transform(
-        _words(text), lambda word: F.coalesce(_look_up(seen, word), fold_word(word, table))))))
-    return docs.withColumn("token_ids", F.coalesce(whole(unbroken), ids))
+    ranks = pair_ranks(tokens)
+    whole = {word: (rank,) for token, rank in tokens.items() if (word := token.decode(errors="ignore")).encode() == token}
+    known = docs.sparkSession.sparkContext.broadcast((frequent_words(docs, tokens, ranks, known_words) | whole, tokens))
+    parts = F.arrow_udf(lambda texts: _known_parts(texts, *known.value), "array<struct<ids: array<int>, letters: array<int>>>")
+    return docs.withColumn("token_ids", parts("text")).withColumn("token_ids", _bind(ranks, lambda table: F.flatten(F.transform(
+        "token_ids", lambda part: F.when(F.size(part["letters"]) == 0, part["ids"])
+        .otherwise(F.concat(part["ids"], fold_word(part["letters"], table)))))))
 
 
 def decode(ids: str | Column, rank_file: str) -> Column:

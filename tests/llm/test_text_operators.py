@@ -21,7 +21,7 @@ WORDS = "the of and ti onth er.  Sea é the,\tde|## 日本 \n\n a\x0bb it's 12 *
 def _texts(n=60, seed=1):
     rng = random.Random(seed)
     found = [" ".join(rng.choices(WORDS, k=rng.choice([0, 3, 12, 40, 300]))) for _ in range(n)]
-    return [None, "", " \n ", "x" * 900, *found, *found[:9], found[3] + " ", found[5].upper()]
+    return [None, "", " \n ", "x" * 900, "no" + "xyé" * 400, *found, *found[:9], found[3] + " ", found[5].upper()]
 
 
 @pytest.fixture(scope="module")
@@ -81,12 +81,13 @@ def test_rows_with_one_id_are_split_too(spark):
     assert all(r.shard_bytes <= 2000 for r in sharding.shard_documents(same, 2000).collect())
 
 
-def test_bpe_equals_tiktoken_and_decodes_to_the_text(docs, texts):
+@pytest.mark.parametrize("known_words", [0, 5, 1000])
+def test_bpe_equals_tiktoken_and_decodes_to_the_text(docs, texts, known_words):
     import tiktoken
 
     path = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     coder = tiktoken.Encoding("t", pat_str=bpe.SPLIT_TIKTOKEN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
-    for row in bpe.encode(docs, path).withColumn("bytes", bpe.decode("token_ids", path)).collect():
+    for row in bpe.encode(docs, path, known_words).withColumn("bytes", bpe.decode("token_ids", path)).collect():
         text = texts[row.doc_id]
         assert row.token_ids == coder.encode_ordinary(text) and bytes(row.bytes) == text.encode()
 
