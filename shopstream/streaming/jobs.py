@@ -71,7 +71,7 @@ def topic_stream(spark: SparkSession, source: str | TopicSource,
 
 def read_topic_job(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: str | None = None) -> list:
     """Copy a topic's distinct records, as text, into a parquet table."""
-    recs = distinct_records(topic_stream(spark, source)).select("partition", "offset", "key", "value", "timestamp")
+    recs = state.new_records(topic_stream(spark, source).drop(ARRIVED_AT)).select("partition", "offset", "key", "value", "timestamp")
     return [runner.start(recs, checkpoint, path=out, trigger=trigger)]
 
 
@@ -166,7 +166,7 @@ def event_changelog_job(spark: SparkSession, source: str, deliver: Callable[[Dat
                         max_files: int | None = None, trigger: str | None = None) -> list:
     """Deliver each distinct session-event record with its type's running count: ``deliver(rows, batch_id)``."""
     parsed = parsing.classify_user_events(topic_stream(spark, source, max_files))
-    rows = distinct_records(parsed.select("topic", "partition", "offset", "user_id", "event_type", "ts")).drop("topic")
+    rows = state.new_records(parsed.select("topic", "partition", "offset", "user_id", "event_type", "ts")).drop("topic")
 
     def add_up(batch: DataFrame, start: DataFrame, hold) -> tuple[DataFrame, DataFrame]:
         changes = running_count_changelog(batch, "event_type", ["partition", "offset"], "count", start=start, hold=hold)
@@ -179,8 +179,9 @@ def spend_changelog_job(spark: SparkSession, source: str, deliver: Callable[[Dat
                         max_files: int | None = None, trigger: str | None = None) -> list:
     """Deliver each distinct purchase with its user's exact running spend: ``deliver(rows, batch_id)``."""
     parsed = parsing.classify_user_activity(topic_stream(spark, source, max_files))
-    rows = parsing.purchases_of(distinct_records(parsed.select(
-        "topic", "partition", "offset", "user_id", "activity_type", "amount"))).select("partition", "offset", "user_id", "amount")
+    rows = parsing.purchases_of(state.new_records(parsed.select(
+        "topic", "partition", "offset", "user_id", "activity_type", F.col("amount").cast("string")))) \
+        .select("partition", "offset", "user_id", F.col("amount").cast("double"))
 
     def add_up(batch: DataFrame, start: DataFrame, hold) -> tuple[DataFrame, DataFrame]:
         return running_sums(batch, "user_id", ["partition", "offset"], "amount", "total_spend", start, hold)

@@ -1,4 +1,6 @@
-"""Exact spend per user in streaming state.
+"""What streams remember: the offsets they have taken, and exact spend per user.
+
+``new_records`` keeps one bit per offset, so the state of a long stream grows by a small share of its records.
 
 ``applyInPandasWithState`` keeps one small row per user in the checkpointed state store: the exact total so far, as the
 text of an ``ExactTotal``. Each task first adds up its own purchases, so the state sees one row per user and task,
@@ -10,16 +12,46 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.exact import ExactTotal
 
+BLOCK = 8192  # offsets whose bits share one row of state
 USERS_HELD = 100_000  # totals that a task keeps before it hands them on
 
 
+def new_records(rows: DataFrame) -> DataFrame:
+    """Rows of a stream (topic, partition, offset, ...) whose record has not come before.
+
+    The result is the same as that of ``distinct_records``, but the state holds a bit for each offset instead of a row.
+    A job may have no other stateful step after it. Columns of doubles have to come as text, since pandas takes NaN
+    for null.
+    """
+    if doubles := [name for name, kind in rows.dtypes if "double" in kind or "float" in kind]:
+        raise ValueError(f"pass these columns as text: {', '.join(doubles)}")
+
+    columns = rows.columns
+
+    def unseen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        packed = np.frombuffer(state.get[0], np.uint8) if state.exists else np.zeros(BLOCK // 8, np.uint8)
+        seen = np.unpackbits(packed).astype(bool)
+        for pdf in pdfs:
+            pdf = pdf.drop_duplicates("offset")
+            places = pdf["offset"].to_numpy() % BLOCK
+            fresh = ~seen[places]
+            seen[places] = True
+            yield pdf.loc[fresh, columns]
+        state.update((np.packbits(seen).tobytes(),))
+
+    return rows.withColumn("block", F.expr(f"offset DIV {BLOCK}")).groupBy("topic", "partition", "block").applyInPandasWithState(
+        unseen, rows.schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout)
+
+
 def partial_totals(rows: DataFrame, key: str, value: str) -> DataFrame:
     """``(key, part)``: exact sums of ``value`` per key within each task, as texts of ``ExactTotal``."""
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

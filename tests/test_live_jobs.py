@@ -4,6 +4,7 @@ import os
 import threading
 import time
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from shopstream.plans import batch, publish
 from shopstream.schemas import ENVELOPE
 from shopstream.sources.topics import TopicSink, read_topic
 from shopstream.streaming import jobs, runner
+from shopstream.streaming.state import BLOCK, new_records
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +155,30 @@ def test_streams_share_a_folder_topic_without_loss(spark, tmp_path):
             sink.publish_batch(spark.range(5).selectExpr(f"concat({writer}, '-', {batch_id}, '-', id) AS value"), batch_id, writer)
     got = Counter(r.value for r in read_topic(spark, sink.path).collect())
     assert got == Counter(f"{w}-{b}-{i}" for w in (0, 1) for b in (0, 1) for i in range(5))
+
+
+def test_a_copied_topic_holds_each_record_once_over_batches_and_restarts(spark, tmp_path):
+    """Copies within a micro-batch, in a later one and after a restart, on both sides of a block of offsets."""
+    offsets = [0, 1, 7, 8, BLOCK - 1, BLOCK, BLOCK + 1, 5 * BLOCK + 3, 2 ** 40]
+    src, out, state = (str(tmp_path / name) for name in ("topic", "out", "state"))
+
+    def write(name, partition, found):
+        rows = [(None, None if o % 2 else b"v%d" % o, "t", partition, o, datetime(2026, 3, 2, microsecond=1000)) for o in found]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.parquet(f"{src}/{name}")
+        time.sleep(1)  # files are taken by age
+
+    write("a", 0, offsets[:5] * 2)
+    write("b", 1, offsets[:3])
+    write("c", 0, offsets[3:7])
+    runner.run_all(jobs.read_topic_job(spark, src, out, state))
+    write("d", 0, offsets[::-1] * 2)
+    write("e", 1, offsets[2:4])
+    runner.run_all(jobs.read_topic_job(spark, src, out, state))
+    got = [(r.partition, r.offset, r.value) for r in spark.read.parquet(out).collect()]
+    want = [(p, o, None if o % 2 else f"v{o}") for p, found in ((0, offsets), (1, offsets[:4])) for o in found]
+    assert sorted(got, key=lambda r: r[:2]) == want
+
+
+def test_seen_offsets_refuse_doubles_that_could_be_nan(spark):
+    with pytest.raises(ValueError, match="amount"):
+        new_records(spark.createDataFrame([], "topic string, partition int, offset long, amount double"))
