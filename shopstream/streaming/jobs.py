@@ -2,8 +2,8 @@
 
 Every job reads its topics from the earliest offset, keeps progress and state in checkpoints
 under the folder it is given, and removes copies of a record (same topic, partition and offset)
-with streaming deduplication after narrowing rows, so only ids and short fields are shuffled and
-the state store holds record ids only. Every job takes a ``trigger``: without one it works through
+after narrowing rows, so only ids and short fields are shuffled. The state store holds a bit per offset, or
+record ids where a job has further stateful steps. Every job takes a ``trigger``: without one it works through
 what its topics hold now and ends, with one ("10 seconds") it keeps running and looks for new records
 that often. Messages go to a ``TopicSink``, a folder or Kafka. Stopping and starting again on the same
 checkpoint resumes without resetting or double counting.
