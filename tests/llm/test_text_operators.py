@@ -92,6 +92,16 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(docs, texts, known_words):
         assert row.token_ids == coder.encode_ordinary(text) and bytes(row.bytes) == text.encode()
 
 
+def test_bpe_takes_empty_tables_repeated_rows_and_columns_named_like_its_own(spark):
+    path = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    rows = [(1, "zqxjk zqxjk", 2, 3, "a")] * 2 + [(None, None, None, None, None), (4, "", 5, 6, "b")]
+    docs = spark.createDataFrame(rows, "n int, text string, ids int, letters int, word string")
+    assert bpe.encode(docs.limit(0), path).count() == 0
+    found = bpe.encode(docs, path, 0).withColumn("bytes", bpe.decode("token_ids", path)).collect()
+    assert sorted((tuple(r)[:5] for r in found), key=str) == sorted(rows, key=str)
+    assert all(bytes(r.bytes).decode() == (r.text or "") for r in found)
+
+
 def test_exact_copies_even_when_digests_clash(docs, texts):
     groups = collections.defaultdict(list)
     for key, text in texts.items():
