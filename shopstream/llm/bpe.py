@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 from collections import Counter
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -147,12 +147,15 @@ class _Lookup(dict):
         super().__init__(known)
         self.tokens, self.unknown = tokens, []
 
+    @cached_property
+    def coder(self):
+        import tiktoken
+
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_TIKTOKEN, mergeable_ranks=self.tokens, special_tokens={})
+
     def __missing__(self, word: str) -> tuple:
         if len(word) > LONG:
-            import tiktoken
-
-            return tuple(tiktoken.Encoding("ranks", pat_str=SPLIT_TIKTOKEN, mergeable_ranks=self.tokens, special_tokens={})
-                         .encode_ordinary(word))
+            return tuple(self.coder.encode_ordinary(word))
         self.unknown.append(word.encode())
         return GAP
 
