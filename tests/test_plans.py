@@ -52,6 +52,12 @@ def test_reconciliations_read_their_topic_once(spark, data_root):
         assert _plan(fn(spark, d)).count("FileScan") == 1, fn.__name__
 
 
+def test_field_profile_removes_copies_without_sorting_messages(spark, data_root):
+    """Rows that carry the fields of their message would be sorted, and fill a task's memory."""
+    plan = _plan(batch.message_field_profile(spark, os.path.join(data_root, "sf0.001")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 # Modules that read rows into the program: buckets and slots of a keyed table, whose number is fixed.
 BOUNDED_READS = {"streaming/tables.py"}
 
