@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-A word is an array of token ids, at first one per byte, and encoding it is a fold: each step joins the neighbours whose
+A word is an array of parts, at first one per byte, and encoding it is a fold: each step joins the neighbours whose
 union has the lowest rank, which a literal map of token pairs gives. Words that are tokens themselves need no fold. Of
 the others, the most frequent distinct words of the corpus are folded once and looked up from then on; rarer ones are
 folded where they stand.
@@ -33,6 +33,8 @@ KNOWN_WORDS = 400_000  # at most so many frequent words travel to the tasks with
 LONG = 1000  # words of more characters go to tiktoken, as folding takes quadratic time
 COUNTED_WORDS = 500_000  # a task passes its word counts on when it holds so many
 SLICE = 16 << 20  # bytes of text whose words are split at a time
+TOKEN = (1 << 32) - 1  # the bits of a part that hold its token id
+NO_UNION = (1 << 31) - 1  # the rank of two parts that do not join
 GAP = (-1,)  # stands for a word that is yet to be folded, and for the end of a text
 
 
@@ -67,41 +69,51 @@ def pair_ranks(tokens: dict[bytes, int]) -> Column:
 
 
 def fold_word(letters: Column, ranks: Column) -> Column:
-    """Token ids of one word, given as the token ids of its bytes.
+    """Token ids of one word, given as ``_letters`` gives it.
 
-    The fold keeps the parts and, for each, the rank of its union with the next one, so a merge looks up no
-    more than the two unions that it changes. A token's id is its rank.
+    Each part is one number: above, the rank of its union with the next part, below, its token id. So the smallest
+    number is the next merge, which looks up no more than the two unions that it changes. A token's id is its rank.
     """
-    def union(left: Column, right: Column) -> Column:
-        pair = F.shiftleft(left.cast("bigint"), 32) + right
-        return _bind(pair, lambda key: _bind(F.get(ranks, (key % F.size(ranks)).cast("int")), lambda bucket: F.get(
-            bucket["ranks"], F.array_position(bucket["pairs"], key).cast("int") - 1)))
-
-    def merge(state: Column, at: Column) -> Column:
-        parts, unions = state["parts"], state["unions"]
-        joined = F.get(unions, at - 1)
-        return F.struct(
-            F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joined),
-                     F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-            F.concat(F.slice(unions, F.lit(1), F.greatest(at - 2, F.lit(0))),
-                     F.when(at > 1, F.array(union(F.get(parts, at - 2), joined))).otherwise(F.slice(unions, 1, 0)),
-                     F.array(union(joined, F.get(parts, at + 1))),
-                     F.slice(unions, at + 2, F.size(unions))).alias("unions"))
-
-    def step(state: Column, _: Column) -> Column:
-        lowest = F.array_position(state["unions"], F.array_min(state["unions"])).cast("int")
-        return _bind(lowest, lambda at: F.when(at.isNull(), state).otherwise(merge(state, at)))
-
-    following = F.slice(letters, F.lit(2), F.size(letters))  # also as many as there can be merges
-    start = F.struct(letters.alias("parts"), F.zip_with(letters, following, union).alias("unions"))
-    return F.aggregate(following, start, step)["parts"]
-
-
-def _letters(words: list[bytes], tokens: dict[bytes, int]) -> pa.ListArray:
-    """Each word as the token ids of its bytes."""
-    single = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
+    def part(token: Column, after: Column) -> Column:
+        pair = F.shiftleft(token, 32) + after
+        rank = _bind(F.get(ranks, (pair % F.size(ranks)).cast("int")), lambda bucket: F.get(
+            bucket["ranks"], F.array_position(bucket["pairs"], pair).cast("int") - 1))
+        return F.shiftleft(F.coalesce(rank, F.lit(NO_UNION)).cast("bigint"), 32) + token
+
+    def token(parts: Column, at: Column) -> Column:
+        return F.get(parts, at).bitwiseAND(TOKEN)
+
+    def merge(parts: Column, lowest: Column) -> Column:
+        joined = F.shiftright(lowest, 32)
+        return _bind(F.array_position(parts, lowest).cast("int"), lambda at: F.concat(
+            F.slice(parts, F.lit(1), F.greatest(at - 2, F.lit(0))),
+            F.when(at > 1, F.array(part(token(parts, at - 2), joined))).otherwise(F.slice(parts, 1, 0)),
+            F.array(part(joined, token(parts, at + 1))),
+            F.slice(parts, at + 2, F.size(parts))))
+
+    def step(parts: Column, _: Column) -> Column:
+        return _bind(F.array_min(parts), lambda lowest: F.when(lowest >= NO_UNION << 32, parts).otherwise(merge(parts, lowest)))
+
+    merges = F.slice(letters, F.lit(2), F.size(letters))  # as many as there can be
+    return F.transform(F.aggregate(merges, letters, step), lambda p: p.bitwiseAND(TOKEN).cast("int"))
+
+
+def byte_parts(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The token of each byte, and the rank of each two bytes' union."""
+    unions = np.full((256, 256), NO_UNION, np.int64)
+    for token, rank in tokens.items():
+        if len(token) == 2:
+            unions[token[0], token[1]] = rank
+    return np.array([tokens[bytes([b])] for b in range(256)], np.int64), unions
+
+
+def _letters(words: list[bytes], single: np.ndarray, unions: np.ndarray) -> pa.ListArray:
+    """Each word as the parts that its bytes are, from the tables of ``byte_parts``."""
     ends = np.cumsum([0, *map(len, words)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, single[np.frombuffer(b"".join(words), np.uint8)])
+    flat = np.frombuffer(b"".join(words) + b"\0", np.uint8)
+    ranks = unions[flat[:-1], flat[1:]]
+    ranks[ends[1:][np.diff(ends) > 0] - 1] = NO_UNION
+    return pa.ListArray.from_arrays(ends, ranks << 32 | single[flat[:-1]])
 
 
 def frequent_words(docs: DataFrame, tokens: dict[bytes, int], ranks: Column, n: int) -> dict[str, tuple]:
@@ -124,7 +136,8 @@ def frequent_words(docs: DataFrame, tokens: dict[bytes, int], ranks: Column, n:
                         counts.clear()
         yield rows(counts)
 
-    letters = F.arrow_udf(lambda words: _letters([w.as_py().encode() for w in words], tokens), "array<int>")
+    tables = byte_parts(tokens)
+    letters = F.arrow_udf(lambda words: _letters([w.as_py().encode() for w in words], *tables), "array<bigint>")
     words = stage(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
                   .withColumn("step", F.floor(4 * F.log2("n"))), "word-counts")
     lowest, total = None, 0
@@ -160,7 +173,7 @@ class _Lookup(dict):
         return GAP
 
 
-def _known_parts(texts: pa.Array, known: dict[str, tuple], tokens: dict[bytes, int]) -> pa.Array:
+def _known_parts(texts: pa.Array, tables: tuple, known: dict[str, tuple], tokens: dict[bytes, int]) -> pa.Array:
     """Each text as parts: the ids of known words, then the letters of an unknown one (none at the text's end)."""
     look_up, split = _Lookup(known, tokens), regex.compile(SPLIT).findall
     ids, gaps = [np.empty(0, np.int32)], [0]
@@ -174,7 +187,7 @@ def _known_parts(texts: pa.Array, known: dict[str, tuple], tokens: dict[bytes, i
     inside = np.ones(len(places), bool)
     inside[np.array(gaps[1:], int) - 1] = False
     rest[inside] = look_up.unknown
-    parts = pa.StructArray.from_arrays([pa.ListArray.from_arrays(before, flat[flat >= 0]), _letters(list(rest), tokens)],
+    parts = pa.StructArray.from_arrays([pa.ListArray.from_arrays(before, flat[flat >= 0]), _letters(list(rest), *tables)],
                                        ["ids", "letters"])
     return pa.ListArray.from_arrays(np.array(gaps, np.int32), parts)
 
@@ -188,7 +201,8 @@ def encode(docs: DataFrame, rank_file: str, known_words: int = KNOWN_WORDS) -> D
     ranks = pair_ranks(tokens)
     whole = {word: (rank,) for token, rank in tokens.items() if (word := token.decode(errors="ignore")).encode() == token}
     known = docs.sparkSession.sparkContext.broadcast((frequent_words(docs, tokens, ranks, known_words) | whole, tokens))
-    parts = F.arrow_udf(lambda texts: _known_parts(texts, *known.value), "array<struct<ids: array<int>, letters: array<int>>>")
+    tables = byte_parts(tokens)
+    parts = F.arrow_udf(lambda texts: _known_parts(texts, tables, *known.value), "array<struct<ids: array<int>, letters: array<bigint>>>")
     return docs.withColumn("token_ids", parts("text")).withColumn("token_ids", _bind(ranks, lambda table: F.flatten(F.transform(
         "token_ids", lambda part: F.when(F.size(part["letters"]) == 0, part["ids"])
         .otherwise(F.concat(part["ids"], fold_word(part["letters"], table)))))))

@@ -92,6 +92,13 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(docs, texts, known_words):
         assert row.token_ids == coder.encode_ordinary(text) and bytes(row.bytes) == text.encode()
 
 
+def test_bpe_letters_know_their_unions_inside_a_word_only():
+    single, unions = bpe.byte_parts({bytes([b]): b for b in range(256)} | {b"ab": 256, b"bc": 257})
+    none = bpe.NO_UNION << 32
+    assert bpe._letters([b"ab", b"", b"cab", b"c"], single, unions).to_pylist() == [
+        [256 << 32 | 97, none | 98], [], [none | 99, 256 << 32 | 97, none | 98], [none | 99]]
+
+
 def test_bpe_takes_empty_tables_repeated_rows_and_columns_named_like_its_own(spark):
     path = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     rows = [(1, "zqxjk zqxjk", 2, 3, "a")] * 2 + [(None, None, None, None, None), (4, "", 5, 6, "b")]
