@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import json
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import cache, cached_property
 from itertools import chain
 
@@ -24,9 +26,6 @@ from shopstream.llm.common import read_table, stage, tokenizer_path
 from shopstream.llm.words import slices
 
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Contractions, words, numbers, other signs (each with a space before it), white space.
-SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
-         rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPLIT_TIKTOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 KNOWN_WORDS = 400_000  # at most so many frequent words travel to the tasks with their token ids
@@ -34,6 +33,7 @@ LONG = 1000  # words of more characters go to tiktoken, as folding takes quadrat
 COUNTED_WORDS = 500_000  # a task passes its word counts on when it holds so many
 SLICE = 16 << 20  # bytes of text whose words are split at a time
 TOKEN = (1 << 32) - 1  # the bits of a part that hold its token id
+WIDE = b"\xf0"  # begins every letter and number above U+FFFF in UTF-8
 NO_UNION = (1 << 31) - 1  # the rank of two parts that do not join
 GAP = (-1,)  # stands for a word that is yet to be folded, and for the end of a text
 
@@ -44,6 +44,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def _pattern(letters: str, numbers: str) -> str:
+    """Contractions, words, numbers, other signs (each with a space before it), white space."""
+    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACE}{letters}{numbers}]+"
+            rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+@cache
+def _splitters() -> tuple[Callable, Callable]:
+    """Two ways to split a text: for letters and numbers up to U+FFFF, and for all, which takes twice as long."""
+    plane = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    short = ["".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(rf"\p{{{kind}}}+", plane)) for kind in "LN"]
+    return re.compile(_pattern(*short)).findall, regex.compile(_pattern(r"\p{L}", r"\p{N}")).findall
+
+
+def split_text(text: str) -> list[str]:
+    """The words of a text, white space and signs included, which are encoded one by one."""
+    short, full = _splitters()
+    return (full if WIDE in text.encode() else short)(text)
+
+
 def _bind(value: Column, use) -> Column:
     """Compute ``value`` once and use it several times; a large literal is then in the plan only once."""
     return F.transform(F.array(value), use)[0]
@@ -52,20 +72,27 @@ def _bind(value: Column, use) -> Column:
 def pair_ranks(tokens: dict[bytes, int]) -> Column:
     """The literal map from two neighbouring tokens to the token that they join to.
 
-    It is an array of small buckets, as Spark searches the keys of a map one after the other.
+    As Spark searches the keys of a map one after the other, it is an array: the union of two tokens lies at the left
+    one's start plus the right one. Starts are chosen so that unions fill each other's gaps, and each union has its left
+    token in front, which tells whose it is.
     """
-    pairs = {}
+    rights = defaultdict(dict)
     for token, rank in tokens.items():
         for cut in range(1, len(token)):
             left, right = tokens.get(token[:cut]), tokens.get(token[cut:])
             if left is not None and right is not None:
-                pairs[left << 32 | right] = rank
-    buckets: list[dict] = [{"pairs": [], "ranks": []} for _ in range(len(pairs) | 1)]
-    for pair, rank in pairs.items():
-        bucket = buckets[pair % len(buckets)]
-        bucket["pairs"].append(pair)
-        bucket["ranks"].append(rank)
-    return F.from_json(F.lit(json.dumps(buckets)), "array<struct<pairs: array<bigint>, ranks: array<int>>>")
+                rights[left][right] = rank
+    starts, unions, taken = {}, {}, 0  # bit i of taken: place i is taken
+    for left, row in sorted(rights.items(), key=lambda item: -len(item[1])):
+        clashes = 0  # bit i: some union would fall on a taken place if the row started at i
+        for right in row:
+            clashes |= taken >> right
+        starts[left] = start = (~clashes & (clashes + 1)).bit_length() - 1
+        for right, rank in row.items():
+            taken |= 1 << start + right
+            unions[start + right] = left << 32 | rank
+    table = {name: [places.get(i) for i in range(max(places, default=-1) + 1)] for name, places in (("starts", starts), ("unions", unions))}
+    return F.from_json(F.lit(json.dumps(table)), "struct<starts: array<int>, unions: array<bigint>>")
 
 
 def fold_word(letters: Column, ranks: Column) -> Column:
@@ -73,29 +100,30 @@ def fold_word(letters: Column, ranks: Column) -> Column:
 
     Each part is one number: above, the rank of its union with the next part, below, its token id. So the smallest
     number is the next merge, which looks up no more than the two unions that it changes. A token's id is its rank.
+    A merge of the first two parts puts a null before them, which later merges pass over.
     """
     def part(token: Column, after: Column) -> Column:
-        pair = F.shiftleft(token, 32) + after
-        rank = _bind(F.get(ranks, (pair % F.size(ranks)).cast("int")), lambda bucket: F.get(
-            bucket["ranks"], F.array_position(bucket["pairs"], pair).cast("int") - 1))
-        return F.shiftleft(F.coalesce(rank, F.lit(NO_UNION)).cast("bigint"), 32) + token
+        union = F.get(ranks["unions"], (F.get(ranks["starts"], token.cast("int")) + after).cast("int"))
+        rank = union.bitwiseXOR(F.shiftleft(token, 32))  # a large number if the union is another token's
+        return F.shiftleft(F.least(rank, F.lit(NO_UNION).cast("bigint")), 32) + token  # least() passes over null
 
     def token(parts: Column, at: Column) -> Column:
         return F.get(parts, at).bitwiseAND(TOKEN)
 
-    def merge(parts: Column, lowest: Column) -> Column:
-        joined = F.shiftright(lowest, 32)
-        return _bind(F.array_position(parts, lowest).cast("int"), lambda at: F.concat(
+    def merge(parts: Column, at: Column) -> Column:
+        joined = F.shiftright(F.get(parts, at - 1), 32)
+        return F.concat(
             F.slice(parts, F.lit(1), F.greatest(at - 2, F.lit(0))),
-            F.when(at > 1, F.array(part(token(parts, at - 2), joined))).otherwise(F.slice(parts, 1, 0)),
-            F.array(part(joined, token(parts, at + 1))),
-            F.slice(parts, at + 2, F.size(parts))))
+            F.array(part(token(parts, at - 2), joined), part(joined, token(parts, at + 1))),
+            F.slice(parts, at + 2, F.size(parts)))
 
     def step(parts: Column, _: Column) -> Column:
-        return _bind(F.array_min(parts), lambda lowest: F.when(lowest >= NO_UNION << 32, parts).otherwise(merge(parts, lowest)))
+        lowest = F.array_min(parts)
+        return F.when(lowest >= NO_UNION << 32, parts).otherwise(
+            _bind(F.array_position(parts, lowest).cast("int"), lambda at: merge(parts, at)))
 
     merges = F.slice(letters, F.lit(2), F.size(letters))  # as many as there can be
-    return F.transform(F.aggregate(merges, letters, step), lambda p: p.bitwiseAND(TOKEN).cast("int"))
+    return F.array_compact(F.transform(F.aggregate(merges, letters, step), lambda p: p.bitwiseAND(TOKEN).cast("int")))
 
 
 def byte_parts(tokens: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +154,11 @@ def frequent_words(docs: DataFrame, tokens: dict[bytes, int], ranks: Column, n:
         return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(map(counts.get, found), pa.int64())], ["word", "n"])
 
     def count(batches):
-        split, counts = regex.compile(SPLIT).findall, Counter()
+        counts = Counter()
         for batch in batches:
             for part in slices(batch, 0, SLICE):
                 for text in part.column(0):
-                    counts.update(split(text.as_py() or ""))
+                    counts.update(split_text(text.as_py() or ""))
                     if len(counts) > COUNTED_WORDS:
                         yield rows(counts)
                         counts.clear()
@@ -175,10 +203,10 @@ class _Lookup(dict):
 
 def _known_parts(texts: pa.Array, tables: tuple, known: dict[str, tuple], tokens: dict[bytes, int]) -> pa.Array:
     """Each text as parts: the ids of known words, then the letters of an unknown one (none at the text's end)."""
-    look_up, split = _Lookup(known, tokens), regex.compile(SPLIT).findall
+    look_up = _Lookup(known, tokens)
     ids, gaps = [np.empty(0, np.int32)], [0]
     for text in texts:
-        ids.append(np.fromiter(chain(chain.from_iterable(map(look_up.__getitem__, split(text.as_py() or ""))), GAP), np.int32))
+        ids.append(np.fromiter(chain(chain.from_iterable(map(look_up.__getitem__, split_text(text.as_py() or ""))), GAP), np.int32))
         gaps.append(len(look_up.unknown) + len(gaps))
     flat = np.concatenate(ids)
     places = np.flatnonzero(flat < 0)

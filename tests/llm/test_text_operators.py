@@ -92,6 +92,25 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(docs, texts, known_words):
         assert row.token_ids == coder.encode_ordinary(text) and bytes(row.bytes) == text.encode()
 
 
+def test_bpe_splits_texts_of_any_character_as_tiktoken_does():
+    import regex
+
+    split = regex.compile(bpe.SPLIT_TIKTOKEN).findall
+    signs = [chr(c) for c in [*range(0x1C), *range(0x20, 0xD800), *range(0xE000, 0x32000), *range(0xE0000, 0xE0200), 0x10FFFD]]
+    for start in range(0, len(signs), 500):
+        text = "".join(f"a{c}1{c} {c}{c}'s" for c in signs[start:start + 500])
+        assert bpe.split_text(text) == split(text)
+
+
+def test_bpe_finds_a_union_at_one_place(spark):
+    words = [b"ab", b"bc", b"abc", b"ca", b"cab", b"aa", b"bca"]
+    tokens = {bytes([b]): b for b in range(256)} | {word: 256 + i for i, word in enumerate(words)}
+    table, = spark.range(1).select(bpe.pair_ranks(tokens)).first()
+    found = {(union >> 32, place - table.starts[union >> 32]): union & bpe.TOKEN
+             for place, union in enumerate(table.unions) if union is not None}
+    assert found == {(a, b): tokens[x + y] for x, a in tokens.items() for y, b in tokens.items() if x + y in tokens}
+
+
 def test_bpe_letters_know_their_unions_inside_a_word_only():
     single, unions = bpe.byte_parts({bytes([b]): b for b in range(256)} | {b"ab": 256, b"bc": 257})
     none = bpe.NO_UNION << 32
